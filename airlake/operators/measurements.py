@@ -239,3 +239,95 @@ def particulates_wide_top(raw: DataFrame, min_pm25_lines: int = 100, limit: int
         F.count_if(code == "PM10").alias("n_pm10"))
     return top_k(out.where(F.col("n_pm25") > min_pm25_lines), "avg_pm25", limit,
                  ["municipio", "departamento"])
+
+
+# ---------------------------------------------------------------- the same results in plain SQL
+# DuckDB statements over the base tables, used by the tests to check the DataFrame plans.
+
+# White space stripped at both ends, as strip_ws does.
+_TRIM = "regexp_replace({x}, '^[\\s\\p{{Z}}\\x0B\\x85]+|[\\s\\p{{Z}}\\x0B\\x85]+$', '', 'g')"
+_INT = ("CASE WHEN regexp_matches(" + _TRIM + ", '^[+-]?[0-9]+$') "
+        "THEN TRY_CAST(" + _TRIM + " AS INTEGER) END")
+_DEC = ("CASE WHEN regexp_matches(" + _TRIM + ", '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        "THEN TRY_CAST(" + _TRIM + " AS DOUBLE) END")
+_EXPORT_TS = "try_strptime({x}, '%Y %b %d %I:%M:%S %p')"
+
+
+def _typed_select_sql() -> str:
+    typed = {
+        "estacion_id": _INT.format(x="estacion_id"),
+        "med_concentracion_estandar": _DEC.format(x="replace(med_concentracion_estandar, ',', '')"),
+        "med_fecha_inicio": _EXPORT_TS.format(x="med_fecha_inicio"),
+        "med_fecha_final": _EXPORT_TS.format(x="med_fecha_final"),
+        "latitud": _DEC.format(x="latitud"), "longitud": _DEC.format(x="longitud"),
+        "altitud": _DEC.format(x="altitud"), "duracion": _INT.format(x="duracion"),
+        "codigo_departamento": _INT.format(x="codigo_departamento"),
+    }
+    cols = ",\n  ".join(f"{typed[c]} AS {c}" if c in typed else c for c in MEASUREMENT_COLUMNS)
+    return f"SELECT\n  {cols}\nFROM medicion_raw"
+
+
+TYPED_PROJECTION_SQL = _typed_select_sql()
+
+PARTICULATES_TOP_SQL = f"""
+WITH m AS ({TYPED_PROJECTION_SQL})
+SELECT municipio, departamento, msfl_code, avg(med_concentracion_estandar) AS avg_contaminacion,
+       max(med_concentracion_estandar) AS pico_contaminacion, count(*) AS n_mediciones
+FROM m
+WHERE msfl_code IN ('PM2.5', 'PM10') AND med_concentracion_estandar IS NOT NULL
+GROUP BY 1, 2, 3
+ORDER BY avg_contaminacion DESC, municipio NULLS FIRST, departamento NULLS FIRST,
+         msfl_code NULLS FIRST
+LIMIT 20
+"""
+
+PARTICULATES_WIDE_TOP_SQL = f"""
+WITH m AS (
+  SELECT municipio, departamento, msfl_code,
+         {_DEC.format(x="replace(med_concentracion_estandar, ',', '')")} AS c
+  FROM medicion_raw WHERE msfl_code IN ('PM2.5', 'PM10'))
+SELECT municipio, departamento,
+       avg(CASE WHEN msfl_code = 'PM2.5' THEN c END) AS avg_pm25,
+       avg(CASE WHEN msfl_code = 'PM10' THEN c END) AS avg_pm10,
+       count(*) FILTER (WHERE msfl_code = 'PM2.5') AS n_pm25,
+       count(*) FILTER (WHERE msfl_code = 'PM10') AS n_pm10
+FROM m GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE msfl_code = 'PM2.5') > 100
+ORDER BY avg_pm25 DESC NULLS LAST, municipio NULLS FIRST, departamento NULLS FIRST
+LIMIT 20
+"""
+
+PARTICULATE_LINES_SQL = "SELECT * FROM medicion_raw WHERE msfl_code IN ('PM2.5', 'PM10')"
+
+PARSE_EXPORT_TIMESTAMPS_SQL = f"""
+SELECT med_fecha_inicio AS fecha_text, {_EXPORT_TS.format(x="med_fecha_inicio")} AS med_fecha_inicio
+FROM medicion_raw
+"""
+
+PARSE_GROUPED_NUMBERS_SQL = f"""
+SELECT med_concentracion_estandar AS concentracion_text,
+       {_DEC.format(x="replace(med_concentracion_estandar, ',', '')")} AS concentracion
+FROM medicion_raw
+"""
+
+HOURLY_CONCENTRATION_SQL = f"""
+WITH m AS ({TYPED_PROJECTION_SQL})
+SELECT estacion_id, msfl_code, date_trunc('hour', med_fecha_inicio) AS hour_ts,
+       avg(med_concentracion_estandar) AS concentracion
+FROM m GROUP BY 1, 2, 3
+"""
+
+TRUNCATE_TO_HOUR_SQL = f"""
+WITH m AS ({TYPED_PROJECTION_SQL})
+SELECT med_fecha_inicio, date_trunc('hour', med_fecha_inicio) AS hour_ts FROM m
+"""
+
+JOIN_HOURLY_MEASUREMENTS_SQL = f"""
+WITH h AS ({HOURLY_CONCENTRATION_SQL})
+SELECT w.estacion_id, date_trunc('hour', w.timestamp) AS hour_ts, w.apparent_temperature,
+       w.temperature_2m, w.relative_humidity_2m, w.us_aqi, w.pm2_5, w.pm10, h.msfl_code,
+       h.concentracion, w.year, w.month,
+       CASE WHEN w.day <= 15 THEN '1ra_quincena' ELSE '2da_quincena' END AS quincena
+FROM meteo_hourly w
+LEFT JOIN h ON h.estacion_id = w.estacion_id AND h.hour_ts = date_trunc('hour', w.timestamp)
+"""

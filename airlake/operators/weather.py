@@ -170,3 +170,119 @@ def monthly_aqi_trend(meteo: DataFrame, years: tuple[int, int] | None = None) ->
         F.avg("pm2_5").alias("avg_pm25"),
     )
     return sort_results(out, ["year", "month"])
+
+
+# ---------------------------------------------------------------- the same results in plain SQL
+# DuckDB statements over the base tables, used by the tests to check the DataFrame plans.
+
+HEAT_INDEX_TOP_SQL = """
+SELECT estacion_id, avg(apparent_temperature) AS avg_heat_index,
+       max(apparent_temperature) AS max_heat_index,
+       quantile_disc(apparent_temperature, 0.9) AS p90_heat_index, count(*) AS n_horas
+FROM meteo_hourly
+WHERE year BETWEEN 2020 AND 2024 AND apparent_temperature IS NOT NULL
+GROUP BY estacion_id ORDER BY avg_heat_index DESC, estacion_id LIMIT 20
+"""
+
+HEAT_INDEX_RANKING_SQL = """
+SELECT estacion_id, avg(apparent_temperature) AS avg_heat_index,
+       max(apparent_temperature) AS max_heat_index,
+       quantile_disc(apparent_temperature, 0.9) AS p90_heat_index, count(*) AS n_horas
+FROM meteo_hourly
+WHERE year BETWEEN 2022 AND 2024 AND apparent_temperature IS NOT NULL
+GROUP BY estacion_id ORDER BY avg_heat_index DESC, estacion_id
+"""
+
+HALF_MONTH_BY_STATION_SQL = """
+SELECT estacion_id, CASE WHEN day <= 15 THEN 'first_half' ELSE 'second_half' END AS half_month,
+       avg(apparent_temperature) AS avg_apparent_temp, avg(temperature_2m) AS avg_temp_real,
+       stddev_pop(apparent_temperature) AS std_apparent_temp, count(*) AS n_horas
+FROM meteo_hourly
+WHERE year BETWEEN 2020 AND 2024 AND apparent_temperature IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+HALF_MONTH_BY_STATION_RECENT_SQL = """
+SELECT estacion_id, CASE WHEN day <= 15 THEN '1ra_quincena' ELSE '2da_quincena' END AS quincena,
+       avg(apparent_temperature) AS avg_heat_index, avg(temperature_2m) AS avg_temp_real,
+       count(*) AS n_horas
+FROM meteo_hourly
+WHERE year BETWEEN 2022 AND 2024 AND apparent_temperature IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+HALF_MONTH_GLOBAL_SQL = """
+SELECT CASE WHEN day <= 15 THEN '1ra_quincena' ELSE '2da_quincena' END AS quincena,
+       avg(apparent_temperature) AS avg_heat_index, avg(temperature_2m) AS avg_temp_real,
+       count(*) AS n_horas
+FROM meteo_hourly
+WHERE year BETWEEN 2020 AND 2024 AND apparent_temperature IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+HALF_MONTH_GLOBAL_RECENT_SQL = """
+SELECT CASE WHEN day <= 15 THEN '1ra_quincena' ELSE '2da_quincena' END AS quincena,
+       avg(apparent_temperature) AS avg_heat_index, avg(temperature_2m) AS avg_temp_real,
+       stddev_pop(apparent_temperature) AS std_heat_index, count(*) AS n_horas
+FROM meteo_hourly
+WHERE year BETWEEN 2022 AND 2024 AND apparent_temperature IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+ANNUAL_PRECIPITATION_TOP_SQL = """
+SELECT estacion_id, year, sum(precipitation) AS precip_total_mm,
+       avg(precipitation) AS precip_avg_hora, count(*) AS n_horas
+FROM meteo_hourly
+WHERE precipitation IS NOT NULL AND year BETWEEN 2020 AND 2024
+GROUP BY 1, 2 ORDER BY precip_total_mm DESC, estacion_id, year LIMIT 20
+"""
+
+PRECIPITATION_CONSOLIDATED_SQL = """
+WITH yearly AS (
+  SELECT estacion_id, year, sum(precipitation) AS total
+  FROM meteo_hourly
+  WHERE precipitation IS NOT NULL AND year BETWEEN 2020 AND 2024
+  GROUP BY 1, 2)
+SELECT estacion_id, sum(total) AS precip_total_mm, avg(total) AS precip_avg_anual,
+       count(*) AS n_anios
+FROM yearly GROUP BY 1 ORDER BY precip_total_mm DESC, estacion_id
+"""
+
+RAINIEST_STATIONS_SQL = PRECIPITATION_CONSOLIDATED_SQL.rstrip() + " LIMIT 10\n"
+
+MONTHLY_HUMIDITY_SQL = """
+SELECT year, month, avg(apparent_temperature) AS avg_heat_index,
+       avg(relative_humidity_2m) AS avg_humidity, avg(temperature_2m) AS avg_temp_real,
+       count(*) AS n_horas
+FROM meteo_hourly
+WHERE apparent_temperature IS NOT NULL AND relative_humidity_2m IS NOT NULL
+  AND year BETWEEN 2020 AND 2024
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+HUMIDITY_HEAT_CORRELATION_SQL = """
+SELECT CASE WHEN stddev_pop(relative_humidity_2m) * stddev_pop(apparent_temperature) = 0 THEN NULL
+            ELSE covar_pop(relative_humidity_2m, apparent_temperature)
+                 / (stddev_pop(relative_humidity_2m) * stddev_pop(apparent_temperature)) END
+       AS corr_humidity_heat
+FROM meteo_hourly
+WHERE year BETWEEN 2020 AND 2024
+  AND relative_humidity_2m IS NOT NULL AND apparent_temperature IS NOT NULL
+"""
+
+MONTHLY_AQI_TREND_SQL = """
+SELECT year, month, avg(apparent_temperature) AS avg_heat_index, avg(us_aqi) AS avg_aqi,
+       avg(pm2_5) AS avg_pm25
+FROM meteo_hourly
+WHERE apparent_temperature IS NOT NULL AND us_aqi IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+METEO_SORTED_SQL = "SELECT * FROM meteo_hourly ORDER BY estacion_id, timestamp"
+
+METEO_COMPLETE_PAIRS_SQL = """
+SELECT * FROM meteo_hourly
+WHERE apparent_temperature IS NOT NULL AND relative_humidity_2m IS NOT NULL
+"""
+
+METEO_IN_YEARS_SQL = "SELECT * FROM meteo_hourly WHERE year BETWEEN 2020 AND 2024"
