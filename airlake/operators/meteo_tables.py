@@ -49,3 +49,40 @@ def epoch_millis_timestamps(legacy: DataFrame) -> DataFrame:
     """Legacy stored milliseconds beside their zoneless timestamp."""
     return legacy.select("estacion_id", F.col("timestamp").alias("timestamp_ms"),
                          epoch_millis_to_timestamp("timestamp").alias("ts"))
+
+
+# ---------------------------------------------------------------- the same results in plain SQL
+
+PARTITION_COMPLETENESS_SQL = """
+SELECT estacion_id, year, month, count(*) AS n_rows, count(DISTINCT timestamp) AS n_hours,
+       CAST(24 * day(last_day(make_date(year, month, 1))) AS BIGINT) AS expected_hours,
+       count(*) - count(DISTINCT timestamp) AS duplicate_rows,
+       count(DISTINCT timestamp) = 24 * day(last_day(make_date(year, month, 1))) AS complete
+FROM meteo_hourly GROUP BY estacion_id, year, month
+"""
+
+_AIR_QUALITY_NULLS = ", ".join(
+    f"CAST(NULL AS {'SMALLINT' if c == 'us_aqi' else 'FLOAT'}) AS {c}"
+    for c in ["pm10", "pm2_5", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone",
+              "us_aqi"])
+
+UNIFY_METEO_GENERATIONS_SQL = f"""
+SELECT {", ".join(f.name for f in METEO_HOURLY.fields)} FROM meteo_hourly
+UNION ALL
+SELECT l.estacion_id, epoch_ms(l.timestamp) AS timestamp, l.year, TRY_CAST(l.month AS INTEGER),
+       l.day, l.temperature_2m, l.apparent_temperature, l.relative_humidity_2m, l.wind_speed_10m,
+       l.precipitation, l.weather_code, {_AIR_QUALITY_NULLS}, l.lat, l.lon
+FROM meteo_legacy l
+WHERE NOT EXISTS (SELECT 1 FROM meteo_hourly h
+                  WHERE h.estacion_id = l.estacion_id AND h.timestamp = epoch_ms(l.timestamp))
+"""
+
+EPOCH_MILLIS_TIMESTAMPS_SQL = """
+SELECT estacion_id, timestamp AS timestamp_ms, epoch_ms(timestamp) AS ts FROM meteo_legacy
+"""
+
+HALF_MONTH_LABEL_SQL = """
+SELECT estacion_id, timestamp, day,
+       CASE WHEN day <= 15 THEN 'first_half' ELSE 'second_half' END AS half_month
+FROM meteo_hourly
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from airlake.functions.temporal import parse_iso_hour
+from airlake.operators.stations import STATION_CATALOG_SQL
 from airlake.schemas import AIR_QUALITY_VARIABLES, METEO_HOURLY, WEATHER_VARIABLES
 
 HOURLY_VARIABLES = WEATHER_VARIABLES + AIR_QUALITY_VARIABLES
@@ -119,3 +120,90 @@ def fetch_outcome_report(payloads: DataFrame) -> DataFrame:
         F.count_if(~status.isin(200, 429)).alias("n_failed"),
         F.coalesce(F.bool_or(status == 200), F.lit(False)).alias("succeeded"),
         F.max_by("status", F.struct("requested_at", "request_id")).alias("last_status"))
+
+
+# ---------------------------------------------------------------- the same results in plain SQL
+
+_JSON_SHAPE = ('{"hourly": {"time": ["VARCHAR"], '
+               + ", ".join(f'"{v}": ["DOUBLE"]' for v in HOURLY_VARIABLES) + "}}")
+
+
+def _explode_sql(source: str, keys: list[str]) -> str:
+    """One row per hour entry of each status-200 body in relation ``source``."""
+    k = ", ".join(keys)
+    values = ", ".join(f"j.hourly.{v}[i] AS {v}" for v in HOURLY_VARIABLES)
+    return f"""
+SELECT {k}, CAST(i - 1 AS INTEGER) AS pos, j.hourly.time[i] AS time, {values}
+FROM (SELECT {k}, json_transform(body, '{_JSON_SHAPE}') AS j
+      FROM {source} WHERE status = 200 AND body IS NOT NULL AND json_valid(body)) t,
+     LATERAL (SELECT unnest(range(1, len(j.hourly.time) + 1)) AS i) r
+"""
+
+
+EXPLODE_HOURLY_JSON_SQL = _explode_sql("api_payloads", ["request_id", "endpoint"])
+
+_ISO_HOUR = ("CASE WHEN regexp_matches(time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$') "
+             "THEN try_strptime(time, '%Y-%m-%dT%H:%M') END")
+
+CALENDAR_PARTS_SQL = f"""
+WITH e AS ({EXPLODE_HOURLY_JSON_SQL}), t AS (SELECT request_id, pos, {_ISO_HOUR} AS ts FROM e)
+SELECT request_id, pos, ts AS timestamp, year(ts) AS year, month(ts) AS month, day(ts) AS day FROM t
+"""
+
+
+def _join_weather_air_quality_sql() -> str:
+    keys = ["request_id", *CHUNK_KEY]
+    chunk = ", ".join(CHUNK_KEY)
+    on_chunk = " AND ".join(f"a.{c} = w.{c}" for c in CHUNK_KEY)
+    wv = ", ".join(f"w.{v}" for v in WEATHER_VARIABLES)
+    av = ", ".join(f"a.{v}" for v in AIR_QUALITY_VARIABLES)
+    return f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY {chunk}, endpoint
+                               ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM api_payloads WHERE status = 200),
+lw AS (SELECT * FROM latest WHERE rn = 1 AND endpoint = 'weather'),
+la AS (SELECT * FROM latest WHERE rn = 1 AND endpoint = 'air_quality'),
+w AS ({_explode_sql("lw", keys)}),
+a0 AS ({_explode_sql("la", keys)}),
+a AS (SELECT *, row_number() OVER (PARTITION BY {chunk}, time ORDER BY pos DESC) AS rk FROM a0),
+cat AS ({STATION_CATALOG_SQL})
+SELECT w.estacion_id, w.time, {wv}, {av}, cat.latitud AS lat, cat.longitud AS lon
+FROM w LEFT JOIN a ON a.rk = 1 AND {on_chunk} AND a.time = w.time
+JOIN cat ON cat.estacion_id = w.estacion_id
+"""
+
+
+JOIN_WEATHER_AIR_QUALITY_SQL = _join_weather_air_quality_sql()
+
+
+def _enforce_meteo_schema_sql() -> str:
+    cols = []
+    for f in METEO_HOURLY.fields:
+        n = f.name
+        if n == "timestamp":
+            cols.append("ts AS timestamp")
+        elif n in ("year", "month", "day"):
+            cols.append(f"{n}(ts) AS {n}")
+        elif n in ("estacion_id", "lat", "lon"):
+            cols.append(n)
+        elif n in ("weather_code", "us_aqi"):
+            cols.append(f"TRY_CAST(trunc({n}) AS SMALLINT) AS {n}")
+        else:
+            cols.append(f"CAST({n} AS FLOAT) AS {n}")
+    return f"""
+WITH j AS ({JOIN_WEATHER_AIR_QUALITY_SQL}), t AS (SELECT *, {_ISO_HOUR} AS ts FROM j)
+SELECT {", ".join(cols)} FROM t
+"""
+
+
+ENFORCE_METEO_SCHEMA_SQL = _enforce_meteo_schema_sql()
+
+FETCH_OUTCOME_REPORT_SQL = """
+SELECT estacion_id, endpoint, chunk_start, chunk_end, count(*) AS n_requests,
+       count(*) FILTER (WHERE status = 429) AS n_rate_limited,
+       count(*) FILTER (WHERE status NOT IN (200, 429)) AS n_failed,
+       coalesce(bool_or(status = 200), false) AS succeeded,
+       (array_agg(status ORDER BY requested_at DESC, request_id DESC))[1] AS last_status
+FROM api_payloads GROUP BY estacion_id, endpoint, chunk_start, chunk_end
+"""

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlake.operators.measurements import TYPED_PROJECTION_SQL
+
 STATION_ATTRIBUTES = ["nombre_est", "latitud", "longitud", "altitud", "departamento", "municipio",
                       "tipo_estacion"]
 # Months per API request.
@@ -112,3 +114,28 @@ def pending_chunks(chunks: DataFrame, meteo: DataFrame) -> DataFrame:
                            F.year("m").alias("year"), F.month("m").alias("month"))
     missing = months.join(stored_station_months(meteo), ["estacion_id", "year", "month"], "left_anti")
     return missing.select("estacion_id", "chunk_start", "chunk_end").distinct()
+
+
+# ---------------------------------------------------------------- the same result in plain SQL
+
+def _station_catalog_sql() -> str:
+    attrs_order = ", ".join(f"{a} ASC NULLS FIRST" for a in STATION_ATTRIBUTES)
+    return f"""
+WITH m AS ({TYPED_PROJECTION_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY estacion_id
+                               ORDER BY med_fecha_inicio ASC NULLS LAST, {attrs_order}) AS rn
+  FROM m WHERE estacion_id IS NOT NULL AND latitud IS NOT NULL AND longitud IS NOT NULL),
+span AS (
+  SELECT estacion_id, min(CAST(med_fecha_inicio AS DATE)) AS date_min,
+         max(CAST(med_fecha_inicio AS DATE)) AS date_max
+  FROM m WHERE estacion_id IS NOT NULL GROUP BY estacion_id)
+SELECT r.estacion_id, r.nombre_est, r.latitud, r.longitud, coalesce(r.altitud, 0.0) AS altitud,
+       coalesce(r.departamento, '') AS departamento, coalesce(r.municipio, '') AS municipio,
+       coalesce(r.tipo_estacion, '') AS tipo_estacion, s.date_min, s.date_max
+FROM ranked r JOIN span s ON s.estacion_id = r.estacion_id
+WHERE r.rn = 1 AND s.date_min IS NOT NULL
+"""
+
+
+STATION_CATALOG_SQL = _station_catalog_sql()

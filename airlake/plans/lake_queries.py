@@ -7,10 +7,15 @@ DataFrame over the whole tables. Nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import filters, measurements, ordering, weather
-from airlake.sources.lake import METEO_HOURLY, RAW_MEASUREMENTS, read_table
+from airlake.functions import temporal
+from airlake.operators import (filters, measurements, meteo_tables, ordering, payloads, stations,
+                               weather)
+from airlake.sources.lake import (API_PAYLOADS, METEO_HOURLY, METEO_LEGACY, RAW_MEASUREMENTS,
+                                  read_table)
 
 
 def _meteo(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -164,3 +169,86 @@ def normalize_headers(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The export's header mapping: position, source name and normalized name."""
     mapping = measurements.header_mapping(_raw(spark, lake_dir))
     return spark.createDataFrame(mapping, "position INT, source_name STRING, column_name STRING")
+
+
+# ---------------------------------------------------------------- enrichment planning
+
+def _payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return read_table(spark, lake_dir, API_PAYLOADS)
+
+
+def station_catalog(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return stations.station_catalog(_typed(spark, lake_dir))
+
+
+def resolve_date_range(spark: SparkSession, lake_dir: str, today: dt.date | None = None,
+                       date_start: dt.date | None = None, date_end: dt.date | None = None) -> DataFrame:
+    """The one date range the enrichment job fetches; ``today`` defaults to the current date."""
+    return stations.resolve_date_range(station_catalog(spark, lake_dir), today, date_start, date_end)
+
+
+def _fetch_range(catalog: DataFrame, today, date_start, date_end) -> tuple[dt.date, dt.date]:
+    """The resolved range as two dates: one aggregate row, brought to the driver as a scalar."""
+    row = stations.resolve_date_range(catalog, today, date_start, date_end).first()
+    return row["start_date"], row["end_date"]
+
+
+def date_chunks(spark: SparkSession, lake_dir: str, today: dt.date | None = None,
+                date_start: dt.date | None = None, date_end: dt.date | None = None) -> DataFrame:
+    """Every station's request chunks over the resolved range."""
+    catalog = station_catalog(spark, lake_dir)
+    start, end = _fetch_range(catalog, today, date_start, date_end)
+    return stations.date_chunks(catalog, start, end)
+
+
+def pending_chunks(spark: SparkSession, lake_dir: str, today: dt.date | None = None,
+                   date_start: dt.date | None = None, date_end: dt.date | None = None) -> DataFrame:
+    """The chunks of ``date_chunks`` that still miss at least one stored station-month."""
+    chunks = date_chunks(spark, lake_dir, today, date_start, date_end)
+    return stations.pending_chunks(chunks, _meteo(spark, lake_dir))
+
+
+# ---------------------------------------------------------------- API responses
+
+def explode_hourly_json(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return payloads.explode_hourly_json(_payloads(spark, lake_dir))
+
+
+def calendar_parts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return payloads.calendar_parts(payloads.explode_hourly_json(_payloads(spark, lake_dir)))
+
+
+def join_weather_air_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return payloads.join_weather_air_quality(_payloads(spark, lake_dir), station_catalog(spark, lake_dir))
+
+
+def enforce_meteo_schema(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return payloads.enforce_meteo_schema(join_weather_air_quality(spark, lake_dir))
+
+
+def fetch_outcome_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return payloads.fetch_outcome_report(_payloads(spark, lake_dir))
+
+
+# ---------------------------------------------------------------- hourly-table maintenance
+
+def _legacy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return read_table(spark, lake_dir, METEO_LEGACY)
+
+
+def partition_completeness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return meteo_tables.partition_completeness(_meteo(spark, lake_dir))
+
+
+def unify_meteo_generations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return meteo_tables.unify_meteo_generations(_meteo(spark, lake_dir), _legacy(spark, lake_dir))
+
+
+def epoch_millis_to_timestamp(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return meteo_tables.epoch_millis_timestamps(_legacy(spark, lake_dir))
+
+
+def half_month_label(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each hourly row with the half of the month its day falls in."""
+    return _meteo(spark, lake_dir).select(
+        "estacion_id", "timestamp", "day", temporal.half_month_label("day").alias("half_month"))

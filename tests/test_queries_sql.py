@@ -5,6 +5,9 @@ import os
 import pytest
 
 from airlake.operators import measurements as M
+from airlake.operators import meteo_tables as T
+from airlake.operators import payloads as P
+from airlake.operators import stations as S
 from airlake.operators import weather as W
 from airlake.plans import lake_queries as lq
 from tests.oracle import compare
@@ -35,6 +38,16 @@ CASES = {
     "hourly_concentration": (lq.hourly_concentration, M.HOURLY_CONCENTRATION_SQL, (), False),
     "truncate_to_hour": (lq.truncate_to_hour, M.TRUNCATE_TO_HOUR_SQL, (), False),
     "join_hourly_measurements": (lq.join_hourly_measurements, M.JOIN_HOURLY_MEASUREMENTS_SQL, (), False),
+    "station_catalog": (lq.station_catalog, S.STATION_CATALOG_SQL, (), False),
+    "explode_hourly_json": (lq.explode_hourly_json, P.EXPLODE_HOURLY_JSON_SQL, (), False),
+    "calendar_parts": (lq.calendar_parts, P.CALENDAR_PARTS_SQL, (), False),
+    "join_weather_air_quality": (lq.join_weather_air_quality, P.JOIN_WEATHER_AIR_QUALITY_SQL, (), False),
+    "enforce_meteo_schema": (lq.enforce_meteo_schema, P.ENFORCE_METEO_SCHEMA_SQL, (), False),
+    "fetch_outcome_report": (lq.fetch_outcome_report, P.FETCH_OUTCOME_REPORT_SQL, (), False),
+    "partition_completeness": (lq.partition_completeness, T.PARTITION_COMPLETENESS_SQL, (), False),
+    "unify_meteo_generations": (lq.unify_meteo_generations, T.UNIFY_METEO_GENERATIONS_SQL, (), False),
+    "epoch_millis_to_timestamp": (lq.epoch_millis_to_timestamp, T.EPOCH_MILLIS_TIMESTAMPS_SQL, (), False),
+    "half_month_label": (lq.half_month_label, T.HALF_MONTH_LABEL_SQL, (), False),
 }
 
 
