@@ -67,30 +67,44 @@ def latest_success(payloads: DataFrame, endpoint: str) -> DataFrame:
     return ok.join(winners.select("request_id"), "request_id", "left_semi")
 
 
-def join_weather_air_quality(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Align each chunk's weather and air-quality hours, keeping every weather hour.
-
-    Air-quality values come from the entry with the same time text; when a time repeats the
-    last position wins. The station's id and coordinates come from the catalog, not the body.
+def align_responses(responses: DataFrame, catalog: DataFrame, with_version: bool = False) -> DataFrame:
+    """Align each chunk's weather and air-quality responses hour by hour, keeping weather hours.
+
+    ``responses`` holds at most one status-200 row per chunk and endpoint (as ``latest_success``
+    gives). Air-quality values come from the entry with the same time text; when a time repeats
+    the last position wins. The station's id and coordinates come from the catalog, not the
+    body. ``with_version`` adds the weather row's ``requested_at``, ``request_id`` and ``pos``,
+    which order competing rows for the same station-hour.
     """
-    keys = ("request_id", *CHUNK_KEY)
-    weather = explode_hourly_json(latest_success(payloads, "weather"), keys)
-    air = explode_hourly_json(latest_success(payloads, "air_quality"), keys)
+    keys = ("request_id", "requested_at", *CHUNK_KEY)
+    ok = responses.where(F.col("status") == 200)
+    weather = explode_hourly_json(ok.where(F.col("endpoint") == "weather"), keys)
+    air = explode_hourly_json(ok.where(F.col("endpoint") == "air_quality"), keys)
     air_last = air.groupBy(*CHUNK_KEY, "time").agg(
         F.max_by(F.struct(*AIR_QUALITY_VARIABLES), F.col("pos")).alias("aq"))
-    w = weather.select(*CHUNK_KEY, "time", *WEATHER_VARIABLES)
+    version = [F.col("requested_at").alias("v_requested_at"), F.col("request_id").alias("v_request_id"),
+               F.col("pos").alias("v_pos")] if with_version else []
+    w = weather.select(*CHUNK_KEY, "time", *WEATHER_VARIABLES, *version)
     joined = w.join(air_last, [*CHUNK_KEY, "time"], "left")
     located = joined.join(catalog.select("estacion_id", F.col("latitud").alias("lat"),
                                          F.col("longitud").alias("lon")), "estacion_id", "inner")
+    extra = ["v_requested_at", "v_request_id", "v_pos"] if with_version else []
     return located.select("estacion_id", "time", *WEATHER_VARIABLES,
-                          *[F.col("aq")[v].alias(v) for v in AIR_QUALITY_VARIABLES], "lat", "lon")
+                          *[F.col("aq")[v].alias(v) for v in AIR_QUALITY_VARIABLES], "lat", "lon", *extra)
+
+
+def join_weather_air_quality(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per chunk, the latest successful weather and air-quality responses, aligned by hour."""
+    latest = latest_success(payloads, "weather").unionByName(latest_success(payloads, "air_quality"))
+    return align_responses(latest, catalog)
 
 
-def enforce_meteo_schema(aligned: DataFrame) -> DataFrame:
+def enforce_meteo_schema(aligned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Narrow aligned rows to the stored 20-column hourly schema.
 
     Measures become the nearest FLOAT; weather_code and us_aqi are truncated toward zero and a
-    value outside the SMALLINT range nulls only that cell.
+    value outside the SMALLINT range nulls only that cell. ``carry`` names extra columns kept
+    after the 20.
     """
     ts = parse_iso_hour("time")
     exprs = {
@@ -108,7 +122,7 @@ def enforce_meteo_schema(aligned: DataFrame) -> DataFrame:
             out.append(F.col(name).cast("double").try_cast("smallint").alias(name))
         else:
             out.append(F.col(name).cast("double").cast("float").alias(name))
-    return aligned.select(*out)
+    return aligned.select(*out, *carry)
 
 
 def fetch_outcome_report(payloads: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlake.functions import temporal
 from airlake.operators import (filters, measurements, meteo_tables, ordering, payloads, stations,
                                weather)
+from airlake.sources import weather_api
 from airlake.sources.lake import (API_PAYLOADS, METEO_HOURLY, METEO_LEGACY, RAW_MEASUREMENTS,
                                   read_table)
 
@@ -252,3 +253,8 @@ def half_month_label(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each hourly row with the half of the month its day falls in."""
     return _meteo(spark, lake_dir).select(
         "estacion_id", "timestamp", "day", temporal.half_month_label("day").alias("half_month"))
+
+
+def source_api_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each logged chunk request replayed through the retry policy: final status, attempts, waits."""
+    return weather_api.replay_attempts(_payloads(spark, lake_dir))

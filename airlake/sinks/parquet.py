@@ -18,7 +18,7 @@ PARTITION_KEYS = ["year", "month", "estacion_id"]
 STATION_MONTH = ["estacion_id", "year", "month"]
 
 
-def _path_layout(rows: DataFrame) -> DataFrame:
+def path_layout(rows: DataFrame) -> DataFrame:
     """Rows with ``month`` as two-digit text, the form used in folder names."""
     data = [c for c in METEO_COLUMNS if c not in PARTITION_KEYS]
     return rows.select(*data, "year", F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
@@ -27,7 +27,7 @@ def _path_layout(rows: DataFrame) -> DataFrame:
 
 def write_hourly_partitioned(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write hourly rows as Snappy Parquet, one file per year, month and station folder."""
-    out = _path_layout(rows).repartition(*PARTITION_KEYS)
+    out = path_layout(rows).repartition(*PARTITION_KEYS)
     (out.write.mode(mode).option("compression", "snappy").partitionBy(*PARTITION_KEYS)
      .parquet(path))
 
@@ -39,12 +39,12 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:
     """Stored station-months; None while nothing has been written at ``path``."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return read_hourly(spark, path).select(*STATION_MONTH).distinct()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
         return True
