@@ -45,11 +45,13 @@ def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds at least one Parquet data file."""
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
-        return True
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(path).select("path").limit(1).count())
     except Exception:
         return False
+    return files > 0
 
 
 def append_missing_station_months(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
