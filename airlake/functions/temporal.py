@@ -27,6 +27,18 @@ TIMESTAMP_FORMATS = [
     EXPORT_FORMAT,
 ]
 
+# Shape every text must have before a format in TIMESTAMP_FORMATS is tried. A failed parse
+# costs an exception inside the JVM, so these cheap regular expressions keep each cell to the
+# one or two formats that can fit it; a guard never rejects text its format could read.
+_FORMAT_SHAPES = {
+    "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]": r"^[+-]?[0-9]+-[0-9]+-[0-9]+ ",
+    "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]": r"^[+-]?[0-9]+-[0-9]+-[0-9]+[Tt]",
+    "yyyy-MM-dd": r"^[+-]?[0-9]+-[0-9]+-[0-9]+$",
+    "M/d/yyyy[ H:mm[:ss][.SSSSSSSSS]]": r"^[0-9]+/[0-9]+/[+-]?[0-9]+",
+    "d/M/yyyy[ H:mm[:ss][.SSSSSSSSS]]": r"^[0-9]+/[0-9]+/[+-]?[0-9]+",
+    EXPORT_FORMAT: r"^[+-]?[0-9]+ [^ ]+ [0-9]+ ",
+}
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -62,7 +74,12 @@ def parse_timestamp_any(c: Column | str, formats: list[str] | None = None) -> Co
     table is partitioned. Impossible dates ('31/02/2021') and blanks give NULL.
     """
     text = strip_ws(c)
-    micros = F.coalesce(*[_wall_micros(text, f) for f in (formats or TIMESTAMP_FORMATS)])
+    tries = []
+    for f in formats or TIMESTAMP_FORMATS:
+        shape = _FORMAT_SHAPES.get(f)
+        tries.append(_wall_micros(text, f) if shape is None else
+                     F.when(text.rlike(shape), _wall_micros(text, f)))
+    micros = F.coalesce(*tries)
     whole = micros - F.pmod(micros, F.lit(1_000_000))
     return micros_to_ntz(whole)
 
