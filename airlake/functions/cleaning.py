@@ -24,8 +24,13 @@ _DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER_RE = r"^[+-]?[0-9]+$"
 # What the lenient cleaner accepts once stray characters are gone.
 _LENIENT_RE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# Unicode-aware white space (tabs, non-breaking spaces...), which F.trim leaves in place.
-_WS = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tabs and line breaks, space, next line,
+# no-break space, ogham space, the en quad to hair space range, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space. F.trim removes only
+# the plain space; btrim with this set strips all of them without a regular expression.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(c: Column | str) -> Column:
@@ -34,7 +39,7 @@ def _c(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_c(c), _WS, "")
+    return F.btrim(_c(c), F.lit(WHITE_SPACE))
 
 
 def clean_string(c: Column | str, max_len: int | None = None) -> Column:

@@ -91,15 +91,12 @@ def header_mapping(df: DataFrame) -> list[tuple[int, str, str | None]]:
     return [(i + 1, c, normalize_header_name(c)) for i, c in enumerate(df.columns)]
 
 
-def _nan_to_null(c):
-    return F.when(~F.isnan(c), c)
-
-
 def _clean(kind: str, name: str):
     if kind == "text":
         return clean_string(name)
     if kind == "decimal":
-        return _nan_to_null(clean_decimal(name))
+        # Never NaN: only digits, '.' and '-' survive and the text must be a plain number.
+        return clean_decimal(name)
     if kind == "integer":
         return clean_integer(name)
     return parse_timestamp_any(name)
