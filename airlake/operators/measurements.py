@@ -328,3 +328,31 @@ SELECT w.estacion_id, date_trunc('hour', w.timestamp) AS hour_ts, w.apparent_tem
 FROM meteo_hourly w
 LEFT JOIN h ON h.estacion_id = w.estacion_id AND h.hour_ts = date_trunc('hour', w.timestamp)
 """
+
+
+def measurement_weather_coverage(meteo: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per station and pollutant: measured hours, those with a stored weather hour, and the share.
+
+    ``hourly`` is ``hourly_concentration``. The weather side is reduced to distinct
+    station-hours before the left join, so repeated weather rows do not inflate the counts.
+    """
+    weather_hours = meteo.select("estacion_id", truncate_to_hour("timestamp").alias("hour_ts")) \
+        .distinct().withColumn("has_weather", F.lit(True))
+    measured = hourly.where(F.col("hour_ts").isNotNull()) \
+        .select("estacion_id", "msfl_code", "hour_ts").distinct()
+    joined = measured.join(weather_hours, ["estacion_id", "hour_ts"], "left")
+    out = joined.groupBy("estacion_id", "msfl_code").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.count_if(F.col("has_weather")).alias("n_with_weather"))
+    return out.withColumn("share_with_weather", F.col("n_with_weather") / F.col("n_hours"))
+
+
+MEASUREMENT_WEATHER_COVERAGE_SQL = f"""
+WITH h AS ({HOURLY_CONCENTRATION_SQL}),
+m AS (SELECT DISTINCT estacion_id, msfl_code, hour_ts FROM h WHERE hour_ts IS NOT NULL),
+w AS (SELECT DISTINCT estacion_id, date_trunc('hour', timestamp) AS hour_ts FROM meteo_hourly)
+SELECT m.estacion_id, m.msfl_code, count(*) AS n_hours,
+       count(w.hour_ts) AS n_with_weather, count(w.hour_ts) / count(*) AS share_with_weather
+FROM m LEFT JOIN w ON w.estacion_id = m.estacion_id AND w.hour_ts = m.hour_ts
+GROUP BY m.estacion_id, m.msfl_code
+"""

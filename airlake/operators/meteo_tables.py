@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.temporal import epoch_millis_to_timestamp
@@ -86,3 +86,32 @@ SELECT estacion_id, timestamp, day,
        CASE WHEN day <= 15 THEN 'first_half' ELSE 'second_half' END AS half_month
 FROM meteo_hourly
 """
+
+
+def hourly_gap_report(meteo: DataFrame) -> DataFrame:
+    """Per station, every run of missing hours between its first and last stored hour.
+
+    Distinct station-hours, then the previous stored hour of each by a window over the station
+    in time order: a station holds at most one row per calendar hour, so each window group is
+    bounded by the hours of the covered period, whatever the table's size. One row per gap:
+    gap_start, gap_end (inclusive) and missing_hours.
+    """
+    hours = meteo.select("estacion_id", "timestamp").distinct()
+    w = Window.partitionBy("estacion_id").orderBy("timestamp")
+    prev = hours.withColumn("prev", F.lag("timestamp").over(w))
+    step = F.timestamp_diff("HOUR", F.col("prev"), F.col("timestamp"))
+    gaps = prev.where(F.col("prev").isNotNull() & (step > 1))
+    return gaps.select("estacion_id",
+                       F.timestamp_add("HOUR", F.lit(1), F.col("prev")).alias("gap_start"),
+                       F.timestamp_add("HOUR", F.lit(-1), F.col("timestamp")).alias("gap_end"),
+                       (step - 1).cast("bigint").alias("missing_hours"))
+
+
+HOURLY_GAP_REPORT_SQL = """
+WITH h AS (SELECT DISTINCT estacion_id, timestamp FROM meteo_hourly),
+p AS (SELECT estacion_id, timestamp,
+             lag(timestamp) OVER (PARTITION BY estacion_id ORDER BY timestamp) AS prev FROM h)
+SELECT estacion_id, prev + INTERVAL 1 HOUR AS gap_start, timestamp - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', prev, timestamp) - 1 AS BIGINT) AS missing_hours
+FROM p WHERE prev IS NOT NULL AND date_diff('hour', prev, timestamp) > 1
+"""

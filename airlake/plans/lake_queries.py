@@ -258,3 +258,12 @@ def half_month_label(spark: SparkSession, lake_dir: str) -> DataFrame:
 def source_api_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each logged chunk request replayed through the retry policy: final status, attempts, waits."""
     return weather_api.replay_attempts(_payloads(spark, lake_dir))
+
+
+def hourly_gap_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return meteo_tables.hourly_gap_report(_meteo(spark, lake_dir))
+
+
+def measurement_weather_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    hourly = measurements.hourly_concentration(_typed(spark, lake_dir))
+    return measurements.measurement_weather_coverage(_meteo(spark, lake_dir), hourly)
