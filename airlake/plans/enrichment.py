@@ -81,6 +81,8 @@ def refresh_partial_months(spark: SparkSession, measurements: DataFrame, hourly_
         .where(F.col("new_hours") > F.col("n_hours")).select("estacion_id", "year", "month")
     out = rows.join(better, ["estacion_id", "year", "month"], "left_semi") \
         .select(*[f.name for f in METEO_HOURLY.fields]).checkpoint(eager=True)
+    if out.isEmpty():
+        return out
     (sinks.path_layout(out).repartition(*sinks.PARTITION_KEYS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
      .partitionBy(*sinks.PARTITION_KEYS).parquet(hourly_path))

@@ -88,6 +88,8 @@ def upsert_batch(batch: DataFrame, catalog: DataFrame, state_path: str, hourly_p
         candidates = fresh
     order = [F.col(v).desc() for v in VERSION] + [F.col("_new").desc()]
     winners = _latest(candidates, ["estacion_id", "timestamp"], order).drop("_new").checkpoint(eager=True)
+    if winners.isEmpty():
+        return
     layout = path_layout(winners.select(*METEO_COLUMNS)).join(
         winners.select("estacion_id", "timestamp", *VERSION), ["estacion_id", "timestamp"])
     _overwrite_partitions(layout, hourly_path, PARTITION_KEYS)
