@@ -41,3 +41,30 @@ def test_jitter_stays_within_bounds():
     fetch_with_retries(_scripted([429, 200]), "weather", 0, 0, D, D, base_delay=1.0, jitter=5.0,
                        sleep=waits.append)
     assert 1.0 <= waits[0] <= 6.0
+
+
+class _FlakyService:
+    """A made-up service: rate-limits each request once, then answers with one hour of data."""
+
+    def __init__(self):
+        self.seen = set()
+
+    def __call__(self, endpoint, lat, lon, start, end):
+        key = (endpoint, lat, lon, str(start))
+        if key not in self.seen:
+            self.seen.add(key)
+            return 429, None
+        return 200, '{"hourly": {"time": ["%sT00:00"], "temperature_2m": [%s]}}' % (start, lat)
+
+
+def test_http_fetcher_runs_on_executors_and_retries(spark):
+    from airlake.sources.weather_api import http_fetcher
+    requests = spark.createDataFrame(
+        [(i, float(i), -74.0, ep, dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+         for i in range(1, 6) for ep in ("weather", "air_quality")],
+        "estacion_id INT, lat DOUBLE, lon DOUBLE, endpoint STRING, chunk_start DATE, chunk_end DATE")
+    fetch = http_fetcher(_FlakyService, n_tasks=3, base_delay=0.0, jitter=0.0)
+    rows = fetch(requests).collect()
+    assert len(rows) == 10
+    assert all(r["status"] == 200 and r["attempt"] == 2 and r["body"] for r in rows)
+    assert len({r["request_id"] for r in rows}) == 10
