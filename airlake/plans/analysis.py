@@ -76,8 +76,8 @@ def run_all(spark: SparkSession, meteo: DataFrame, raw: DataFrame, out_dir: str,
 def run_recent(spark: SparkSession, meteo: DataFrame, typed: DataFrame, out_dir: str) -> RunReport:
     """Recent heat ranking, the hourly weather-measurement join and the monthly AQI trend.
 
-    The two recent half-month comparisons are computed and reported (collected: a few rows per
-    station), not written.
+    The two recent half-month comparisons are computed (their row counts are logged) and
+    returned as DataFrames in ``reported``, not written.
     """
     hourly = measurements.hourly_concentration(typed)
     results = {
@@ -87,9 +87,11 @@ def run_recent(spark: SparkSession, meteo: DataFrame, typed: DataFrame, out_dir:
     }
     folders = _write_all(spark, results, out_dir)
     reported = {
-        "half_month_by_station_recent": weather.half_month_by_station_recent(meteo).collect(),
-        "half_month_global_recent": weather.half_month_global_recent(meteo).collect(),
+        "half_month_by_station_recent": weather.half_month_by_station_recent(meteo),
+        "half_month_global_recent": weather.half_month_global_recent(meteo),
     }
+    for name, df in reported.items():
+        log.info("%s: %d rows", name, df.count())
     return RunReport(folders, reported)
 
 
