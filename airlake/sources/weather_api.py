@@ -24,7 +24,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.operators.payloads import CHUNK_KEY, latest_success
@@ -142,8 +142,11 @@ def replay_attempts(log: DataFrame, max_attempts: int = 5, base_delay: float = 6
     """Run the retry policy against the logged attempts of every chunk and endpoint.
 
     Each group's logged responses, in arrival order, answer the successive calls; the group's
-    outcome is what ``fetch_with_retries`` would return (waits are computed, not slept). Groups
-    are a chunk's few attempts, so every group is small whatever the log's size.
+    outcome is what ``fetch_with_retries`` would return (waits are computed, not slept). The
+    policy never uses more than a chunk's first ``max_attempts`` responses, so each group is
+    first cut to those with a ``row_number`` filter, which Spark runs as a group limit before
+    the shuffle: a chunk with any number of logged rows reaches Python as at most
+    ``max_attempts`` rows.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["requested_at", "request_id"])
@@ -168,4 +171,7 @@ def replay_attempts(log: DataFrame, max_attempts: int = 5, base_delay: float = 6
                               "chunk_end": first["chunk_end"], "attempt": attempts,
                               "requested_at": at, "status": status, "body": body,
                               "waited_s": waited}])
-    return log.groupBy(*CHUNK_KEY, "endpoint").applyInPandas(run, RESPONSE_SCHEMA)
+    in_order = Window.partitionBy(*CHUNK_KEY, "endpoint").orderBy("requested_at", "request_id")
+    first = log.withColumn("_n", F.row_number().over(in_order)) \
+        .where(F.col("_n") <= max_attempts).drop("_n")
+    return first.groupBy(*CHUNK_KEY, "endpoint").applyInPandas(run, RESPONSE_SCHEMA)
