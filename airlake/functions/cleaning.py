@@ -68,7 +68,7 @@ def parse_grouped_number(c: Column | str) -> Column:
 
     '1,591.66' -> 1591.66, '12,5' -> 125.0, 'ND' -> NULL.
     """
-    return strict_decimal(F.regexp_replace(_c(c), ",", ""))
+    return strict_decimal(F.replace(_c(c), F.lit(","), F.lit("")))
 
 
 def clean_decimal(c: Column | str) -> Column:
