@@ -4,8 +4,8 @@ The package is a set of plain ``DataFrame -> DataFrame`` and ``Column -> Column`
 
 * ``airlake.functions``  column expressions (text cleaners, timestamp parsers, calendar helpers)
 * ``airlake.operators``  table transforms: filters, joins, aggregates, business questions
-* ``airlake.sources``    readers: CSV exports, Parquet lakes, catalog tables, JDBC, the weather API
-* ``airlake.sinks``      writers: partitioned Parquet, skip-existing appends, overwrites, JDBC
+* ``airlake.sources``    readers: CSV exports, Parquet lakes, catalog tables, the weather API
+* ``airlake.sinks``      writers: partitioned Parquet, skip-existing appends, overwrites, the JDBC copy
 * ``airlake.plans``      batch jobs that chain the above (ETL, enrichment backfill, analysis runs)
 * ``airlake.streaming``  Structured Streaming jobs (resumable CSV load, payload enrichment)
 """

@@ -1 +1,2 @@
-"""Jobs over a lake folder: each function takes ``(spark, lake_dir)`` and returns a DataFrame."""
+"""Jobs: ``lake_queries`` holds one ``(spark, lake_dir)`` function per query; ``etl``, ``analysis``
+and ``enrichment`` hold the jobs that write tables and result folders."""

@@ -1 +1 @@
-"""Readers: lake tables, CSV exports, partitioned Parquet, catalog tables, JDBC and the weather API."""
+"""Readers: lake tables, CSV exports, partitioned and loose Parquet files, catalog tables and the weather API."""
