@@ -4,16 +4,35 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A run of characters other than ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+SLICE_BYTES = 2 << 20
+
 
 def whole_text(name: str = "text") -> Column:
     """The text column, with null read as empty."""
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of an Arrow array of texts, each of bounded size or a single text."""
+    ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under the checkpoint folder, or the warehouse where none is set.
 
@@ -34,9 +53,9 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def shard_count(spark: SparkSession, rows: int, rows_per_shard: int) -> int:
-    """Number of hash shards that keeps each near ``rows_per_shard`` and every core busy."""
-    return max(math.ceil(rows / rows_per_shard), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def shard_count(spark: SparkSession, size: int, shard_size: int, per_partition: int = 4) -> int:
+    """Number of hash shards that keeps each near ``shard_size`` and every core busy."""
+    return max(math.ceil(size / shard_size), per_partition * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
