@@ -79,7 +79,7 @@ class PassageFinder:
             for walk in range(WALKS):
                 key, end = self._embedded(text, starts, walk)
                 inside = end <= len(item)
-                keys[walk].append(np.column_stack([key, np.full(len(key), n), starts]).astype(np.uint64)[inside])
+                keys[walk].append(np.column_stack([key, np.full(len(key), n, np.uint64), starts.astype(np.uint64)])[inside])
         self.index = []
         for walk in range(WALKS):
             table = np.concatenate(keys[walk])
