@@ -23,7 +23,7 @@ ACCESS = r"(AKIA[A-Z0-9]{16,})"
 HEX = r"([0-9a-f]{24,})"
 TOKEN = r"((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,})"
 LEAST_VALUE = 6
-#: Without its padding, a shorter run is no secret.
+#: Without its padding, a shorter run is too short to test.
 LEAST_CHARS = 12
 KINDS = ["assign", "access", "hex", "random"]
 
@@ -105,15 +105,17 @@ def _with_evidence(found: DataFrame) -> DataFrame:
         return (t["changes"] - (t["n"] - 1) * rate) / F.sqrt((t["n"] - 1) * rate * (1 - rate))
 
     def serial(t: Column) -> Column:
-        correlation = F.when(t["spread"] > 0, F.greatest(F.lit(-0.99), F.least(F.lit(0.99), t["pairs"] / t["spread"]))).otherwise(0.99)
+        # A run of one character correlates fully.
+        correlation = F.greatest(F.lit(-0.99), F.least(F.lit(0.99), F.coalesce(F.try_divide(t["pairs"], t["spread"]), F.lit(1.0))))
         return (F.atanh(F.lit(TEXT_CORRELATION)) - F.atanh(correlation)) * F.sqrt(t["n"] - 3)
 
     steps = [
         step(plain=lambda t: F.translate(t["token"], "-_=", "+/")),
+        F.filter("tokens", lambda t: F.length(t["plain"]) >= LEAST_CHARS),
         step(plain=kept("plain"), kind=lambda t: encoding(t["plain"])),
         step(kind=kept("kind"), places=lambda t: F.transform(F.split(t["plain"], ""), lambda c: F.instr(t["kind"]["chars"], c).cast("double")),
              classes=lambda t: F.split(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-                 t["plain"], "[A-Z]", "A"), "[a-z]", "a"), "[0-9+/]", "0"), "")),
+                 F.translate(t["plain"], "+/", ""), "[A-Z]", "A"), "[a-z]", "a"), "[0-9]", "0"), "")),
         step(kind=kept("kind"), places=kept("places"), n=lambda t: F.size(t["places"]).cast("double"),
              mean=lambda t: total(t["places"]) / F.size(t["places"]),
              changes=lambda t: neighbours(t["classes"], lambda a, b: F.when(a != b, 1.0).otherwise(0.0)),
@@ -122,8 +124,8 @@ def _with_evidence(found: DataFrame) -> DataFrame:
         step(kind=kept("kind"), n=kept("n"), changes=kept("changes"), squares=kept("squares"),
              spread=lambda t: total(F.transform(t["places"], lambda p: (p - t["mean"]) * (p - t["mean"]))),
              pairs=lambda t: neighbours(t["places"], lambda a, b: (a - t["mean"]) * (b - t["mean"]))),
-        step(n=kept("n"), z=lambda t: (uniform(t) + runs(t) + serial(t)) / F.sqrt(F.lit(3.0))),
-        step(n=kept("n"), p=lambda t: F.when(t["n"] >= LEAST_CHARS, F.greatest(_upper_tail(t["z"]), F.lit(1e-300))).otherwise(1.0)),
+        step(z=lambda t: (uniform(t) + runs(t) + serial(t)) / F.sqrt(F.lit(3.0))),
+        step(p=lambda t: F.greatest(_upper_tail(t["z"]), F.lit(1e-300))),
         step(evidence=lambda t: F.floor(-F.log10(t["p"]) * STEPS).cast("int"), band=lambda t: F.floor(F.log2(t["end"] - t["start"])).cast("int")),
     ]
     for tokens in steps:
