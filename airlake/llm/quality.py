@@ -20,7 +20,8 @@ from airlake.llm.common import whole_text, written
 
 #: Labellers: a document is good up to the first bound of a measurement, and poor from the second.
 LABELLERS = {
-    "symbols": (0.05, 0.07),  # symbols, among all bytes
+    "symbols": (0.12, 0.18),  # symbols, among all bytes
+    "lone_symbols": (0.1, 0.2),  # single symbols, among words
     "capitals": (0.15, 0.35),  # capitals, among ASCII letters
     "repeated_neighbours": (0.05, 0.2),  # words that equal the one before
     "repeated_words": (0.8, 0.93),  # words that occurred before, among the first thousand and each next
@@ -37,13 +38,15 @@ FEATURES = TRIGRAMS + len(LABELLERS) * GRADES
 PIECE = 1 << 20
 
 
-def _positions(chars: bytes) -> bytes:
+def _others(chars: bytes) -> bytes:
+    """All other bytes: deleting them leaves ``chars``."""
     return bytes(set(range(256)) - set(chars))
 
 
-SYMBOLS = _positions(bytes(c for c in range(33, 127) if not chr(c).isalnum()))
-CAPITALS = _positions(bytes(range(65, 91)))
-LETTERS = _positions(bytes([*range(65, 91), *range(97, 123)]))
+LONE_SYMBOLS = {bytes([c]) for c in range(33, 127) if not chr(c).isalnum()}
+SYMBOLS = _others(b"".join(LONE_SYMBOLS))
+CAPITALS = _others(bytes(range(65, 91)))
+LETTERS = _others(bytes([*range(65, 91), *range(97, 123)]))
 
 
 def measurements(text: bytes) -> list[float]:
@@ -54,6 +57,7 @@ def measurements(text: bytes) -> list[float]:
     blocks = [words[i:i + WORD_BLOCK] for i in range(0, len(words), WORD_BLOCK)]
     return [
         len(text.translate(None, SYMBOLS)) / len(text),
+        sum(map(LONE_SYMBOLS.__contains__, words)) / len(words),
         len(text.translate(None, CAPITALS)) / max(len(text.translate(None, LETTERS)), 1),
         sum(map(bytes.__eq__, words, words[1:])) / len(words),
         1 - sum(len(set(b)) for b in blocks) / len(words),
