@@ -57,7 +57,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
 
 def links_within(unit: np.ndarray, fp: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the close pairs among fingerprints of the same unit."""
+    """Links from each fingerprint to one that close pairs within its unit lead to."""
     order = np.argsort(unit, kind="stable")
     unit, fp = unit[order], fp[order]
     root, left, shift = np.arange(len(fp)), np.arange(len(fp)), 0
@@ -80,7 +80,7 @@ def links_within(unit: np.ndarray, fp: np.ndarray, max_bits: int = MAX_BITS) ->
 
 
 def close_pairs(distinct: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints which differ in few bits.
+    """Links (a, b) that connect whatever distinct fingerprints chains of close pairs connect.
 
     A long posting list is cut into blocks, and every two blocks meet in a unit of their own, so
     that no task holds the whole list. The number of blocks grows with the root of its length.
