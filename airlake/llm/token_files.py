@@ -12,10 +12,10 @@ before it. Readers map the files into memory and add the base to the offsets.
 
 from __future__ import annotations
 
-import zlib
+import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from airlake.llm.common import text_slices, whole_text
 NO_ID = -2**63
 MANIFEST = "part int, documents bigint, tokens bigint, id_bytes int"
 DOCUMENT_BATCH = 2000
+ENCODED_BYTES = 6 << 20
 
 
 class WordEncoder:
@@ -42,11 +43,31 @@ class WordEncoder:
 
     #: A letter or digit and the punctuation after it are always encoded apart.
     WORD_END = r"([0-9a-zß-öø-ÿ])([.,;:!?*%$&#])"
+    LETTERS = re.compile("[a-zß-öø-ÿ]+")
     MOST_WORDS = 1_000_000
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Those of letters alone end with their only word end, so many go at once."""
+        letters = [w for w in words if self.LETTERS.fullmatch(w)]
+        others = [w for w in words if not self.LETTERS.fullmatch(w)]
+        for start in range(0, len(others), 10_000):
+            part = others[start:start + 10_000]
+            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+        for start in range(0, len(letters), 10_000):
+            part = letters[start:start + 10_000]
+            lines = [" ".join(part[i:i + 50]) for i in range(0, len(part), 50)]
+            ids = np.fromiter(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)), dtype="<u4")
+            raw, begin = ids.tobytes(), 0
+            for word, end in zip(part, (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), strict=True):
+                self.known[word], begin = raw[begin:end], end
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
@@ -54,15 +75,14 @@ class WordEncoder:
             texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, self.WORD_END, r"\1 \2"))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.MOST_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
-        pieces = [self.known[w] for w in distinct]
+        pieces = list(map(self.known.get, distinct))
+        if new := [i for i, piece in enumerate(pieces) if piece is None]:
+            self._learn([distinct[i] for i in new])
+            for i in new:
+                pieces[i] = self.known[distinct[i]]
         ids = np.frombuffer(b"".join(pieces), dtype="<u4")
         size = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
         word = words.indices.to_numpy()
@@ -100,7 +120,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         for batch in batches:
             docs_file.write(pc.fill_null(batch["doc_id"], NO_ID).to_numpy().astype("<i8").tobytes())
             documents += batch.num_rows
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], ENCODED_BYTES):
                 ids, sizes = word_encoder(tokenizer_file).encode(texts)
                 ids_file.write(np.insert(ids, np.cumsum(sizes), end_id).astype(f"<u{id_bytes}").tobytes())
                 ends = tokens + np.cumsum(sizes + 1)
