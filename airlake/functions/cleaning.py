@@ -42,13 +42,10 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_c(c), F.lit(WHITE_SPACE))
 
 
-def clean_string(c: Column | str, max_len: int | None = None) -> Column:
-    """Trim; turn ``nan``, ``NaN``, ``None``, ``NULL`` and empty text into NULL; optionally truncate."""
+def clean_string(c: Column | str) -> Column:
+    """Trim; turn ``nan``, ``NaN``, ``None``, ``NULL`` and empty text into NULL."""
     s = strip_ws(c)
-    out = F.when(~s.isin(*NULL_MARKERS), s)
-    if max_len is not None:
-        out = F.substring(out, 1, max_len)
-    return out
+    return F.when(~s.isin(*NULL_MARKERS), s)
 
 
 def strict_decimal(c: Column | str) -> Column:

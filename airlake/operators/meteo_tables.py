@@ -21,6 +21,18 @@ def partition_completeness(meteo: DataFrame) -> DataFrame:
                       (F.col("n_hours") == expected).alias("complete"))
 
 
+def station_hour_dedup(meteo: DataFrame) -> DataFrame:
+    """One stored row per station-hour, unchanged.
+
+    The row with the most filled cells stays; among those the one with the higher value in the first
+    column that differs (NULL lowest, NaN highest).
+    """
+    columns = [F.col(f.name) for f in METEO_HOURLY.fields]
+    filled = sum((c.isNotNull().cast("int") for c in columns), F.lit(0))
+    best = meteo.groupBy("estacion_id", "timestamp").agg(F.max(F.struct(filled.alias("filled"), F.struct(*columns).alias("row"))).alias("best"))
+    return best.select("best.row.*")
+
+
 def legacy_to_current(legacy: DataFrame) -> DataFrame:
     """Legacy rows under the current schema: millisecond times, padded month, no air quality."""
     present = set(legacy.columns)
@@ -40,7 +52,9 @@ def legacy_to_current(legacy: DataFrame) -> DataFrame:
 def unify_meteo_generations(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Current rows plus legacy rows whose station-hour the current table does not have."""
     old = legacy_to_current(legacy)
-    keys = current.select("estacion_id", "timestamp").distinct()
+    hour = ["estacion_id", "timestamp"]
+    # Only the much smaller legacy table's hours matter.
+    keys = current.select(*hour).join(old.select(*hour).distinct(), hour, "left_semi").distinct()
     return current.select(*[f.name for f in METEO_HOURLY.fields]).unionByName(
         old.join(keys, ["estacion_id", "timestamp"], "left_anti"))
 
@@ -81,6 +95,14 @@ EPOCH_MILLIS_TIMESTAMPS_SQL = """
 SELECT estacion_id, timestamp AS timestamp_ms, epoch_ms(timestamp) AS ts FROM meteo_legacy
 """
 
+_FILLED = " + ".join(f"({f.name} IS NOT NULL)::INT" for f in METEO_HOURLY.fields)
+_HIGHEST_FIRST = ", ".join(f"{f.name} DESC NULLS LAST" for f in METEO_HOURLY.fields)
+
+STATION_HOUR_DEDUP_SQL = f"""
+SELECT {", ".join(f.name for f in METEO_HOURLY.fields)} FROM meteo_hourly
+QUALIFY row_number() OVER (PARTITION BY estacion_id, timestamp ORDER BY {_FILLED} DESC, {_HIGHEST_FIRST}) = 1
+"""
+
 HALF_MONTH_LABEL_SQL = """
 SELECT estacion_id, timestamp, day,
        CASE WHEN day <= 15 THEN 'first_half' ELSE 'second_half' END AS half_month

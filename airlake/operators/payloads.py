@@ -37,8 +37,11 @@ def explode_hourly_json(payloads: DataFrame, keys: tuple[str, ...] = ("request_i
     ``keys`` are carried from the payload row. Bodies without ``hourly`` or not valid JSON give
     no rows; a variable absent from a body, or shorter than ``time``, gives NULL cells.
     """
-    parsed = successful(payloads).select(
-        *keys, F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"})["hourly"].alias("h"))
+    # As an entry of an array, a body with text after its end is not valid either.
+    listed = F.concat(F.lit("["), "body", F.lit("]"))
+    bodies = F.from_json(listed, ArrayType(BODY_SCHEMA))
+    parsed = successful(payloads).where(F.try_parse_json(listed).isNotNull()).select(*keys, bodies.alias("b")) \
+        .where(F.size("b") == 1).select(*keys, F.col("b")[0]["hourly"].alias("h"))
     rows = parsed.select(*keys, "h", F.posexplode(F.col("h")["time"]).alias("pos", "time"))
     return rows.select(*keys, "pos", "time",
                        *[F.get(F.col("h")[v], F.col("pos")).alias(v) for v in HOURLY_VARIABLES])
@@ -67,14 +70,13 @@ def latest_success(payloads: DataFrame, endpoint: str) -> DataFrame:
     return ok.join(winners.select("request_id"), "request_id", "left_semi")
 
 
-def align_responses(responses: DataFrame, catalog: DataFrame, with_version: bool = False) -> DataFrame:
+def align_responses(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Align each chunk's weather and air-quality responses hour by hour, keeping weather hours.
 
     ``responses`` holds at most one status-200 row per chunk and endpoint (as ``latest_success``
     gives). Air-quality values come from the entry with the same time text; when a time repeats
     the last position wins. The station's id and coordinates come from the catalog, not the
-    body. ``with_version`` adds the weather row's ``requested_at``, ``request_id`` and ``pos``,
-    which order competing rows for the same station-hour.
+    body.
     """
     keys = ("request_id", "requested_at", *CHUNK_KEY)
     ok = responses.where(F.col("status") == 200)
@@ -82,15 +84,12 @@ def align_responses(responses: DataFrame, catalog: DataFrame, with_version: bool
     air = explode_hourly_json(ok.where(F.col("endpoint") == "air_quality"), keys)
     air_last = air.groupBy(*CHUNK_KEY, "time").agg(
         F.max_by(F.struct(*AIR_QUALITY_VARIABLES), F.col("pos")).alias("aq"))
-    version = [F.col("requested_at").alias("v_requested_at"), F.col("request_id").alias("v_request_id"),
-               F.col("pos").alias("v_pos")] if with_version else []
-    w = weather.select(*CHUNK_KEY, "time", *WEATHER_VARIABLES, *version)
+    w = weather.select(*CHUNK_KEY, "time", *WEATHER_VARIABLES)
     joined = w.join(air_last, [*CHUNK_KEY, "time"], "left")
     located = joined.join(catalog.select("estacion_id", F.col("latitud").alias("lat"),
                                          F.col("longitud").alias("lon")), "estacion_id", "inner")
-    extra = ["v_requested_at", "v_request_id", "v_pos"] if with_version else []
     return located.select("estacion_id", "time", *WEATHER_VARIABLES,
-                          *[F.col("aq")[v].alias(v) for v in AIR_QUALITY_VARIABLES], "lat", "lon", *extra)
+                          *[F.col("aq")[v].alias(v) for v in AIR_QUALITY_VARIABLES], "lat", "lon")
 
 
 def join_weather_air_quality(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -99,12 +98,11 @@ def join_weather_air_quality(payloads: DataFrame, catalog: DataFrame) -> DataFra
     return align_responses(latest, catalog)
 
 
-def enforce_meteo_schema(aligned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def enforce_meteo_schema(aligned: DataFrame) -> DataFrame:
     """Narrow aligned rows to the stored 20-column hourly schema.
 
     Measures become the nearest FLOAT; weather_code and us_aqi are truncated toward zero and a
-    value outside the SMALLINT range nulls only that cell. ``carry`` names extra columns kept
-    after the 20.
+    value outside the SMALLINT range nulls only that cell.
     """
     ts = parse_iso_hour("time")
     exprs = {
@@ -122,7 +120,45 @@ def enforce_meteo_schema(aligned: DataFrame, carry: tuple[str, ...] = ()) -> Dat
             out.append(F.col(name).cast("double").try_cast("smallint").alias(name))
         else:
             out.append(F.col(name).cast("double").cast("float").alias(name))
-    return aligned.select(*out, *carry)
+    return aligned.select(*out)
+
+
+HOUR_KEYS = ("estacion_id", "endpoint", "requested_at", "request_id")
+
+
+def station_hours(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The stored hourly rows that the hour entries of any number of responses give.
+
+    ``entries`` is ``explode_hourly_json`` with ``HOUR_KEYS``. Weather and air quality of a
+    station-hour each come from the last-arrived body that holds the hour, and in it from the last
+    position, whatever range the body was asked for. Hours without weather, unreadable times and
+    stations absent from the catalog give no rows. The result depends on the entries alone, not on
+    how they were batched, and repeated entries change nothing.
+    """
+    def latest(endpoint: str, variables: list[str]) -> DataFrame:
+        held = entries.where((F.col("endpoint") == endpoint) & parse_iso_hour("time").isNotNull())
+        return held.groupBy("estacion_id", "time").agg(F.max_by(
+            F.struct(*variables), F.struct("requested_at", "request_id", "pos")).alias(endpoint))
+
+    located = catalog.select("estacion_id", F.col("latitud").alias("lat"), F.col("longitud").alias("lon"))
+    joined = latest("weather", WEATHER_VARIABLES).join(
+        latest("air_quality", AIR_QUALITY_VARIABLES), ["estacion_id", "time"], "left").join(located, "estacion_id")
+    return enforce_meteo_schema(joined.select("estacion_id", "time", "weather.*", *[
+        F.col("air_quality")[v].alias(v) for v in AIR_QUALITY_VARIABLES], "lat", "lon"))
+
+
+def call_report(payloads: DataFrame, max_attempts: int = 5, base_delay: float = 60.0) -> DataFrame:
+    """Each logged call with its status, outcome and the seconds a client waits before the next try.
+
+    Only rate-limited calls are tried again, up to ``max_attempts``, and each wait is twice the last.
+    """
+    limited = F.col("status") == 429
+    again = limited & (F.col("attempt") < max_attempts)
+    outcome = (F.when((F.col("status") == 200) & F.col("body").isNotNull(), "fetched").when(again, "retry")
+               .when(limited, "gave up").otherwise("failed"))
+    return payloads.select(
+        "request_id", "estacion_id", "endpoint", "chunk_start", "chunk_end", "attempt", "requested_at", "status",
+        outcome.alias("outcome"), F.when(again, base_delay * F.pow(F.lit(2.0), F.col("attempt") - 1)).otherwise(0.0).alias("wait_s"))
 
 
 def fetch_outcome_report(payloads: DataFrame) -> DataFrame:

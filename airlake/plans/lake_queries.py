@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airlake.functions import temporal
 from airlake.operators import (filters, measurements, meteo_tables, ordering, payloads, stations,
                                weather)
-from airlake.sources import weather_api
 from airlake.sources.lake import (API_PAYLOADS, METEO_HOURLY, METEO_LEGACY, RAW_MEASUREMENTS,
                                   read_table)
 
@@ -196,8 +195,12 @@ def _fetch_range(catalog: DataFrame, today, date_start, date_end) -> tuple[dt.da
 
 def date_chunks(spark: SparkSession, lake_dir: str, today: dt.date | None = None,
                 date_start: dt.date | None = None, date_end: dt.date | None = None) -> DataFrame:
-    """Every station's request chunks over the resolved range."""
-    catalog = station_catalog(spark, lake_dir)
+    """Every station's request chunks over the resolved range.
+
+    The catalog is checkpointed: both the range and the chunks need it, and the export behind it
+    is large.
+    """
+    catalog = station_catalog(spark, lake_dir).checkpoint()
     start, end = _fetch_range(catalog, today, date_start, date_end)
     return stations.date_chunks(catalog, start, end)
 
@@ -256,8 +259,12 @@ def half_month_label(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def source_api_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each logged chunk request replayed through the retry policy: final status, attempts, waits."""
-    return weather_api.replay_attempts(_payloads(spark, lake_dir))
+    """Each call to the weather API with its status, outcome and the wait before the next try."""
+    return payloads.call_report(_payloads(spark, lake_dir))
+
+
+def station_hour_dedup(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return meteo_tables.station_hour_dedup(_meteo(spark, lake_dir))
 
 
 def hourly_gap_report(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airlake.schemas import METEO_COLUMNS, METEO_HOURLY
 from airlake.sources.hourly_files import scan_parquet_partitioned
+from airlake.sources.lake import path_exists
 
 PARTITION_KEYS = ["year", "month", "estacion_id"]
 STATION_MONTH = ["estacion_id", "year", "month"]
@@ -32,6 +33,13 @@ def write_hourly_partitioned(rows: DataFrame, path: str, mode: str = "append") -
      .parquet(path))
 
 
+def replace_station_months(rows: DataFrame, path: str) -> None:
+    """Replace the station-months that ``rows`` hold, and no others."""
+    (path_layout(rows).repartition(*PARTITION_KEYS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy(*PARTITION_KEYS).parquet(path))
+
+
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
     """The partitioned hourly table, month and keys as INT."""
     return scan_parquet_partitioned(spark, path)
@@ -44,16 +52,6 @@ def _stored_keys(spark: SparkSession, path: str) -> DataFrame | None:
     return read_hourly(spark, path).select(*STATION_MONTH).distinct()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds at least one Parquet data file."""
-    try:
-        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .option("recursiveFileLookup", "true").load(path).select("path").limit(1).count())
-    except Exception:
-        return False
-    return files > 0
-
-
 def append_missing_station_months(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Append the rows whose station-month the table at ``path`` does not hold yet.
 
@@ -64,7 +62,10 @@ def append_missing_station_months(spark: SparkSession, rows: DataFrame, path: st
     """
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in METEO_HOURLY.fields])
     stored = _stored_keys(spark, path)
-    new = rows if stored is None else rows.join(stored, STATION_MONTH, "left_anti")
+    if stored is not None:  # rows with an unreadable hour have a NULL year and month, also when stored
+        stored = stored.toDF(*(f"stored_{k}" for k in STATION_MONTH))
+        same = [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in STATION_MONTH]
+    new = rows if stored is None else rows.join(stored, same, "left_anti")
     new = new.select(*METEO_COLUMNS).checkpoint(eager=True)
     write_hourly_partitioned(new, path, mode="append")
     return new

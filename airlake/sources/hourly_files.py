@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlake.schemas import MEASUREMENTS, METEO_COLUMNS, METEO_HOURLY
+from airlake.sources.lake import path_exists
 
 # Columns the enrichment job needs from the measurement files.
 STATION_COLUMNS = ["estacion_id", "nombre_est", "latitud", "longitud", "altitud", "departamento",
@@ -36,31 +38,43 @@ def scan_parquet_merge_schema(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _schema_fields(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each file path, the column names in its Parquet footer, or NULL if it cannot be read."""
+    """For each file URI, the column names in its Parquet footer, or NULL if it isn't valid Parquet.
+
+    Only invalid content is passed over: a file that can't be reached or opened raises.
+    """
+    import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for batch in paths:
         names = []
-        for p in batch["path"]:
-            try:
-                fs, inner = pafs.FileSystem.from_uri(p if "://" in p else p.replace("file:", "file://", 1))
-                with fs.open_input_file(inner) as f:
-                    names.append(list(pq.read_schema(f).names))
-            except Exception:
-                names.append(None)
+        for uri in batch["path"]:
+            scheme, _, rest = uri.partition(":")
+            if scheme == "file":
+                fs, inner = pafs.LocalFileSystem(), unquote(rest)
+            else:
+                fs, inner = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+            with fs.open_input_file(inner) as f:
+                try:
+                    names.append(pq.read_schema(f).names)
+                except pa.ArrowInvalid:
+                    names.append(None)
         yield pd.DataFrame({"path": batch["path"], "columns": names})
 
 
+def _parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true").load(prefix)
+            .select(F.col("_metadata.file_path").alias("path")))
+
+
 def readable_files(spark: SparkSession, prefix: str, required: list[str]) -> DataFrame:
     """Paths of the ``*.parquet`` files under ``prefix`` whose footer reads and has ``required``.
 
     Files are listed by Spark and their footers checked in parallel, a small Python step per
     file on the executors; file contents are not read here.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-               .option("recursiveFileLookup", "true").load(prefix).select("path"))
-    checked = listing.mapInPandas(_schema_fields, "path STRING, columns ARRAY<STRING>")
+    checked = _parquet_files(spark, prefix).mapInPandas(_schema_fields, "path STRING, columns ARRAY<STRING>")
     has_all = F.forall(F.array(*[F.lit(c) for c in required]),
                        lambda c: F.array_contains(F.col("columns"), c))
     return checked.where(F.col("columns").isNotNull() & has_all).select("path")
@@ -75,12 +89,7 @@ def scan_parquet_tolerant(spark: SparkSession, prefix: str, columns: list[str] |
     """
     columns = columns or STATION_COLUMNS
     wanted = StructType([schema[c] for c in columns])
-    try:
-        any_file = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                    .option("recursiveFileLookup", "true").load(prefix).select("path").limit(1).count())
-    except Exception as e:
-        raise FileNotFoundError(f"no Parquet files under {prefix}") from e
-    if any_file == 0:
+    if not path_exists(spark, prefix) or _parquet_files(spark, prefix).isEmpty():
         raise FileNotFoundError(f"no Parquet files under {prefix}")
     good = readable_files(spark, prefix, columns).withColumnRenamed("path", "file_path")
     rows = (spark.read.schema(wanted).option("ignoreCorruptFiles", "true")

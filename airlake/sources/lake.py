@@ -21,3 +21,9 @@ def table_path(lake_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     """Read one base table of the lake."""
     return spark.read.parquet(table_path(lake_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the storage holds ``path``. Storage errors are raised, never taken for an absence."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)

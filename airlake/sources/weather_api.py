@@ -8,8 +8,7 @@ chunk_start, chunk_end, attempt, requested_at, status, body). Two fetchers exist
   are spread over tasks by ``repartition``. Rate-limited calls (HTTP 429) are retried up to
   ``max_attempts`` times, waiting ``base_delay * 2**n`` seconds plus up to ``jitter`` seconds;
   any other error, or running out of attempts, gives a row with that status and no body.
-* ``recorded_fetcher``: answers from a log of earlier responses, as a join: a request gets the
-  latest successful logged response for the same station, endpoint and chunk, or none.
+* ``recorded_fetcher``: answers from a log of earlier responses, as a join.
 """
 
 from __future__ import annotations
@@ -24,10 +23,9 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.operators.payloads import CHUNK_KEY, latest_success
 from airlake.schemas import AIR_QUALITY_VARIABLES, WEATHER_VARIABLES
 
 # Service endpoints and the hourly variables asked of each.
@@ -95,83 +93,27 @@ def http_fetcher(transport_factory: Callable[[], Transport] = urllib_transport,
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             transport = transport_factory()
             for b in batches:
-                out = []
                 for r in b.itertuples(index=False):
                     status, body, attempts, waited = fetch_with_retries(
                         transport, r.endpoint, r.lat, r.lon, r.chunk_start, r.chunk_end, **retry)
-                    out.append({"request_id": None, "estacion_id": r.estacion_id,
-                                "endpoint": r.endpoint, "chunk_start": r.chunk_start,
-                                "chunk_end": r.chunk_end, "attempt": attempts,
-                                "requested_at": dt.datetime.now().replace(microsecond=0),
-                                "status": status, "body": body, "waited_s": waited})
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")])
+                    yield pd.DataFrame([{  # at once, so that no task holds many bodies
+                        "request_id": None, "estacion_id": r.estacion_id, "endpoint": r.endpoint,
+                        "chunk_start": r.chunk_start, "chunk_end": r.chunk_end, "attempt": attempts,
+                        "requested_at": dt.datetime.now().replace(microsecond=0),
+                        "status": status, "body": body, "waited_s": waited}])
         cols = ["estacion_id", "lat", "lon", "endpoint", "chunk_start", "chunk_end"]
         return (requests.select(*cols).repartition(n_tasks).mapInPandas(run, RESPONSE_SCHEMA)
                 .withColumn("request_id", F.monotonically_increasing_id()))
     return fetch
 
 
-def recorded_fetcher(log: DataFrame, covering: bool = False) -> Callable[[DataFrame], DataFrame]:
-    """A fetcher answering from ``log``: the latest status-200 response per chunk and endpoint.
-
-    By default a request matches logged responses of exactly its chunk. With ``covering``, it
-    matches any logged chunk of the same station and endpoint that contains the requested range,
-    and the latest of those answers (its rows beyond the range are the caller's to drop). A
-    request with no match gets no row, which callers treat as a failed fetch.
+def recorded_fetcher(log: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A fetcher answering from ``log``: all successful responses for the requests' stations and
+    endpoints, whatever ranges those were logged for. The caller takes the hours it asked for; a
+    request with none counts as a failed fetch.
     """
     def fetch(requests: DataFrame) -> DataFrame:
-        latest = latest_success(log, "weather").unionByName(latest_success(log, "air_quality"))
-        keys = requests.select(*CHUNK_KEY, "endpoint").distinct()
-        if not covering:
-            return latest.join(keys, [*CHUNK_KEY, "endpoint"], "left_semi") \
-                .withColumn("waited_s", F.lit(0.0))
-        r = keys.select("estacion_id", "endpoint", F.col("chunk_start").alias("r_start"),
-                        F.col("chunk_end").alias("r_end"))
-        cond = ((latest["estacion_id"] == r["estacion_id"]) & (latest["endpoint"] == r["endpoint"])
-                & (latest["chunk_start"] <= r["r_start"]) & (latest["chunk_end"] >= r["r_end"]))
-        hits = latest.join(r, cond, "inner").select(latest["*"], "r_start", "r_end")
-        best = hits.groupBy("estacion_id", "endpoint", "r_start", "r_end").agg(
-            F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"))
-        return latest.join(best.select("request_id").distinct(), "request_id", "left_semi") \
+        asked = requests.select("estacion_id", "endpoint").distinct()
+        return log.where(F.col("status") == 200).join(asked, ["estacion_id", "endpoint"], "left_semi") \
             .withColumn("waited_s", F.lit(0.0))
     return fetch
-
-
-def replay_attempts(log: DataFrame, max_attempts: int = 5, base_delay: float = 60.0,
-                    jitter: float = 0.0) -> DataFrame:
-    """Run the retry policy against the logged attempts of every chunk and endpoint.
-
-    Each group's logged responses, in arrival order, answer the successive calls; the group's
-    outcome is what ``fetch_with_retries`` would return (waits are computed, not slept). The
-    policy never uses more than a chunk's first ``max_attempts`` responses, so each group is
-    first cut to those with a ``row_number`` filter, which Spark runs as a group limit before
-    the shuffle: a chunk with any number of logged rows reaches Python as at most
-    ``max_attempts`` rows.
-    """
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["requested_at", "request_id"])
-        answers = iter(list(zip(rows["status"], rows["body"], rows["request_id"], rows["requested_at"])))
-        used = []
-
-        def transport(*_):
-            try:
-                status, body, rid, at = next(answers)
-            except StopIteration:
-                return 0, None
-            used.append((rid, at))
-            return int(status), (None if pd.isna(body) else body)
-
-        first = rows.iloc[0]
-        status, body, attempts, waited = fetch_with_retries(
-            transport, first["endpoint"], 0.0, 0.0, first["chunk_start"], first["chunk_end"],
-            max_attempts, base_delay, jitter, sleep=lambda s: None)
-        rid, at = used[-1] if used else (None, None)
-        return pd.DataFrame([{"request_id": rid, "estacion_id": first["estacion_id"],
-                              "endpoint": first["endpoint"], "chunk_start": first["chunk_start"],
-                              "chunk_end": first["chunk_end"], "attempt": attempts,
-                              "requested_at": at, "status": status, "body": body,
-                              "waited_s": waited}])
-    in_order = Window.partitionBy(*CHUNK_KEY, "endpoint").orderBy("requested_at", "request_id")
-    first = log.withColumn("_n", F.row_number().over(in_order)) \
-        .where(F.col("_n") <= max_attempts).drop("_n")
-    return first.groupBy(*CHUNK_KEY, "endpoint").applyInPandas(run, RESPONSE_SCHEMA)

@@ -1,113 +1,40 @@
-"""Turn arriving weather-API responses into hourly station rows, upserting the hourly table.
+"""Turn arriving weather-API responses into hourly station rows, the latest response first.
 
-The response log is read as a stream. Each micro-batch
-
-1. merges its status-200 responses into a per-chunk state table holding, for every chunk and
-   endpoint, the latest response (latest ``requested_at``, then highest ``request_id``);
-2. recomputes the hourly rows of the chunks it touched from that state, so an air-quality
-   response that arrives after its weather response still reaches the rows;
-3. upserts those rows into the hourly table by station and hour: the row of the chunk whose
-   weather response is latest wins, and within one body the last position of a repeated time.
-
-Both tables are partitioned (state by station, hourly by year, month and station) and a batch
-rewrites only the partitions it touches, with dynamic partition overwrite. Every merge keeps the
-maximum of a version, so replaying a batch after a failure, or restarting the query from its
-checkpoint, gives the same tables: arrival order does not matter, only the versions.
+The response log is read as a stream. Each micro-batch writes the hour entries of its successful
+responses, with their arrival time, into a partition of its own; a batch that runs again after a
+failure replaces that partition and nothing else. Readers take, for every station-hour, the entry
+that arrived last. So a batch costs what it brings, whatever is stored already, and the result
+depends neither on how responses were batched nor on stops and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlake.operators.payloads import CHUNK_KEY, align_responses, enforce_meteo_schema
-from airlake.schemas import API_PAYLOADS, METEO_COLUMNS
-from airlake.sinks.parquet import PARTITION_KEYS, path_exists, path_layout
-
-VERSION = ["v_requested_at", "v_request_id", "v_pos"]
-STATE_KEY = [*CHUNK_KEY, "endpoint"]
-
-
-def _overwrite_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
-    (df.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy(*keys).parquet(path))
-
-
-def _latest(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """The first row per ``keys`` by ``order`` (one small sort per key group)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def latest_hourly(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Hourly rows with versions from at most one response per chunk and endpoint."""
-    aligned = align_responses(responses, catalog, with_version=True)
-    return enforce_meteo_schema(aligned, carry=tuple(VERSION))
-
-
-def _newest_first(prefix: str = "") -> list:
-    return [F.col(f"{prefix}requested_at").desc(), F.col(f"{prefix}request_id").desc()]
-
-
-def hourly_from_log(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The whole log at once: what the stream converges to, one row per station-hour."""
-    ok = payloads.where(F.col("status") == 200)
-    latest = _latest(ok, STATE_KEY, _newest_first())
-    rows = latest_hourly(latest, catalog)
-    return _latest(rows, ["estacion_id", "timestamp"], [F.col(v).desc() for v in VERSION]) \
-        .select(*METEO_COLUMNS)
-
+from airlake.operators.payloads import HOUR_KEYS, explode_hourly_json, station_hours
+from airlake.schemas import API_PAYLOADS
 
-def upsert_batch(batch: DataFrame, catalog: DataFrame, state_path: str, hourly_path: str) -> None:
-    """Merge one batch of responses into the state and hourly tables."""
-    spark = batch.sparkSession
-    incoming = _latest(batch.where(F.col("status") == 200).select(*API_PAYLOADS.fieldNames()),
-                       STATE_KEY, _newest_first())
-    stations = incoming.select("estacion_id").distinct()
-    if path_exists(spark, state_path):
-        old = spark.read.parquet(state_path).join(stations, "estacion_id", "left_semi") \
-            .select(*API_PAYLOADS.fieldNames())
-        merged = _latest(old.unionByName(incoming), STATE_KEY, _newest_first())
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    if merged.isEmpty():
-        return
-    _overwrite_partitions(merged, state_path, ["estacion_id"])
 
-    touched = incoming.select(*CHUNK_KEY).distinct()
-    fresh = latest_hourly(merged.join(touched, CHUNK_KEY, "left_semi"), catalog) \
-        .withColumn("_new", F.lit(1))
-    months = fresh.select("estacion_id", "year", "month").distinct()
-    if path_exists(spark, hourly_path):
-        stored = spark.read.parquet(hourly_path).join(months, ["estacion_id", "year", "month"], "left_semi") \
-            .select(*METEO_COLUMNS, *VERSION).withColumn("_new", F.lit(0))
-        candidates = stored.unionByName(fresh)
-    else:
-        candidates = fresh
-    order = [F.col(v).desc() for v in VERSION] + [F.col("_new").desc()]
-    winners = _latest(candidates, ["estacion_id", "timestamp"], order).drop("_new").checkpoint(eager=True)
-    if winners.isEmpty():
-        return
-    layout = path_layout(winners.select(*METEO_COLUMNS)).join(
-        winners.select("estacion_id", "timestamp", *VERSION), ["estacion_id", "timestamp"])
-    _overwrite_partitions(layout, hourly_path, PARTITION_KEYS)
+def write_batch(batch: DataFrame, batch_id: int, entries_path: str) -> None:
+    """Store one batch's hour entries as the partition ``batch_id``."""
+    (explode_hourly_json(batch, HOUR_KEYS).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy("batch_id").parquet(entries_path))
 
 
-def start_payload_enrichment(spark: SparkSession, payload_dir: str, catalog: DataFrame,
-                             state_path: str, hourly_path: str, checkpoint_path: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_payload_enrichment(spark: SparkSession, payload_dir: str, entries_path: str, checkpoint_path: str,
+                             files_per_batch: int = 100, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the stream from the response files under ``payload_dir``."""
-    catalog = catalog.select("estacion_id", "latitud", "longitud").checkpoint(eager=True)
     stream = (spark.readStream.schema(API_PAYLOADS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(payload_dir))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda b, _i: upsert_batch(b, catalog, state_path, hourly_path)))
+              .foreachBatch(lambda batch, i: write_batch(batch, i, entries_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_enriched(spark: SparkSession, hourly_path: str) -> DataFrame:
-    """The upserted hourly table in the lake's 20 columns."""
-    return spark.read.parquet(hourly_path).select(*METEO_COLUMNS)
+def read_enriched(spark: SparkSession, entries_path: str, catalog: DataFrame) -> DataFrame:
+    """The hourly table that all batches so far give, in the lake's 20 columns."""
+    return station_hours(spark.read.parquet(entries_path), catalog)

@@ -1,13 +1,16 @@
-"""Upserting API responses into the hourly table, batch by batch, with hand-written expectations."""
+"""Hourly rows from a stream of API responses, with hand-written expectations."""
 
 import datetime as dt
 import json
 
+import pytest
+
 from airlake.schemas import API_PAYLOADS
 from airlake.streaming import payload_upsert as up
 
 D = dt.date
 T = dt.datetime
+H = ["2024-01-01T00:00", "2024-01-01T01:00"]
 
 
 def _body(times, **series):
@@ -15,48 +18,30 @@ def _body(times, **series):
     return json.dumps({"latitude": 0, "hourly": {"time": times, **series}})
 
 
-def _row(rid, station, endpoint, start, end, at, status, body):
-    return (rid, station, endpoint, start, end, 1, at, status, body)
+def _row(rid, station, endpoint, at, status, body, start=D(2024, 1, 1)):
+    return (rid, station, endpoint, start, D(2024, 3, 31), 1, at, status, body)
 
 
-def _batch(spark, rows):
-    return spark.createDataFrame(rows, API_PAYLOADS)
+RESPONSES = [
+    _row(2, 1, "weather", T(2025, 7, 1, 9), 200, _body([*H, H[1]], temperature_2m=[20.0, 21.0, 22.0]), D(2023, 12, 1)),
+    _row(1, 1, "weather", T(2025, 7, 1, 10), 200, _body(H[:1], temperature_2m=[10.0])),
+    _row(3, 1, "weather", T(2025, 7, 1, 11), 429, None),
+    _row(4, 2, "weather", T(2025, 7, 1, 11), 200, _body(H, temperature_2m=[1.0, 2.0])),
+    _row(5, 1, "air_quality", T(2025, 7, 2), 200, _body([*H, H[0]], pm10=[5.0, 6.0, None])),
+    _row(6, 1, "air_quality", T(2025, 7, 2), 200, _body(["2024-01-01T02:00", "soon"], pm10=[9.0, 9.0])),
+    _row(7, 1, "weather", T(2025, 7, 2, 9), 200, '{"latitude": 0}'),
+]
+# The later body lacks 01:00, which keeps the earlier body's last entry; the last air quality of 00:00
+# is null; station 2 is not in the catalog.
+EXPECTED = {T(2024, 1, 1, 0): (10.0, None), T(2024, 1, 1, 1): (22.0, 6.0)}
 
 
-def test_latest_weather_wins_and_late_air_quality_is_merged(spark, tmp_path):
+@pytest.mark.parametrize("cuts", [[], [1], [1, 2, 3, 4, 5, 6], [5]])
+def test_batches_and_replays_never_change_the_result(spark, tmp_path, cuts):
     catalog = spark.createDataFrame([(1, 4.5, -74.0)], "estacion_id INT, latitud DOUBLE, longitud DOUBLE")
-    state, hourly = str(tmp_path / "state"), str(tmp_path / "hourly")
-    h = ["2024-01-01T00:00", "2024-01-01T01:00"]
-    first = [
-        _row(1, 1, "weather", D(2024, 1, 1), D(2024, 3, 31), T(2025, 7, 1, 10), 200,
-             _body(h, temperature_2m=[10.0, 11.0])),
-        _row(2, 1, "weather", D(2024, 1, 1), D(2024, 1, 10), T(2025, 7, 1, 9), 200,
-             _body(h + ["2024-01-01T01:00"], temperature_2m=[20.0, 21.0, 22.0])),
-        _row(3, 1, "weather", D(2024, 1, 1), D(2024, 3, 31), T(2025, 7, 1, 11), 429, None),
-        _row(4, 2, "weather", D(2024, 1, 1), D(2024, 3, 31), T(2025, 7, 1, 11), 200,
-             _body(h, temperature_2m=[1.0, 2.0])),
-    ]
-    up.upsert_batch(_batch(spark, first), catalog, state, hourly)
-    got = {r["timestamp"]: r for r in up.read_enriched(spark, hourly).collect()}
-    # Chunk 1 (weather at 10:00) beats chunk 2 (09:00); station 2 is not in the catalog.
-    assert {t: r["temperature_2m"] for t, r in got.items()} == {T(2024, 1, 1, 0): 10.0, T(2024, 1, 1, 1): 11.0}
-    assert all(r["pm10"] is None for r in got.values())
-
-    second = [
-        _row(5, 1, "air_quality", D(2024, 1, 1), D(2024, 3, 31), T(2025, 7, 2), 200,
-             _body(h + ["2024-01-01T00:00"], pm10=[5.0, 6.0, None])),
-        _row(6, 1, "weather", D(2024, 1, 1), D(2024, 1, 10), T(2025, 7, 2, 8), 200,
-             _body(h + ["2024-01-01T01:00"], temperature_2m=[30.0, 31.0, 32.0])),
-        _row(7, 1, "weather", D(2024, 1, 1), D(2024, 1, 10), T(2025, 7, 2, 9), 200, '{"latitude": 0}'),
-    ]
-    up.upsert_batch(_batch(spark, second), catalog, state, hourly)
-    rows = up.read_enriched(spark, hourly).collect()
-    assert len(rows) == 2
-    got = {r["timestamp"]: (r["temperature_2m"], r["pm10"]) for r in rows}
-    # The chunk-2 body without hourly is its latest weather response, so chunk 2 adds nothing new;
-    # chunk 1 keeps its hours and gains the late air quality (last position of 00:00 is null).
-    assert got == {T(2024, 1, 1, 0): (10.0, None), T(2024, 1, 1, 1): (11.0, 6.0)}
-
-    # Replaying a batch changes nothing.
-    up.upsert_batch(_batch(spark, second), catalog, state, hourly)
-    assert sorted(tuple(r) for r in up.read_enriched(spark, hourly).collect()) == sorted(tuple(r) for r in rows)
+    path = str(tmp_path / "entries")
+    for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(RESPONSES)])):
+        for _ in range(2):  # each batch runs again after a failure
+            up.write_batch(spark.createDataFrame(RESPONSES[a:b], API_PAYLOADS), i, path)
+    rows = up.read_enriched(spark, path, catalog).collect()
+    assert len(rows) == 2 and {r["timestamp"]: (r["temperature_2m"], r["pm10"]) for r in rows} == EXPECTED

@@ -48,6 +48,7 @@ CASES = {
     "unify_meteo_generations": (lq.unify_meteo_generations, T.UNIFY_METEO_GENERATIONS_SQL, (), False),
     "epoch_millis_to_timestamp": (lq.epoch_millis_to_timestamp, T.EPOCH_MILLIS_TIMESTAMPS_SQL, (), False),
     "half_month_label": (lq.half_month_label, T.HALF_MONTH_LABEL_SQL, (), False),
+    "station_hour_dedup": (lq.station_hour_dedup, T.STATION_HOUR_DEDUP_SQL, (), False),
     "hourly_gap_report": (lq.hourly_gap_report, T.HOURLY_GAP_REPORT_SQL, (), False),
     "measurement_weather_coverage": (lq.measurement_weather_coverage, M.MEASUREMENT_WEATHER_COVERAGE_SQL, (), False),
 }

@@ -70,21 +70,18 @@ def test_http_fetcher_runs_on_executors_and_retries(spark):
     assert len({r["request_id"] for r in rows}) == 10
 
 
-def test_replay_follows_the_policy_and_limits_each_group(spark):
+def test_report_has_every_call(spark):
+    from airlake.operators.payloads import call_report
     from airlake.schemas import API_PAYLOADS
-    from airlake.sources.weather_api import replay_attempts
     at = lambda h: dt.datetime(2025, 7, 1, h)
     start, end = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
-    rows = []
-    # Made-up response log. Station 1: two rate limits then success.
-    rows += [(1, 1, "weather", start, end, 1, at(1), 429, None), (2, 1, "weather", start, end, 2, at(2), 429, None),
-             (3, 1, "weather", start, end, 3, at(3), 200, "{}")]
-    # Station 2: many rate limits; the client gives up after five.
-    rows += [(10 + i, 2, "weather", start, end, i + 1, at(i), 429, None) for i in range(12)]
-    # Station 3: a server error is not retried.
-    rows += [(40, 3, "air_quality", start, end, 1, at(1), 500, None), (41, 3, "air_quality", start, end, 2, at(2), 200, "{}")]
-    out = replay_attempts(spark.createDataFrame(rows, API_PAYLOADS), base_delay=60.0)
-    got = {r["estacion_id"]: (r["status"], r["attempt"], r["request_id"], r["waited_s"], r["body"]) for r in out.collect()}
-    assert got == {1: (200, 3, 3, 180.0, "{}"), 2: (429, 5, 14, 900.0, None), 3: (500, 1, 40, 0.0, None)}
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    # Made-up response log: twelve calls for one chunk, another chunk's error and a reply without a body.
+    rows = [(i, 1, "weather", start, end, i, at(i), 429 if i < 12 else 200, None if i < 12 else "{}") for i in range(1, 13)]
+    rows += [(40, 3, "air_quality", start, end, 1, at(1), 500, None), (41, 3, "air_quality", start, end, 2, at(2), 200, None)]
+    got = {r["request_id"]: (r["status"], r["attempt"], r["outcome"], r["wait_s"]) for r in
+           call_report(spark.createDataFrame(rows, API_PAYLOADS)).collect()}
+    assert len(got) == 14
+    assert got[1] == (429, 1, "retry", 60.0) and got[4] == (429, 4, "retry", 480.0)
+    assert got[5] == (429, 5, "gave up", 0.0) and got[12] == (200, 12, "fetched", 0.0)
+    assert got[40][2] == got[41][2] == "failed"
+
