@@ -25,13 +25,13 @@ LONG_TEXT_WIDTH = 1000
 LONG_TEXT = {"nombre_est", "nombre_fgda"}
 
 
-def relational_rows(clean: DataFrame) -> DataFrame:
+def relational_rows(clean: DataFrame, last_id: int = 0) -> DataFrame:
     """Clean measurement rows typed for the relational table, with a surrogate ``id``.
 
-    The id is ``monotonically_increasing_id() + 1``: distinct and positive, and stable when
+    Ids follow ``last_id``, the highest one stored so far: distinct and positive, and stable when
     ``clean`` comes from a file scan without a shuffle, so a retried task gives the same ids.
     """
-    cols = [F.monotonically_increasing_id() + F.lit(1)]
+    cols = [F.monotonically_increasing_id() + F.lit(last_id + 1)]
     for c in MEASUREMENT_COLUMNS:
         if c in DECIMAL_TYPES:
             cols.append(F.col(c).try_cast(DECIMAL_TYPES[c].lower()).alias(c))
@@ -63,7 +63,7 @@ def sink_jdbc_append(rows: DataFrame, url: str, table: str, properties: dict[str
 
     ``n_connections`` bounds the concurrent writers (partitions) the database sees.
     """
-    out = rows.coalesce(n_connections) if n_connections else rows
+    out = rows.repartition(n_connections) if n_connections else rows
     (out.write.mode("append").option("batchsize", batch_size)
      .option("createTableColumnTypes", column_types())
      .jdbc(url, table, properties=properties or {}))

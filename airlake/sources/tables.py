@@ -23,11 +23,21 @@ def _location(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+def _at_location(spark: SparkSession, name: str, location: str) -> None:
+    """Fail if ``name`` was registered earlier over other files."""
+    stored = next(r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect() if r.col_name == "Location")
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    a, b = (p.getFileSystem(conf).makeQualified(p).toString() for p in map(spark._jvm.org.apache.hadoop.fs.Path, (stored, location)))
+    if a != b:
+        raise ValueError(f"table {name} is registered over {a}, not {b}")
+
+
 def table_external(spark: SparkSession, name: str, location: str,
                    schema: StructType = MEASUREMENTS) -> DataFrame:
     """Register Parquet files at ``location`` as table ``name`` with ``schema``; return the table."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(schema)}) USING PARQUET "
               f"LOCATION '{_location(location)}'")
+    _at_location(spark, name, location)
     return spark.table(name)
 
 
@@ -42,6 +52,7 @@ def table_partitioned(spark: SparkSession, name: str, location: str) -> DataFram
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(data)}, {_ddl_columns(keys)}) "
               f"USING PARQUET PARTITIONED BY ({', '.join(HOURLY_PARTITIONS)}) "
               f"OPTIONS ('compression' 'snappy') LOCATION '{_location(location)}'")
+    _at_location(spark, name, location)
     table_recover_partitions(spark, name)
     return read_meteo_table(spark, name)
 

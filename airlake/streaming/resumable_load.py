@@ -16,15 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from airlake.operators.measurements import conform_schema, drop_invalid_rows
 from airlake.schemas import MEASUREMENT_COLUMNS
-from airlake.sources.export_csv import export_header
+from airlake.sources.export_csv import csv_options, export_header, text_schema, without_long_lines
 
 BATCH = "batch_id"
-_CSV = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _write_batch_partition(df: DataFrame, path: str) -> None:
@@ -33,18 +30,19 @@ def _write_batch_partition(df: DataFrame, path: str) -> None:
 
 
 def start_resumable_load(spark: SparkSession, export_dir: str, table_path: str, report_path: str,
-                         checkpoint_path: str, files_per_batch: int = 1,
-                         available_now: bool = True) -> StreamingQuery:
+                         checkpoint_path: str, files_per_batch: int = 100,
+                         available_now: bool = True, multiline: bool = True) -> StreamingQuery:
     """Start (or resume) loading every export file under ``export_dir``.
 
     ``available_now`` processes what is there and stops; otherwise the query keeps watching
-    the folder. ``files_per_batch`` bounds the work of one batch.
+    the folder. ``files_per_batch`` bounds the work of one batch. Lines with more fields than the
+    header are skipped. ``multiline=False`` splits large files, for exports whose fields have no
+    line breaks.
     """
-    names = export_header(spark, export_dir)
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    lines = (spark.readStream.schema(schema).options(**_CSV)
+    names = export_header(spark, export_dir, multiline)
+    lines = (spark.readStream.schema(text_schema(names)).options(**csv_options(multiline))
              .option("maxFilesPerTrigger", files_per_batch).csv(export_dir))
-    clean = conform_schema(lines)
+    clean = conform_schema(without_long_lines(lines, names))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         seen = Observation(f"load_{batch_id}")
