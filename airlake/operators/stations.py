@@ -1,9 +1,9 @@
 """Station dimension and fetch planning for the enrichment job.
 
-The catalog is one aggregate over the typed measurements: each station's attributes come from
-a single row chosen by a total order (earliest start time, then the attributes themselves), so
-the result never depends on file order or partitioning. ``min`` over a struct is an ordinary
-partial aggregate, so a station holding a third of all lines is reduced map-side.
+Each station's attributes come from a single row chosen by a total order (earliest start time, then
+the attributes themselves), so the result never depends on file order or partitioning. The typed
+measurements are first reduced to a row for each distinct set of attributes, map-side and without a
+sort; the choice is made among those few.
 """
 
 from __future__ import annotations
@@ -23,17 +23,16 @@ CHUNK_MONTHS = 3
 
 def station_catalog(measurements: DataFrame) -> DataFrame:
     """One row per station with coordinates: attributes of its earliest located row, date span."""
-    m = measurements.where(F.col("estacion_id").isNotNull())
-    located = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
     start = F.col("med_fecha_inicio")
-    # Struct order: located rows first is enforced by the when(); then start time (NULL last),
-    # then the attributes (NULL first, Spark's struct ordering).
-    pick = F.when(located, F.struct(start.isNull().alias("no_start"), start.alias("start"),
-                                    *[F.col(a) for a in STATION_ATTRIBUTES]))
-    agg = m.groupBy("estacion_id").agg(
+    versions = measurements.where(F.col("estacion_id").isNotNull()).groupBy("estacion_id", *STATION_ATTRIBUTES).agg(
+        F.min(start).alias("start"), F.max(start).alias("end"))
+    located = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
+    # Struct order: start time (NULL last), then the attributes (NULL first, Spark's struct ordering).
+    pick = F.when(located, F.struct(F.col("start").isNull().alias("no_start"), "start", *STATION_ATTRIBUTES))
+    agg = versions.groupBy("estacion_id").agg(
         F.min(pick).alias("first"),
-        F.min(F.to_date(start)).alias("date_min"),
-        F.max(F.to_date(start)).alias("date_max"))
+        F.min(F.to_date("start")).alias("date_min"),
+        F.max(F.to_date("end")).alias("date_max"))
     agg = agg.where(F.col("first").isNotNull() & F.col("date_min").isNotNull())
     f = F.col("first")
     return agg.select(
