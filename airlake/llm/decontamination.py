@@ -4,7 +4,8 @@ The CGK embedding reads a string by a random walk: each step copies the current
 moves on or stays, as a random bit for that step and character says. Strings a few edits apart soon
 walk in step again, so their embeddings differ in few places. Windows that agree on a sample of
 places become candidates; several walks with samples of their own raise the chance that one agrees.
-Candidates are then checked by exact edit distance over the whole item.
+Candidates whose longer embeddings agree in enough places are then checked by exact edit distance
+over the whole item.
 
 Every word of an item starts a window in the index, so documents need windows only at every
 ``STRIDE``-th word.
@@ -24,14 +25,19 @@ from airlake.llm.common import text_slices, whole_text
 
 STEPS = 36
 SAMPLED = 10
-WALKS = 4
+WALKS = 6
 STRIDE = 4
+#: Steps of the longer walks, and the share of their places in which a passage agrees at least.
+LONG_STEPS = 160
+AGREEMENT = 0.45
+#: Bytes of an item that follow the start of an indexed window at least.
+LEAST_REST = 50
 #: Shorter items can't be told from ordinary text and are never reported.
 LEAST_CHARS = 40
 BLOCK_BYTES = 4 << 20
 SPACE = 32
-#: ASCII letters in lower case and white space as blanks; other bytes as they are.
-PLAIN = bytes(SPACE if 9 <= b <= 13 else b for b in bytes(range(256)).lower())
+#: ASCII letters in lower case, white space and the zero byte as blanks; other bytes as they are.
+PLAIN = bytes(SPACE if 9 <= b <= 13 or b == 0 else b for b in bytes(range(256)).lower())
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -67,66 +73,80 @@ class PassageFinder:
 
     def __init__(self, items: list[Row], max_edits: float):
         random = np.random.default_rng(7)
-        self.moves = random.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int64)
+        self.moves = random.integers(0, 2, (WALKS, LONG_STEPS, 256), dtype=np.int64)
+        self.moves[:, :, 0] = 0  # no walk leaves the end of an item
         self.samples = [set(random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(WALKS)]
         self.max_edits = max_edits
-        self.items = [(r.item_id, (r.text or "").encode().translate(PLAIN).strip()) for r in items]
-        self.items = [(i, t) for i, t in self.items if len(t) >= LEAST_CHARS]
-        keys: list[list[np.ndarray]] = [[np.empty((0, 3), dtype=np.uint64)] for _ in range(WALKS)]
-        for n, (_, item) in enumerate(self.items):
-            text = np.frombuffer(item + bytes(STEPS), dtype=np.uint8)
-            starts = word_starts(text[:len(item)])
-            for walk in range(WALKS):
-                key, end = self._embedded(text, starts, walk)
-                inside = end <= len(item)
-                keys[walk].append(np.column_stack([key, np.full(len(key), n, np.uint64), starts.astype(np.uint64)])[inside])
+        plain = [(r.item_id, (r.text or "").encode().translate(PLAIN).strip()) for r in items]
+        self.items = [(i, t) for i, t in plain if len(t) >= LEAST_CHARS]
+        self.text = np.frombuffer(b"".join(t + b"\0" for _, t in self.items) + b"\0", dtype=np.uint8)
+        self.begins = np.cumsum([0, *(len(t) + 1 for _, t in self.items)])
+        starts = word_starts(self.text)
+        starts = starts[self.text[starts] != 0]
+        item = np.searchsorted(self.begins, starts, "right") - 1
+        rank = np.arange(len(starts)) - np.searchsorted(item, item)
+        # A document's window meets one of the first words at least; near the end, windows agree by chance.
+        starts = starts[(rank < STRIDE) | (self.begins[item + 1] - starts >= LEAST_REST)]
         self.index = []
         for walk in range(WALKS):
-            table = np.concatenate(keys[walk])
-            table = table[np.argsort(table[:, 0], kind="stable")]
+            keys, last = self._embedded(self.text, starts, walk)
+            order = np.argsort(keys[last != 0])  # walks that reach the end of their item are left out
+            keys, places = keys[last != 0][order], starts[last != 0][order]
             seen = np.zeros(1 << 20, dtype=bool)  # most windows of a document end here
-            seen[table[:, 0] >> np.uint64(44)] = True
-            self.index.append((seen, table))
+            seen[keys >> np.uint64(44)] = True
+            self.index.append((seen, keys, places))
 
     def _embedded(self, text: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of the sampled places of each window's embedding, and where its walk ended."""
-        at, key = starts.copy(), np.zeros(len(starts), dtype=np.uint64)
+        """A hash of the sampled places of each window's embedding, and the last byte read."""
+        at, key, read = starts.copy(), np.zeros(len(starts), dtype=np.uint64), text[:0]
         for step in range(STEPS):
             read = text.take(at)
             if step in self.samples[walk]:
                 key = (key ^ read) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
             at += self.moves[walk, step].take(read)
-        return key * np.uint64(0x9E3779B97F4A7C15), at
+        return key * np.uint64(0x9E3779B97F4A7C15), read
+
+    def _agreement(self, text: np.ndarray, at: np.ndarray, place: np.ndarray, walk: int) -> np.ndarray:
+        """Share of places in which the embeddings of text and item windows agree, up to the item's end."""
+        same, steps = np.zeros(len(at)), np.zeros(len(at))
+        for moves in self.moves[walk]:
+            read, item = text.take(at), self.text.take(place)
+            same += (read == item) & (item != 0)
+            steps += item != 0
+            at, place = at + moves.take(read), place + moves.take(item)
+        return same / steps
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """Edit distance by (row, index of the item), for the items that the texts contain."""
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1]
         joined = texts.buffers()[2][int(offsets[0]):int(offsets[-1])].to_pybytes().translate(PLAIN) if len(texts) and texts.buffers()[2] else b""
         ends = offsets[1:] - offsets[0]
-        text = np.frombuffer(joined + bytes(STEPS), dtype=np.uint8)
+        text = np.frombuffer(joined + bytes(LONG_STEPS), dtype=np.uint8)
         starts = word_starts(text[:len(joined)])[::STRIDE]
         found: dict[tuple[int, int], int] = {}
         checked: set[tuple[int, int, int]] = set()
-        for walk, (seen, table) in enumerate(self.index):
+        for walk, (seen, known, places) in enumerate(self.index):
             keys, _ = self._embedded(text, starts, walk)
             maybe = np.flatnonzero(seen[keys >> np.uint64(44)])
-            first = np.searchsorted(table[:, 0], keys[maybe], "left")
-            last = np.searchsorted(table[:, 0], keys[maybe], "right")
-            for w in np.flatnonzero(last > first):
-                start = int(starts[maybe[w]])
-                row = int(np.searchsorted(ends, start, "right"))
-                for _, n, offset in table[first[w]:last[w]].tolist():
-                    begin = start - offset
-                    if (row, n, begin) in checked or found.get((row, n)) == 0:
-                        continue
-                    checked.add((row, n, begin))
-                    item = self.items[n][1]
-                    slack = int(self.max_edits * len(item))
-                    part = joined[max(begin - slack, int(ends[row - 1]) if row else 0):min(begin + len(item) + slack, int(ends[row]))]
-                    distance = 0 if item in part else edit_distance_within(item, part)
-                    if distance <= slack:
-                        found[row, n] = min(distance, found.get((row, n), distance))
+            first, last = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
+            matches = last - first
+            at = starts[np.repeat(maybe, matches)]
+            place = places[np.arange(matches.sum()) + np.repeat(first - np.cumsum(matches) + matches, matches)]
+            alike = self._agreement(text, at, place, walk) >= AGREEMENT
+            at, place = at[alike], place[alike]
+            item = np.searchsorted(self.begins, place, "right") - 1
+            candidates = zip(np.searchsorted(ends, at, "right").tolist(), item.tolist(), (at - place + self.begins[item]).tolist())
+            for row, n, begin in candidates:
+                if (row, n, begin) in checked or found.get((row, n)) == 0:
+                    continue
+                checked.add((row, n, begin))
+                passage = self.items[n][1]
+                slack = int(self.max_edits * len(passage))
+                part = joined[max(begin - slack, int(ends[row - 1]) if row else 0):min(begin + len(passage) + slack, int(ends[row]))]
+                distance = 0 if passage in part else edit_distance_within(passage, part)
+                if distance <= slack:
+                    found[row, n] = min(distance, found.get((row, n), distance))
         return found
 
 
