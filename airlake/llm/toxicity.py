@@ -43,6 +43,8 @@ STEM_LETTERS = range(4, 8)
 #: Log-likelihood ratio, in nats, from which a word or stem counts as an insult.
 LEAST_EVIDENCE = 15.0
 LEAST_HOLDERS = 3
+#: Toxic documents for each clean one.
+LEAST_RATIO = 30
 REMEMBERED_WORDS = 500_000
 
 #: From a state and a symbol to the next state, the symbol put out and its weight.
@@ -126,11 +128,17 @@ class ClauseScorer:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """(text, toxic) of at most ``rows`` documents with either label, by a hash of their ids."""
+    """(text, toxic) of at most ``rows`` documents with either label, by a hash of their ids.
+
+    Of near-copies, which share their least hash of three words, one stays: the words of a text that
+    was copied often would else look telling.
+    """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for t in (0, 1)]
     ids = written(chosen[0].unionByName(chosen[1]))  # at most 2 * rows ids
-    return written(documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(ids), "doc_id").select("text", "toxic"))
+    least = F.array_min(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))))
+    return written(documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(ids), "doc_id")
+                   .withColumn("words", F.split("text", r"\s+")).withColumn("least", least).dropDuplicates(["least"]).select("text", "toxic"))
 
 
 def learn_insults(sample: DataFrame) -> set[str]:
@@ -161,7 +169,7 @@ def learn_insults(sample: DataFrame) -> set[str]:
     counted = (sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
         count, "term string, clean bigint, toxic bigint, holders bigint").groupBy("term").agg(
         *(F.sum(c).alias(c) for c in ("clean", "toxic", "holders"))))
-    telling = (F.col("holders") >= LEAST_HOLDERS) & (F.col("toxic") > 4 * F.col("clean")) & (evidence >= LEAST_EVIDENCE)
+    telling = (F.col("holders") >= LEAST_HOLDERS) & (F.col("toxic") > LEAST_RATIO * F.col("clean")) & (evidence >= LEAST_EVIDENCE)
     return {r.term for r in counted.filter(telling).select("term").collect()}
 
 
