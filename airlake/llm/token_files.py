@@ -31,7 +31,7 @@ from airlake.llm.common import text_slices, whole_text
 NO_ID = -2**63
 MANIFEST = "part int, documents bigint, tokens bigint, id_bytes int"
 DOCUMENT_BATCH = 2000
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 1 << 20
 
 
 class WordEncoder:
@@ -44,7 +44,7 @@ class WordEncoder:
     #: A letter or digit and the punctuation after it are always encoded apart.
     WORD_END = r"([0-9a-zß-öø-ÿ])([.,;:!?*%$&#])"
     LETTERS = re.compile("[a-zß-öø-ÿ]+")
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 250_000
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -76,8 +76,8 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, self.WORD_END, r"\1 \2"))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
+        if len(self.known) > self.MOST_WORDS:  # the words of this part are likely to come again
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         pieces = list(map(self.known.get, distinct))
         if new := [i for i, piece in enumerate(pieces) if piece is None]:
             self._learn([distinct[i] for i in new])
@@ -126,6 +126,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                 ends = tokens + np.cumsum(sizes + 1)
                 offsets_file.write(ends.astype("<i8").tobytes())
                 tokens = int(ends[-1])
+            pa.default_memory_pool().release_unused()
         for f, draft, name in zip((ids_file, offsets_file, docs_file), drafts, names):
             f.close()
             files.move(draft, name)
