@@ -89,8 +89,14 @@ class SuffixTree:
             step.append(step[-1][suffix])
             above, first = contexts, here
         self.letters = letters
-        self.step = np.concatenate(step).ravel()
-        self.log = np.log10(np.concatenate(shares)).astype(np.float32).ravel()
+        # The next state and the probability lie side by side, since both are read at once.
+        logs = np.log10(np.concatenate(shares)).astype(np.float32)
+        self.moves = np.concatenate(step).astype(np.int64).ravel() << 32 | logs.view(np.uint32).ravel()
+
+    def move(self, state: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states, and the log10 probabilities of the letters that lead there."""
+        found = self.moves.take(state * self.letters + letter)
+        return found >> 32, found.astype(np.uint32).view(np.float32)
 
     def reached(self, text: np.ndarray) -> np.ndarray:
         """log10 probability of all bytes before each place of the text, from ``DEPTH`` on.
@@ -104,10 +110,9 @@ class SuffixTree:
         at = np.arange(lanes) * LANE
         state, logs = np.zeros(lanes, dtype=np.int64), np.empty((LANE, lanes), dtype=np.float32)
         for i in range(DEPTH + LANE):
-            move = state * self.letters + letters.take(at + i)
+            state, log = self.move(state, letters.take(at + i))
             if i >= DEPTH:
-                logs[i - DEPTH] = self.log.take(move)
-            state = self.step.take(move).astype(np.int64)
+                logs[i - DEPTH] = log
         return np.concatenate([np.zeros(DEPTH + 1), np.cumsum(logs.T.ravel(), dtype=np.float64)])
 
     def token_chances(self, texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +164,7 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"),
                             F.coalesce(training, F.lit(False)).alias("training"))
     size, ends = docs.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
-    chunks = shard_count(spark, size or 0, 16 << 20, 1)
+    chunks = shard_count(spark, size or 0, 12 << 20, 1)
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
 
     def count_words(chunk: pa.Table) -> pa.Table:
@@ -208,6 +213,7 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
                 "base_score": summed(np.log10(count + 1), np.log10(ends + 1)) - n * np.log10(tokens + distinct + 1),
                 "score": summed(np.log10((count + weight * word) / all_weight), np.log10((ends + weight * end) / all_weight))}))
             first += len(texts)
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(parts) if parts else SCORES.empty_table()
 
     return docs.groupBy("chunk").cogroup(counts.select("chunk", "word", "total").groupBy("chunk")).applyInArrow(
