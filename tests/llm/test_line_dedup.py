@@ -34,3 +34,14 @@ def test_repeated_rows_clashing_columns_and_empty_tables(documents):
     found = remove_repeated_lines(docs)
     assert sorted((r.doc_id, r.text, r.n_lines, r.position) for r in found.collect()) == [(1, "a\nb\nc", 3, 0), (1, "a\nb\nc", 3, 0), (2, "d", 4, 0)]
     assert remove_repeated_lines(documents([])).count() == 0
+
+
+def test_passages_within_long_lines_and_whole_short_texts(documents):
+    a, b, c = "The first sentence is about a river.", "The second one tells of two old boats!", "Who would have thought of a third one?"
+    docs = documents([(1, f"{a} {b} {c} It ends here."), (2, f"Something else opens this other text. {a} {b} {c} Then more."),
+                      (3, f"A line that stands before all of it.\n{a} {b} {c} Another end."), (4, "one line\nand another"), (5, "one line\nand another"),
+                      (6, "one line"), (7, " "), (8, " "), (9, f"{a} {b}\n{c}")])
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
+    assert found == {1: (f"{a} {b} {c} It ends here.", 0), 2: ("Something else opens this other text. Then more.", 3),
+                     3: ("A line that stands before all of it.\nAnother end.", 3), 4: ("one line\nand another", 0), 5: ("", 2),
+                     6: ("one line", 0), 7: (" ", 0), 8: (" ", 0), 9: ("", 3)}
