@@ -1,14 +1,21 @@
-"""Scoring text with a probabilistic suffix tree over characters.
+"""Scoring text with probabilistic suffix trees over words and characters.
 
-The tree holds every context of up to ``DEPTH`` bytes that makes up at least ``LEAST_SHARE`` of the
+A word is read after the word before it, wherever that context predicts what follows better than
+plain counts do; such contexts are kept whatever share of the text they make up. They and their
+followers are tables that grow with the collection. Plain word counts are the shortest suffix, and a
+tree over characters spells the words that they don't know.
+
+The tree over characters holds every context of up to ``DEPTH`` bytes that makes up at least ``LEAST_SHARE`` of the
 training text, which bounds its size whatever the input. A context whose next-byte distribution
 diverges from that of its longest shorter suffix keeps a smoothed distribution of its own; the
 others use their suffix's. Contexts of that kind form an automaton: reading a byte leads from the
 longest known suffix of the text so far to the next one.
 
 A text is read as its lower-case words, each followed by a blank, and an end mark. The tree so gives
-every word a probability in its place, known or not. Counts of whole words refine it: as in
-Witten-Bell smoothing, a word's probability is (count + distinct * tree) / (tokens + distinct).
+every word a probability in its place, known or not. As in Witten-Bell smoothing, a word's
+probability without a context is (count + distinct * tree) / (tokens + distinct). After a context
+that is kept, it is (pairs - DISCOUNT) / occurrences of the context, for pairs seen twice or more,
+and what remains of the context's occurrences is shared out by the probability without it.
 """
 
 from __future__ import annotations
@@ -29,6 +36,8 @@ LEAST_SHARE = 5e-5
 LEAST_DIVERGENCE = 0.01
 #: Weight of the suffix's distribution, in occurrences of the context.
 SMOOTHING = 4.0
+#: Fewer occurrences of a word after another are left to the shorter suffix, and so is this part of the others.
+LEAST_PAIRS, DISCOUNT = 2, 0.5
 END = 10
 LANE = 512
 
@@ -148,17 +157,46 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), row[filled.to_numpy(zero_copy_only=False)]
 
 
+def _pairs(row: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word, a hash of it and the word before it, and for every last word, of its text's end after it.
+
+    ``at`` are places in ``hashes``, -1 for unknown words. Returns the hashes and the places of both
+    words; -1 stands for no context and for the end. The ends come after the words.
+    """
+    follows = np.append(False, row[1:] == row[:-1])[:len(row)]
+    before = np.where(follows, np.append(-1, at)[:len(row)], -1)
+    last = at[np.append(~follows[1:], True)[:len(row)]]
+    before, after = np.concatenate([before, last]), np.concatenate([at, np.full(len(last), -1)])
+    known = np.append(hashes, 1).astype(np.int64).view(np.uint64)
+    return (known[before] * np.uint64(0x9E3779B97F4A7C15) + known[after]).view(np.int64), before, after
+
+
+def _kept_contexts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``counts`` with the share that each word, as a context, leaves to the shorter suffix; null if it isn't kept.
+
+    A context is kept if its followers, each predicted from the others, are likelier by
+    ``LEAST_DIVERGENCE`` nats on average than without it.
+    """
+    followers = pairs.filter("first").groupBy(F.col("context").alias("hash")).agg(
+        F.sum("total").alias("again"), F.count("*").alias("kinds"),
+        F.sum(F.col("total") * F.log((F.col("total") - 1 - DISCOUNT) / F.col("chance"))).alias("gain"))
+    left = (F.col("total") - F.col("again") + DISCOUNT * F.col("kinds")) / F.col("total")
+    gain = F.col("gain") - F.col("again") * F.log(F.col("total") - 1) + (F.col("total") - F.col("again")) * F.log(left)
+    return counts.join(followers, "hash", "left").select(
+        "chunk", "word", "hash", "total", F.when(gain >= LEAST_DIVERGENCE * F.col("total"), left).alias("rest"))
+
+
 def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     """Score every text with models of the words and of the characters in the training texts.
 
     ``training`` is a condition that chooses the rows to learn from (null: don't). Returns doc_id,
     training, n_tokens (words and one end), n_known (those seen in training), train_tokens,
     base_score (the words' log10 probability by add-one smoothed counts) and score (the text's log10
-    probability by the suffix tree and word counts). Null texts are empty ones. Rows that repeat a doc_id are
+    probability by the suffix trees). Null texts are empty ones. Rows that repeat a doc_id are
     scored each. Without training rows all words are unknown and all bytes equally likely.
 
-    Word counts grow with the collection, so they are not sent to every task. The documents are
-    dealt into chunks, and each chunk gets the counts of its own words.
+    The counts of words and of pairs of words grow with the collection, so they are not sent to every
+    task. The documents are dealt into chunks, and each chunk gets the counts of its own words and pairs.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"),
@@ -182,15 +220,47 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
 
     # A word has at most one row for each chunk.
     counts = written(docs.groupBy("chunk").applyInArrow(count_words, "chunk int, word string, n bigint")
-                     .selectExpr("chunk", "word", "n", "sum(n) over (partition by word) as total",
+                     .selectExpr("chunk", "word", "xxhash64(word) as hash", "n", "sum(n) over (partition by word) as total",
                                  "row_number() over (partition by word order by chunk) = 1 as first").filter("total > 0"))
     words, distinct = counts.agg(F.sum("n"), F.count_if("first")).first()
     tokens = (words or 0) + ends
     distinct += bool(ends)
+
+    def count_pairs(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        if not chunk.num_rows or not known.num_rows:
+            return PAIRS.empty_table()
+        rows, vocabulary = chunk.combine_chunks().to_batches()[0], known["word"].combine_chunks()
+        learned, found, first = rows["training"].to_numpy(zero_copy_only=False), [], 0
+        for texts in text_slices(rows["text"]):
+            words, row = _words(texts)
+            at = pc.fill_null(pc.index_in(words, vocabulary), -1).to_numpy()
+            pair, before, after = _pairs(row, at, known["hash"].to_numpy())
+            both = (before >= 0) & ((after >= 0) | (np.arange(len(pair)) >= len(row)))
+            rows_of = first + np.concatenate([row, np.unique(row)])
+            found.append([x[both] for x in (pair, before, after, learned[rows_of])])
+            first += len(texts)
+        pair, before, after, n = map(np.concatenate, zip(*found))
+        pair, place, same = np.unique(pair, return_index=True, return_inverse=True)
+        chances = np.append(known["total"].to_numpy(), ends) / (tokens + distinct)
+        return pa.table([pa.repeat(rows["chunk"][0], len(pair)), pair, known["hash"].to_numpy()[before[place]],
+                         chances[after[place]], np.bincount(same, weights=n, minlength=len(pair)).astype(np.int64)], schema=PAIRS)
+
+    pairs = written(docs.groupBy("chunk").cogroup(counts.select("chunk", "word", "hash", "total").groupBy("chunk"))
+                    .applyInArrow(count_pairs, "chunk int, pair bigint, context bigint, chance double, n bigint")
+                    .selectExpr("chunk", "pair", "context", "chance", "sum(n) over (partition by pair) as total",
+                                "row_number() over (partition by pair order by chunk) = 1 as first")
+                    .filter(F.col("total") >= LEAST_PAIRS))
+    known_runs = _kept_contexts(pairs, counts).unionByName(
+        pairs.select("chunk", F.col("pair").alias("hash"), "total"), allowMissingColumns=True)
     tree = spark.sparkContext.broadcast(fit_suffix_tree(docs.filter("training")))
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
         parts = []
+        single = pc.is_valid(known["word"])
+        pairs, known = known.filter(pc.invert(single)).sort_by("hash"), known.filter(single)
+        pair_hashes, pair_totals = np.append(pairs["hash"].to_numpy(), 0), np.append(pairs["total"].to_numpy(), 0)
+        rest = np.append(known["rest"].to_numpy(), np.nan)  # not a number where the context isn't kept
+        hashes = known["hash"].to_numpy()
         totals = np.append(known["total"].to_numpy() if known.num_rows else [], 0.0)  # the last for unknown words
         vocabulary = known["word"].combine_chunks() if known.num_rows else pa.array([], pa.string())
         rows = chunk.combine_chunks().to_batches()
@@ -206,19 +276,30 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
 
             # Without training rows the tree stands alone.
             weight, all_weight = max(distinct, 1), max(tokens + distinct, 1)
+            filled = np.unique(row)
+            chance = np.concatenate([count + weight * word, ends + weight * end[filled]]) / all_weight
+            pair, before, after = _pairs(row, at, hashes)
+            place = np.searchsorted(pair_hashes[:-1], pair)
+            met = (pair_hashes[place] == pair) & ((after >= 0) | (np.arange(len(pair)) >= len(row)))
+            seen = np.where(met, pair_totals[place] - DISCOUNT, 0)
+            kept = ~np.isnan(rest[before])
+            chance[kept] = seen[kept] / totals[before[kept]] + rest[before[kept]] * chance[kept]
+            end_chance = (ends + weight * end) / all_weight
+            end_chance[filled] = chance[len(row):]
             ids = rows[0].slice(first, len(texts))
             parts.append(pa.table({
                 "doc_id": ids["doc_id"], "training": ids["training"], "n_tokens": n,
                 "n_known": summed(count > 0, bool(ends)).astype(np.int64), "train_tokens": np.full(len(texts), tokens),
                 "base_score": summed(np.log10(count + 1), np.log10(ends + 1)) - n * np.log10(tokens + distinct + 1),
-                "score": summed(np.log10((count + weight * word) / all_weight), np.log10((ends + weight * end) / all_weight))}))
+                "score": summed(np.log10(chance[:len(row)]), np.log10(end_chance))}))
             first += len(texts)
         pa.default_memory_pool().release_unused()
         return pa.concat_tables(parts) if parts else SCORES.empty_table()
 
-    return docs.groupBy("chunk").cogroup(counts.select("chunk", "word", "total").groupBy("chunk")).applyInArrow(
+    return docs.groupBy("chunk").cogroup(known_runs.groupBy("chunk")).applyInArrow(
         score, "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
+PAIRS = pa.schema([("chunk", pa.int32()), ("pair", pa.int64()), ("context", pa.int64()), ("chance", pa.float64()), ("n", pa.int64())])
 SCORES = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -51,6 +52,29 @@ def test_tree_reads_the_longest_known_suffix_and_its_chances_sum_to_one(document
     assert np.allclose(tree.reached(text)[1:len(text) + 1], np.cumsum(slow), atol=1e-2)
 
 
+def test_the_word_before_carries_the_score(documents):
+    r = random.Random(4)
+    follower = {f"first{i}": f"second{(i * 7) % 40}" for i in range(40)}
+
+    def text(pairs):
+        return " ".join(f"{a} {b}" for a, b in pairs)
+
+    train = [(i, text((a, follower[a]) for a in r.choices(list(follower), k=50))) for i in range(100)]
+    drawn = r.choices(list(follower), k=50)
+    usual, swapped = text((a, follower[a]) for a in drawn), text((a, follower[b]) for a, b in zip(drawn, drawn[1:] + drawn[:1]))
+    found = {d.doc_id: d.score for d in score_documents(documents([*train, (500, usual), (501, swapped)]), F.col("doc_id") < 500).collect()}
+    assert found[500] > found[501] + 50  # the same words in another order
+    assert found[500] / 50 > -2.2  # 40 pairs, each nearly as likely as it occurs
+
+
+def test_chances_after_a_word_sum_to_one_at_most(documents):
+    train = [(i, "a b a c a b d") for i in range(20)]
+    held_out = {100 + i: f"a {w}" for i, w in enumerate("abcd")} | {200: "a"}
+    found = {d.doc_id: d.score for d in score_documents(documents([*train, *held_out.items()]), F.col("doc_id") < 100).collect()}
+    # By the end after each word: "b" is followed by the end never, "d" always; all texts together can't exceed one.
+    assert sum(10 ** found[i] for i in held_out) <= 1
+
+
 def test_odd_tables(documents):
     assert score_documents(documents([]), F.lit(True)).count() == 0
     untrained = score_documents(documents([(None, "a b"), (None, "a b"), (2, "")]), F.lit(None).cast("boolean")).collect()
