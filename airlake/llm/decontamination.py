@@ -7,8 +7,9 @@ places become candidates; several walks with samples of their own raise the chan
 Candidates whose longer embeddings agree in enough places are then checked by exact edit distance
 over the whole item.
 
-Every word of an item starts a window in the index, so documents need windows only at every
-``STRIDE``-th word.
+Windows start at every word of items and documents. How many walks that takes depends on the items:
+walks are added until, of copies with as many edits as are allowed, the share ``TARGET_RECALL`` is
+found in each class of item lengths.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from airlake.llm.common import text_slices, whole_text
 
 STEPS = 36
 SAMPLED = 10
-WALKS = 6
-STRIDE = 4
+TARGET_RECALL = 0.95
+MOST_WALKS = 32
+#: Edited copies that are tried for each length class.
+TRIED = 300
 #: Steps of the longer walks, and the share of their places in which a passage agrees at least.
 LONG_STEPS = 160
-AGREEMENT = 0.45
-#: Bytes of an item that follow the start of an indexed window at least.
+AGREEMENT = 0.42
+#: Bytes of an item that follow the start of an indexed window at least, or half of a short item.
 LEAST_REST = 50
 #: Shorter items can't be told from ordinary text and are never reported.
 LEAST_CHARS = 40
@@ -68,14 +71,23 @@ def word_starts(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(filled & np.concatenate([[True], ~filled[:-1]]))
 
 
+def edited_copy(item: bytes, edits: int, random: np.random.Generator) -> bytes:
+    """The item after so many bytes were replaced, added or left out at random places."""
+    out = bytearray(item)
+    for kind, at, new in zip(random.integers(0, 3, edits).tolist(), random.random(edits).tolist(), random.choice(list(item), edits).tolist()):
+        place = int(at * len(out))
+        out[place:place + (kind > 0)] = [new] * (kind < 2)
+    return bytes(out)
+
+
 class PassageFinder:
     """Finds a bounded block of benchmark items in texts."""
 
     def __init__(self, items: list[Row], max_edits: float):
         random = np.random.default_rng(7)
-        self.moves = random.integers(0, 2, (WALKS, LONG_STEPS, 256), dtype=np.int64)
+        self.moves = random.integers(0, 2, (MOST_WALKS, LONG_STEPS, 256), dtype=np.int64)
         self.moves[:, :, 0] = 0  # no walk leaves the end of an item
-        self.samples = [set(random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(WALKS)]
+        self.samples = [set(random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(MOST_WALKS)]
         self.max_edits = max_edits
         plain = [(r.item_id, (r.text or "").encode().translate(PLAIN).strip()) for r in items]
         self.items = [(i, t) for i, t in plain if len(t) >= LEAST_CHARS]
@@ -84,17 +96,27 @@ class PassageFinder:
         starts = word_starts(self.text)
         starts = starts[self.text[starts] != 0]
         item = np.searchsorted(self.begins, starts, "right") - 1
-        rank = np.arange(len(starts)) - np.searchsorted(item, item)
-        # A document's window meets one of the first words at least; near the end, windows agree by chance.
-        starts = starts[(rank < STRIDE) | (self.begins[item + 1] - starts >= LEAST_REST)]
-        self.index = []
-        for walk in range(WALKS):
-            keys, last = self._embedded(self.text, starts, walk)
+        # Near the end of an item windows agree by chance.
+        size = self.begins[item + 1] - self.begins[item]
+        starts = starts[(starts == self.begins[item]) | (self.begins[item + 1] - starts >= np.minimum(LEAST_REST, size // 2))]
+        self.index: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self._add_walks(starts, random)
+        self.moves = self.moves[:len(self.index)]
+
+    def _add_walks(self, starts: np.ndarray, random: np.random.Generator) -> None:
+        """Index the items by as many walks as the target recall takes."""
+        classes = np.log2([len(t) for _, t in self.items]).astype(int) if self.items else np.empty(0, int)
+        tried = np.concatenate([np.resize(np.flatnonzero(classes == c), TRIED) for c in np.unique(classes)] or [classes])
+        copies = pa.array([edited_copy(t, int(self.max_edits * len(t)), random) for t in (self.items[n][1] for n in tried)], pa.binary())
+        found = np.zeros(len(tried), dtype=bool)
+        while len(self.index) < MOST_WALKS and any(found[classes[tried] == c].mean() < TARGET_RECALL for c in np.unique(classes)):
+            keys, last = self._embedded(self.text, starts, len(self.index))
             order = np.argsort(keys[last != 0])  # walks that reach the end of their item are left out
             keys, places = keys[last != 0][order], starts[last != 0][order]
             seen = np.zeros(1 << 20, dtype=bool)  # most windows of a document end here
             seen[keys >> np.uint64(44)] = True
             self.index.append((seen, keys, places))
+            found[[row for row, n in self.find(copies, len(self.index) - 1) if n == tried[row]]] = True
 
     def _embedded(self, text: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the sampled places of each window's embedding, and the last byte read."""
@@ -117,16 +139,16 @@ class PassageFinder:
             at, place = at + moves.take(read), place + moves.take(item)
         return same / steps
 
-    def find(self, texts: pa.Array) -> dict[tuple[int, int], int]:
+    def find(self, texts: pa.Array, first_walk: int = 0) -> dict[tuple[int, int], int]:
         """Edit distance by (row, index of the item), for the items that the texts contain."""
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1]
         joined = texts.buffers()[2][int(offsets[0]):int(offsets[-1])].to_pybytes().translate(PLAIN) if len(texts) and texts.buffers()[2] else b""
         ends = offsets[1:] - offsets[0]
         text = np.frombuffer(joined + bytes(LONG_STEPS), dtype=np.uint8)
-        starts = word_starts(text[:len(joined)])[::STRIDE]
+        starts = word_starts(text[:len(joined)])
         found: dict[tuple[int, int], int] = {}
         checked: set[tuple[int, int, int]] = set()
-        for walk, (seen, known, places) in enumerate(self.index):
+        for walk, (seen, known, places) in enumerate(self.index[first_walk:], first_walk):
             keys, _ = self._embedded(text, starts, walk)
             maybe = np.flatnonzero(seen[keys >> np.uint64(44)])
             first, last = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))

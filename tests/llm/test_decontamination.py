@@ -49,6 +49,14 @@ def test_recall_of_edited_passages(spark, documents, prose):
     assert len(found) >= 90
 
 
+def test_recall_at_the_limit_of_edits_by_length(spark, documents, prose):
+    r = random.Random(6)
+    items = [(i, prose(20 if i < 100 else 60, 4000 + i)) for i in range(200)]
+    rows = [(i, prose(100, i) + " " + edited(t, 0.19, r) + " " + prose(30, 900 + i)) for i, t in items]
+    found = {p.doc_id for p in find_passages(documents(rows), benchmark(spark, items)).collect() if p.doc_id == p.item_id}
+    assert len([i for i in found if i < 100]) >= 90 and len([i for i in found if i >= 100]) >= 95
+
+
 def test_odd_rows_and_other_columns_survive(spark, documents, prose):
     item = prose(40, 9)
     items = benchmark(spark, [(1, item), (None, item), (3, None), (4, "too short")])
