@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm import (decontamination, exact_dedup, line_dedup, mixing, quality, secrets,
-                         simhash, suffix_tree, token_files, toxicity)
+from airlake.llm import (decontamination, exact_dedup, fill_in_middle, line_dedup, mixing, phrases, quality,
+                         secrets, sharding, simhash, suffix_tree, token_files, toxicity)
 from airlake.llm.common import shared_folder
 from airlake.sources.lake import read_table
 
@@ -92,3 +92,24 @@ def tokenised_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, exactly or with a few edits."""
     return decontamination.find_passages(_documents(spark, lake_dir), read_table(spark, lake_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.find_phrases(_documents(spark, lake_dir))
+
+
+def filled_in_middles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each text with its middle moved to the end: where it was cut, and checksums of the output and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(_documents(spark, lake_dir))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
+
+
+def sharded_documents(spark: SparkSession, lake_dir: str, shards: int = 24) -> DataFrame:
+    """Place and checksum of each document, read back from shards of equal size written for them."""
+    documents, folder = _documents(spark, lake_dir), shared_folder(spark)
+    sharding.write_shards(documents, folder, shards)
+    return sharding.read_shards(documents, folder).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
