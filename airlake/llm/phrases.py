@@ -104,29 +104,37 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(raw.transpose(0, 2, 1)).view("<i4")[:, :, 0]
 
 
+def sorted_places(*keys: np.ndarray) -> np.ndarray:
+    """Order of rows by 32-bit numbers, the first key first. Halves of a key are sorted in linear time."""
+    order = np.arange(len(keys[0]))
+    for key in reversed(keys):
+        order = order[np.argsort(key.astype(np.uint16)[order], kind="stable")]
+        if key.max(initial=0) >= 1 << 16:
+            order = order[np.argsort((key >> 16).astype(np.uint16)[order], kind="stable")]
+    return order
+
+
 class WordIndex:
     """A bidirectional BWT index over word numbers; 0 parts the pieces.
 
     A phrase is a pair of intervals of one size: among the places of the text sorted by the words that
-    follow, and among those sorted by the words that came before. Sorting by ``longest`` - 1 words is enough to
-    count phrases of up to ``longest`` words.
+    follow, and among those sorted by the words that came before. To count phrases of up to ``longest`` words,
+    the one that gives the last word is sorted by ``longest`` - 1 words and the other by one word less.
     """
 
     def __init__(self, tokens: np.ndarray, longest: int):
         self.longest = longest
         self.words, numbers = np.unique(np.concatenate([[0], tokens, [0]]), return_inverse=True)
         self.size = len(self.words)
-        text = numbers.astype(np.uint16 if self.size <= 1 << 16 else np.int32)
+        text = numbers.astype(np.int32)
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=self.size))])
-        self.before, self.after = self._transformed(text), self._transformed(text[::-1])
+        last_left = longest % 2
+        self.before = self._transformed(text, longest - 2 + last_left)
+        self.after = self._transformed(text[::-1], longest - 1 - last_left)
 
-    def _transformed(self, text: np.ndarray) -> np.ndarray:
-        """The word before each place, with the places sorted by the words from there on."""
-        order = np.arange(len(text))
-        for ahead in range(self.longest - 2, -1, -1):
-            following = np.concatenate([text[ahead:], text[:ahead]])
-            order = order[np.argsort(following[order], kind="stable")]
-        return text[order - 1]
+    def _transformed(self, text: np.ndarray, depth: int) -> np.ndarray:
+        """The word before each place, with the places sorted by the next ``depth`` words from there on."""
+        return text[sorted_places(*[np.roll(text, -ahead) for ahead in range(max(depth, 1))]) - 1]
 
     def extended(self, phrases: np.ndarray, here: np.ndarray, there: np.ndarray, sizes: np.ndarray,
                  left: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +200,7 @@ def _counted_phrases(longest: int, buckets: int):
             table = np.zeros((longest + 1, len(grams)), dtype=np.int32)
             table[:grams.shape[1]], table[-1] = grams.T, counts
             bucket = _bucket(table[:-1], buckets)
-            order = np.argsort(bucket, kind="stable")
+            order = sorted_places(bucket)
             table, bucket = table[:, order], bucket[order]
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
             parts = np.split(table, starts[1:], axis=1) if len(starts) else []
@@ -205,7 +213,7 @@ def _summed_phrases(longest: int, least: int):
     """Add up the shards' counts of one bucket's phrases and keep the frequent ones."""
     def total(rows: pa.Table) -> pa.Table:
         table = np.concatenate([unpacked(g) for g in rows["grams"].to_pylist()], axis=1)
-        table = table[:, np.lexsort(table[:-1])]
+        table = table[:, sorted_places(*table[:-1])]
         new = np.append(True, (table[:-1, 1:] != table[:-1, :-1]).any(axis=0))
         starts = np.flatnonzero(new)
         counts = np.add.reduceat(table[-1].astype(np.int64), starts)

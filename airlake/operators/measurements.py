@@ -13,7 +13,7 @@ scan and scales with the number of input splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -147,9 +147,14 @@ def clean_timestamps(raw: DataFrame) -> DataFrame:
                      parse_timestamp_any("med_fecha_final").alias("med_fecha_final"))
 
 
-def drop_invalid_rows(clean: DataFrame) -> DataFrame:
-    """Keep cleaned rows with a valid start time. ``load_report`` counts the rest."""
-    return clean.where(F.col("med_fecha_inicio").isNotNull())
+def drop_invalid_rows(clean: DataFrame, report: Observation | None = None) -> DataFrame:
+    """Keep cleaned rows with a valid start time.
+
+    The others are counted while the rows pass: every action on the result reports them as ``discarded`` in
+    the observed metrics named ``drop_invalid_rows``, and ``report`` takes them for the caller.
+    """
+    start = F.col("med_fecha_inicio")
+    return clean.observe(report or "drop_invalid_rows", F.count_if(start.isNull()).alias("discarded")).where(start.isNotNull())
 
 
 def load_report(raw: DataFrame) -> DataFrame:

@@ -25,12 +25,17 @@ def station_hour_dedup(meteo: DataFrame) -> DataFrame:
     """One stored row per station-hour, unchanged.
 
     The row with the most filled cells stays; among those the one with the higher value in the first
-    column that differs (NULL lowest, NaN highest).
+    column that differs (NULL lowest, NaN highest). Few hours are stored twice, so those are found by
+    their keys alone and only their rows are compared; the others stay where they are.
     """
     columns = [F.col(f.name) for f in METEO_HOURLY.fields]
+    repeated = (meteo.groupBy(F.col("estacion_id").alias("of"), F.col("timestamp").alias("at")).agg(F.count("*").alias("n"))
+                .filter("n > 1").select("of", "at"))
+    same_hour = F.col("estacion_id").eqNullSafe(F.col("of")) & F.col("timestamp").eqNullSafe(F.col("at"))
     filled = sum((c.isNotNull().cast("int") for c in columns), F.lit(0))
-    best = meteo.groupBy("estacion_id", "timestamp").agg(F.max(F.struct(filled.alias("filled"), F.struct(*columns).alias("row"))).alias("best"))
-    return best.select("best.row.*")
+    best = (meteo.join(repeated, same_hour, "left_semi").groupBy("estacion_id", "timestamp")
+            .agg(F.max(F.struct(filled.alias("filled"), F.struct(*columns).alias("row"))).alias("best")).select("best.row.*"))
+    return meteo.join(repeated, same_hour, "left_anti").select(*columns).unionByName(best)
 
 
 def legacy_to_current(legacy: DataFrame) -> DataFrame:
@@ -98,11 +103,15 @@ SELECT estacion_id, timestamp AS timestamp_ms, epoch_ms(timestamp) AS ts FROM me
 _FILLED = " + ".join(f"({f.name} IS NOT NULL)::INT" for f in METEO_HOURLY.fields)
 _HIGHEST_FIRST = ", ".join(f"{f.name} DESC NULLS LAST" for f in METEO_HOURLY.fields)
 
+_BEST_ROW = f"QUALIFY row_number() OVER (PARTITION BY estacion_id, timestamp ORDER BY {_FILLED} DESC, {_HIGHEST_FIRST}) = 1"
+
 STATION_HOUR_DEDUP_SQL = f"""
 SELECT {", ".join(f.name for f in METEO_HOURLY.fields)} FROM meteo_hourly
-QUALIFY row_number() OVER (PARTITION BY estacion_id, timestamp ORDER BY {_FILLED} DESC, {_HIGHEST_FIRST}) = 1
+{_BEST_ROW}
 """
 
+REBUILT_HOURS_SQL = f"SELECT * FROM ({UNIFY_METEO_GENERATIONS_SQL}) {_BEST_ROW}"
+
 HALF_MONTH_LABEL_SQL = """
 SELECT estacion_id, timestamp, day,
        CASE WHEN day <= 15 THEN 'first_half' ELSE 'second_half' END AS half_month

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlake.functions.statistics import correlation
 from airlake.functions.temporal import HALF_MONTH_EN, HALF_MONTH_ES, half_month_label
 from airlake.operators.filters import filter_not_null, filter_year_range
 from airlake.operators.ordering import sort_results, top_k
@@ -150,15 +151,10 @@ def monthly_humidity(meteo: DataFrame, years: tuple[int, int] | None = YEARS_FUL
 
 
 def humidity_heat_correlation(meteo: DataFrame, years: tuple[int, int] | None = YEARS_FULL) -> DataFrame:
-    """Pearson correlation of humidity and apparent temperature over complete hourly pairs.
-
-    A lazy one-row aggregate. Written as covariance over the product of deviations with
-    ``try_divide`` so a constant column or an empty input gives NULL instead of an error.
-    """
+    """Pearson correlation of humidity and apparent temperature over complete hourly pairs, as one row."""
     x, y = "relative_humidity_2m", "apparent_temperature"
     rows = filter_not_null(filter_year_range(meteo, years), [x, y])
-    corr = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return rows.agg(corr.alias("corr_humidity_heat"))
+    return rows.agg(correlation(x, y).alias("corr_humidity_heat"))
 
 
 def monthly_aqi_trend(meteo: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.functions import temporal
-from airlake.operators import (filters, measurements, meteo_tables, ordering, payloads, stations,
-                               weather)
+from airlake.operators import (curation, filters, measurements, meteo_tables, ordering, payloads, pollution,
+                               stations, weather)
+from airlake.plans import curation as rebuilding
 from airlake.sources.lake import (API_PAYLOADS, METEO_HOURLY, METEO_LEGACY, RAW_MEASUREMENTS,
-                                  read_table)
+                                  new_folder, read_table)
 
 
 def _meteo(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -274,3 +275,32 @@ def hourly_gap_report(spark: SparkSession, lake_dir: str) -> DataFrame:
 def measurement_weather_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
     hourly = measurements.hourly_concentration(_typed(spark, lake_dir))
     return measurements.measurement_weather_coverage(_meteo(spark, lake_dir), hourly)
+
+
+# ---------------------------------------------------------------- measured and modelled pollution
+
+def _curated(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return curation.curated_measurements(_raw(spark, lake_dir))
+
+
+def curated_measurements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The curated table, after writing it and the lines set aside to a new folder."""
+    return rebuilding.curate_export(spark, _raw(spark, lake_dir), new_folder(spark, "curated")).measurements
+
+
+def rebuild_hourly_table(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Both generations of hourly files, read back from the new table written for them."""
+    return rebuilding.rebuild_hourly_table(spark, _meteo(spark, lake_dir), _legacy(spark, lake_dir), new_folder(spark, "hourly"))
+
+
+def complete_hourly_pollution(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every station's hourly pollutant series, read back from the new table written for it."""
+    return rebuilding.write_hourly_pollution(spark, _curated(spark, lake_dir), station_hour_dedup(spark, lake_dir), new_folder(spark, "pollution"))
+
+
+def modelled_vs_measured(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return pollution.modelled_vs_measured(_curated(spark, lake_dir), station_hour_dedup(spark, lake_dir))
+
+
+def pollution_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return pollution.pollution_episodes(_curated(spark, lake_dir))

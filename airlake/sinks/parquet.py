@@ -40,8 +40,19 @@ def replace_station_months(rows: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_KEYS).parquet(path))
 
 
+def write_hourly_by_month(rows: DataFrame, path: str) -> None:
+    """Write hourly rows as one folder per year and month, shared by all stations, into a new table.
+
+    Spark plans the files by size: a month becomes one file, or several where it is larger than the session's
+    advisory partition size. Rows are in station and time order, so a reader of one station skips the rest.
+    """
+    by_month = rows.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0")).hint("rebalance", "year", "month")
+    (by_month.sortWithinPartitions("year", "month", "estacion_id", "timestamp").write.option("compression", "snappy")
+     .partitionBy("year", "month").parquet(path))
+
+
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    """The partitioned hourly table, month and keys as INT."""
+    """An hourly table partitioned by month or by station-month, month and keys as INT."""
     return scan_parquet_partitioned(spark, path)
 
 

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from airlake.operators import curation as C
 from airlake.operators import measurements as M
 from airlake.operators import meteo_tables as T
 from airlake.operators import payloads as P
+from airlake.operators import pollution as A
 from airlake.operators import stations as S
 from airlake.operators import weather as W
 from airlake.plans import lake_queries as lq
@@ -51,6 +53,11 @@ CASES = {
     "station_hour_dedup": (lq.station_hour_dedup, T.STATION_HOUR_DEDUP_SQL, (), False),
     "hourly_gap_report": (lq.hourly_gap_report, T.HOURLY_GAP_REPORT_SQL, (), False),
     "measurement_weather_coverage": (lq.measurement_weather_coverage, M.MEASUREMENT_WEATHER_COVERAGE_SQL, (), False),
+    "curated_measurements": (lq.curated_measurements, C.CURATED_MEASUREMENTS_SQL, (), False),
+    "modelled_vs_measured": (lq.modelled_vs_measured, A.MODELLED_VS_MEASURED_SQL, (), False),
+    "complete_hourly_pollution": (lq.complete_hourly_pollution, A.COMPLETE_HOURLY_POLLUTION_SQL, (), False),
+    "pollution_episodes": (lq.pollution_episodes, A.POLLUTION_EPISODES_SQL, (), False),
+    "rebuild_hourly_table": (lq.rebuild_hourly_table, T.REBUILT_HOURS_SQL, (), False),
 }
 
 
