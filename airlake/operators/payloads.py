@@ -40,7 +40,8 @@ def explode_hourly_json(payloads: DataFrame, keys: tuple[str, ...] = ("request_i
     # As an entry of an array, a body with text after its end is not valid either.
     listed = F.concat(F.lit("["), "body", F.lit("]"))
     bodies = F.from_json(listed, ArrayType(BODY_SCHEMA))
-    parsed = successful(payloads).where(F.try_parse_json(listed).isNotNull()).select(*keys, bodies.alias("b")) \
+    # Behind a generator the parsed body is a value, not an expression that filter and projection each compute.
+    parsed = successful(payloads).where(F.try_parse_json(listed).isNotNull()).select(*keys, F.explode(F.array(bodies)).alias("b")) \
         .where(F.size("b") == 1).select(*keys, F.col("b")[0]["hourly"].alias("h"))
     rows = parsed.select(*keys, "h", F.posexplode(F.col("h")["time"]).alias("pos", "time"))
     return rows.select(*keys, "pos", "time",
@@ -98,8 +99,8 @@ def join_weather_air_quality(payloads: DataFrame, catalog: DataFrame) -> DataFra
     return align_responses(latest, catalog)
 
 
-def enforce_meteo_schema(aligned: DataFrame) -> DataFrame:
-    """Narrow aligned rows to the stored 20-column hourly schema.
+def enforce_meteo_schema(aligned: DataFrame, *also: str) -> DataFrame:
+    """Narrow aligned rows to the stored 20-column hourly schema, followed by the columns ``also``.
 
     Measures become the nearest FLOAT; weather_code and us_aqi are truncated toward zero and a
     value outside the SMALLINT range nulls only that cell.
@@ -120,7 +121,7 @@ def enforce_meteo_schema(aligned: DataFrame) -> DataFrame:
             out.append(F.col(name).cast("double").try_cast("smallint").alias(name))
         else:
             out.append(F.col(name).cast("double").cast("float").alias(name))
-    return aligned.select(*out)
+    return aligned.select(*out, *also)
 
 
 HOUR_KEYS = ("estacion_id", "endpoint", "requested_at", "request_id")

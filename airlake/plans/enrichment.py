@@ -37,7 +37,7 @@ def _fetched_rows(chunks: DataFrame, catalog: DataFrame, fetcher: Fetcher) -> Da
     """
     located = chunks.join(catalog.select("estacion_id", F.col("latitud").alias("lat"),
                                          F.col("longitud").alias("lon")), "estacion_id")
-    requests = located.withColumn("endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS])))
+    requests = located.withColumn("endpoint", F.explode(F.array(*[F.lit(e) for e in ENDPOINTS]))).checkpoint(eager=True)
     responses = fetcher(requests).checkpoint(eager=True)
     asked = chunks.select("estacion_id", F.explode(F.sequence("chunk_start", "chunk_end")).alias("date")).distinct()
     entries = payloads.explode_hourly_json(responses, payloads.HOUR_KEYS)

@@ -10,13 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlake.functions import temporal
 from airlake.operators import (curation, filters, measurements, meteo_tables, ordering, payloads, pollution,
                                stations, weather)
 from airlake.plans import curation as rebuilding
+from airlake.sources import weather_api
 from airlake.sources.lake import (API_PAYLOADS, METEO_HOURLY, METEO_LEGACY, RAW_MEASUREMENTS,
-                                  new_folder, read_table)
+                                  checkpointed, new_folder, read_table)
 
 
 def _meteo(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -260,8 +262,17 @@ def half_month_label(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def source_api_payloads(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each call to the weather API with its status, outcome and the wait before the next try."""
-    return payloads.call_report(_payloads(spark, lake_dir))
+    """Every logged request, fetched again through the API client with the log in place of the service.
+
+    The client gets the logged responses in their order, rate limits included. One row per request: the last
+    status, the attempts made, the seconds that a client waits between them, and the body if there is one.
+    """
+    log = _payloads(spark, lake_dir)
+    place = F.from_json("body", "latitude double, longitude double")
+    places = log.groupBy("estacion_id").agg(F.max(place["latitude"]).alias("lat"), F.max(place["longitude"]).alias("lon"))
+    requests = log.select(*weather_api.REQUEST_KEY).distinct().join(places, "estacion_id")
+    fetched = checkpointed(weather_api.replay(requests, weather_api.logged_replies(log), jitter=0.0))
+    return fetched.select(*weather_api.REQUEST_KEY, "status", F.col("attempt").alias("attempts"), "waited_s", "body")
 
 
 def station_hour_dedup(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ STATION_MONTH = ["estacion_id", "year", "month"]
 
 def path_layout(rows: DataFrame) -> DataFrame:
     """Rows with ``month`` as two-digit text, the form used in folder names."""
-    data = [c for c in METEO_COLUMNS if c not in PARTITION_KEYS]
+    data = [c for c in rows.columns if c not in PARTITION_KEYS]
     return rows.select(*data, "year", F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
                        "estacion_id")
 

@@ -37,17 +37,18 @@ def scan_parquet_merge_schema(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).select(*METEO_COLUMNS)
 
 
-def _schema_fields(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each file URI, the column names in its Parquet footer, or NULL if it isn't valid Parquet.
+def _stored_types(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each file URI, the Spark types by column in its Parquet footer, or NULL if it isn't valid Parquet.
 
     Only invalid content is passed over: a file that can't be reached or opened raises.
     """
     import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import from_arrow_type
 
     for batch in paths:
-        names = []
+        types = []
         for uri in batch["path"]:
             scheme, _, rest = uri.partition(":")
             if scheme == "file":
@@ -56,10 +57,10 @@ def _schema_fields(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 fs, inner = pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
             with fs.open_input_file(inner) as f:
                 try:
-                    names.append(pq.read_schema(f).names)
+                    types.append({c.name: from_arrow_type(c.type, prefer_timestamp_ntz=True).simpleString() for c in pq.read_schema(f)})
                 except pa.ArrowInvalid:
-                    names.append(None)
-        yield pd.DataFrame({"path": batch["path"], "columns": names})
+                    types.append(None)
+        yield pd.DataFrame({"path": batch["path"], "types": types})
 
 
 def _parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
@@ -69,31 +70,33 @@ def _parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def readable_files(spark: SparkSession, prefix: str, required: list[str]) -> DataFrame:
-    """Paths of the ``*.parquet`` files under ``prefix`` whose footer reads and has ``required``.
+    """The ``*.parquet`` files under ``prefix`` whose footer reads and has ``required``, with those columns' types.
 
     Files are listed by Spark and their footers checked in parallel, a small Python step per
     file on the executors; file contents are not read here.
     """
-    checked = _parquet_files(spark, prefix).mapInPandas(_schema_fields, "path STRING, columns ARRAY<STRING>")
-    has_all = F.forall(F.array(*[F.lit(c) for c in required]),
-                       lambda c: F.array_contains(F.col("columns"), c))
-    return checked.where(F.col("columns").isNotNull() & has_all).select("path")
+    checked = _parquet_files(spark, prefix).mapInPandas(_stored_types, "path STRING, types MAP<STRING, STRING>")
+    types = F.array(*[F.col("types")[c] for c in required])
+    return checked.select("path", types.alias("types")).where(F.forall("types", lambda t: t.isNotNull()))
 
 
 def scan_parquet_tolerant(spark: SparkSession, prefix: str, columns: list[str] | None = None,
                           schema: StructType = MEASUREMENTS) -> DataFrame:
     """Rows of every readable measurement file under ``prefix`` that has all ``columns``.
 
-    Corrupt files, files that are not Parquet and files lacking a required column add nothing.
-    Raises ``FileNotFoundError`` when the prefix holds no ``*.parquet`` file at all.
+    Corrupt files, files that are not Parquet and files lacking a required column add nothing. Exactly the
+    accepted files are then read, so any other error, such as one of the storage, is raised. Files may store a
+    column in different types: each is read as it was written and cast to ``schema``, and a value that doesn't
+    fit gives NULL. Raises ``FileNotFoundError`` when the prefix holds no ``*.parquet`` file at all.
     """
     columns = columns or STATION_COLUMNS
-    wanted = StructType([schema[c] for c in columns])
     if not path_exists(spark, prefix) or _parquet_files(spark, prefix).isEmpty():
         raise FileNotFoundError(f"no Parquet files under {prefix}")
-    good = readable_files(spark, prefix, columns).withColumnRenamed("path", "file_path")
-    rows = (spark.read.schema(wanted).option("ignoreCorruptFiles", "true")
-            .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-            .parquet(prefix)
-            .select(*columns, F.col("_metadata.file_path").alias("file_path")))
-    return rows.join(good, "file_path", "left_semi").select(*columns)
+    # The driver lists the files of any scan; here it lists them by the types in which they store the columns.
+    stored = readable_files(spark, prefix, columns).groupBy("types").agg(F.collect_list("path").alias("paths")).collect()
+    rows = spark.createDataFrame([], StructType([schema[c] for c in columns]))
+    for group in stored:
+        ddl = ", ".join(f"`{c}` {t}" for c, t in zip(columns, group.types))
+        files = spark.read.schema(ddl).parquet(*[unquote(p) for p in group.paths])
+        rows = rows.unionByName(files.select(*[F.col(c).try_cast(schema[c].dataType).alias(c) for c in columns]))
+    return rows

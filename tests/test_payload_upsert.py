@@ -6,6 +6,7 @@ import json
 import pytest
 
 from airlake.schemas import API_PAYLOADS
+from airlake.sinks.parquet import read_hourly
 from airlake.streaming import payload_upsert as up
 
 D = dt.date
@@ -36,12 +37,36 @@ RESPONSES = [
 EXPECTED = {T(2024, 1, 1, 0): (10.0, None), T(2024, 1, 1, 1): (22.0, 6.0)}
 
 
+@pytest.fixture(scope="module")
+def catalog(spark):
+    return spark.createDataFrame([(1, 4.5, -74.0)], "estacion_id INT, latitud DOUBLE, longitud DOUBLE")
+
+
+@pytest.mark.parametrize("order", [range(7), [4, 5, 6, 0, 1, 2, 3]])
 @pytest.mark.parametrize("cuts", [[], [1], [1, 2, 3, 4, 5, 6], [5]])
-def test_batches_and_replays_never_change_the_result(spark, tmp_path, cuts):
-    catalog = spark.createDataFrame([(1, 4.5, -74.0)], "estacion_id INT, latitud DOUBLE, longitud DOUBLE")
-    path = str(tmp_path / "entries")
-    for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(RESPONSES)])):
-        for _ in range(2):  # each batch runs again after a failure
-            up.write_batch(spark.createDataFrame(RESPONSES[a:b], API_PAYLOADS), i, path)
-    rows = up.read_enriched(spark, path, catalog).collect()
+def test_table_is_current_after_each_batch_and_replays_change_nothing(spark, tmp_path, catalog, cuts, order):
+    arriving, paths = [RESPONSES[i] for i in order], (str(tmp_path / "hourly"), str(tmp_path / "waiting"))
+    for a, b in zip([0, *cuts], [*cuts, len(RESPONSES)]):
+        for start in {0, a}:  # all earlier batches run again after a failure
+            up.merge_batch(spark.createDataFrame(arriving[start:b], API_PAYLOADS), *paths, catalog)
+    rows = read_hourly(spark, paths[0]).collect()
     assert len(rows) == 2 and {r["timestamp"]: (r["temperature_2m"], r["pm10"]) for r in rows} == EXPECTED
+    assert up.read_enriched(spark, paths[0]).count() == 2
+
+
+def test_untouched_station_months_keep_their_files(spark, tmp_path, catalog):
+    paths = (str(tmp_path / "hourly"), str(tmp_path / "waiting"))
+    for rid, month in ((1, "01"), (2, "02"), (3, "02")):
+        body = _body([f"2024-{month}-03T00:00"], temperature_2m=[float(rid)])
+        up.merge_batch(spark.createDataFrame([_row(rid, 1, "weather", T(2025, 7, rid), 200, body)], API_PAYLOADS), *paths, catalog)
+        if rid == 2:
+            before = {p: p.stat().st_mtime_ns for p in (tmp_path / "hourly").rglob("part-*")}
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "hourly").rglob("part-*")}
+    assert len(before) == len(after) == 2 and len(before.items() & after.items()) == 1
+    assert sorted(r.temperature_2m for r in read_hourly(spark, paths[0]).collect()) == [1.0, 3.0]
+
+
+def test_no_success_yet_is_an_empty_table(spark, tmp_path, catalog):
+    paths = (str(tmp_path / "hourly"), str(tmp_path / "waiting"))
+    up.merge_batch(spark.createDataFrame(RESPONSES[2:3], API_PAYLOADS), *paths, catalog)
+    assert up.read_enriched(spark, paths[0]).count() == 0
