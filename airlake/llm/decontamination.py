@@ -9,20 +9,22 @@ over the whole item.
 
 Windows start at every word of items and documents. How many walks that takes depends on the items:
 walks are added until, of copies with as many edits as are allowed, the share ``TARGET_RECALL`` is
-found in each class of item lengths.
+found in each class of item lengths. Items too short for such windows are searched as they are.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from airlake.llm.common import text_slices, whole_text
+from airlake.llm.common import text_slices, whole_text, written
 
 STEPS = 36
 SAMPLED = 10
@@ -35,9 +37,13 @@ LONG_STEPS = 160
 AGREEMENT = 0.42
 #: Bytes of an item that follow the start of an indexed window at least, or half of a short item.
 LEAST_REST = 50
-#: Shorter items can't be told from ordinary text and are never reported.
-LEAST_CHARS = 40
+#: Bytes from which on items are found in spite of edits. Shorter ones are found where all their words stand unchanged.
+LEAST_EDITED = 40
+#: Bytes under which items can't be told from ordinary text; they are never reported.
+LEAST_SEARCHED = 16
 BLOCK_BYTES = 4 << 20
+#: Windows that are read side by side; so many fit into a core's own cache.
+WALKERS = 1 << 14
 SPACE = 32
 #: ASCII letters in lower case, white space and the zero byte as blanks; other bytes as they are.
 PLAIN = bytes(SPACE if 9 <= b <= 13 or b == 0 else b for b in bytes(range(256)).lower())
@@ -90,7 +96,8 @@ class PassageFinder:
         self.samples = [set(random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(MOST_WALKS)]
         self.max_edits = max_edits
         plain = [(r.item_id, (r.text or "").encode().translate(PLAIN).strip()) for r in items]
-        self.items = [(i, t) for i, t in plain if len(t) >= LEAST_CHARS]
+        self.items = [(i, t) for i, t in plain if len(t) >= LEAST_EDITED]
+        self.short: ahocorasick.Automaton | None = None
         self.text = np.frombuffer(b"".join(t + b"\0" for _, t in self.items) + b"\0", dtype=np.uint8)
         self.begins = np.cumsum([0, *(len(t) + 1 for _, t in self.items)])
         starts = word_starts(self.text)
@@ -102,6 +109,18 @@ class PassageFinder:
         self.index: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self._add_walks(starts, random)
         self.moves = self.moves[:len(self.index)]
+        self._add_short_items([(i, t) for i, t in plain if LEAST_SEARCHED <= len(t) < LEAST_EDITED])
+
+    def _add_short_items(self, items: list[tuple[int, bytes]]) -> None:
+        numbers: dict[bytes, list[int]] = {}
+        for n, (_, passage) in enumerate(items, len(self.items)):
+            numbers.setdefault(passage, []).append(n)
+        self.items += items
+        if numbers:
+            self.short = ahocorasick.Automaton()
+            for passage, which in numbers.items():
+                self.short.add_word(passage.decode("latin-1"), (len(passage), which))  # a character for each byte
+            self.short.make_automaton()
 
     def _add_walks(self, starts: np.ndarray, random: np.random.Generator) -> None:
         """Index the items by as many walks as the target recall takes."""
@@ -117,17 +136,24 @@ class PassageFinder:
             seen[keys >> np.uint64(44)] = True
             self.index.append((seen, keys, places))
             found[[row for row, n in self.find(copies, len(self.index) - 1) if n == tried[row]]] = True
+        if len(found) and found.mean() < TARGET_RECALL:
+            logging.getLogger(__name__).warning(
+                "%d walks find %.0f%% of the passages with as many edits as are allowed", len(self.index), 100 * found.mean())
 
     def _embedded(self, text: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the sampled places of each window's embedding, and the last byte read."""
-        at, key, read = starts.copy(), np.zeros(len(starts), dtype=np.uint64), text[:0]
-        for step in range(STEPS):
-            read = text.take(at)
-            if step in self.samples[walk]:
-                key = (key ^ read) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-            at += self.moves[walk, step].take(read)
-        return key * np.uint64(0x9E3779B97F4A7C15), read
+        keys, last = np.zeros(len(starts), dtype=np.uint64), np.zeros(len(starts), dtype=np.uint8)
+        for begin in range(0, len(starts), WALKERS):
+            at, key = starts[begin:begin + WALKERS].copy(), keys[begin:begin + WALKERS]
+            for step in range(max(self.samples[walk]) + 1):
+                read = text.take(at, mode="clip")  # no place is beyond the end, so nothing needs to be checked
+                if step in self.samples[walk]:
+                    key ^= read
+                    key *= np.uint64(0x9E3779B97F4A7C15)
+                    key ^= key >> np.uint64(29)
+                at += self.moves[walk, step].take(read, mode="clip")
+            last[begin:begin + WALKERS] = read
+        return keys * np.uint64(0x9E3779B97F4A7C15), last
 
     def _agreement(self, text: np.ndarray, at: np.ndarray, place: np.ndarray, walk: int) -> np.ndarray:
         """Share of places in which the embeddings of text and item windows agree, up to the item's end."""
@@ -146,8 +172,7 @@ class PassageFinder:
         ends = offsets[1:] - offsets[0]
         text = np.frombuffer(joined + bytes(LONG_STEPS), dtype=np.uint8)
         starts = word_starts(text[:len(joined)])
-        found: dict[tuple[int, int], int] = {}
-        checked: set[tuple[int, int, int]] = set()
+        hits = [np.empty((3, 0), dtype=np.int64)]  # text, item, and where the item would begin
         for walk, (seen, known, places) in enumerate(self.index[first_walk:], first_walk):
             keys, _ = self._embedded(text, starts, walk)
             maybe = np.flatnonzero(seen[keys >> np.uint64(44)])
@@ -158,17 +183,34 @@ class PassageFinder:
             alike = self._agreement(text, at, place, walk) >= AGREEMENT
             at, place = at[alike], place[alike]
             item = np.searchsorted(self.begins, place, "right") - 1
-            candidates = zip(np.searchsorted(ends, at, "right").tolist(), item.tolist(), (at - place + self.begins[item]).tolist())
-            for row, n, begin in candidates:
-                if (row, n, begin) in checked or found.get((row, n)) == 0:
-                    continue
-                checked.add((row, n, begin))
-                passage = self.items[n][1]
-                slack = int(self.max_edits * len(passage))
-                part = joined[max(begin - slack, int(ends[row - 1]) if row else 0):min(begin + len(passage) + slack, int(ends[row]))]
-                distance = 0 if passage in part else edit_distance_within(passage, part)
-                if distance <= slack:
-                    found[row, n] = min(distance, found.get((row, n), distance))
+            hits.append(np.stack([np.searchsorted(ends, at, "right"), item, at - place + self.begins[item]]))
+        return self._checked(joined, ends, np.concatenate(hits, axis=1)) | self._unchanged(joined, ends)
+
+    def _unchanged(self, joined: bytes, ends: np.ndarray) -> dict[tuple[int, int], int]:
+        """The short items whose words stand in a text one after the other."""
+        found: dict[tuple[int, int], int] = {}
+        for last, (size, which) in self.short.iter(joined.decode("latin-1")) if self.short else ():
+            begin, end = last + 1 - size, last + 1
+            row = int(np.searchsorted(ends, begin, "right"))
+            first = int(ends[row - 1]) if row else 0
+            if end <= ends[row] and (begin == first or joined[begin - 1] == SPACE) and (end == ends[row] or not joined[end:end + 1].isalnum()):
+                found |= {(row, n): 0 for n in which}
+        return found
+
+    def _checked(self, joined: bytes, ends: np.ndarray, hits: np.ndarray) -> dict[tuple[int, int], int]:
+        """Exact edit distances of the candidates. Those that begin close together are looked at as one stretch."""
+        row, item, begin = hits = hits[:, np.lexsort(hits[::-1])]
+        slack = (self.max_edits * (np.diff(self.begins) - 1)).astype(int)
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(begin) > slack[item[1:]])
+        found: dict[tuple[int, int], int] = {}
+        for first, last in zip(np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(row)) - 1):
+            r, n = int(row[first]), int(item[first])
+            passage = self.items[n][1]
+            part = joined[max(int(begin[first] - slack[n]), int(ends[r - 1]) if r else 0):min(int(begin[last] + slack[n]) + len(passage), int(ends[r]))]
+            distance = 0 if passage in part else edit_distance_within(passage, part)
+            if distance <= slack[n]:
+                found[r, n] = min(distance, found.get((r, n), distance))
         return found
 
 
@@ -185,7 +227,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     """Pairs of documents and the benchmark items that they contain.
 
     Returns doc_id, item_id, edits (of bytes, ignoring the case of A-Z and the kind of white space)
-    and item_bytes; ``max_edits`` limits edits as a share of the item. Documents without such
+    and item_bytes; ``max_edits`` limits edits as a share of the item. Items under ``LEAST_EDITED``
+    bytes are found unchanged only, those under ``LEAST_SEARCHED`` never. Documents without such
     passages have no row. Null texts contain nothing. Rows that repeat a doc_id or an item_id are
     reported each.
     """
@@ -209,8 +252,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, max_edits: float =
         return texts.mapInArrow(search, schema)
 
     found = documents.sparkSession.createDataFrame([], schema)
-    for finder in _finders(benchmark, max_edits):
-        found = found.unionByName(searched(finder))
+    for n, finder in enumerate(_finders(benchmark, max_edits)):
+        found = (written(found) if n else found).unionByName(searched(finder))  # only one block is held at a time
     return found
 
 
@@ -227,6 +270,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, max_edits: flo
 
         return rest.mapInArrow(clean, rest.schema)
 
-    for finder in _finders(benchmark, max_edits):
-        documents = cleaned(finder, documents)
+    for n, finder in enumerate(_finders(benchmark, max_edits)):
+        documents = cleaned(finder, written(documents) if n else documents)
     return documents

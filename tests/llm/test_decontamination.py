@@ -1,5 +1,6 @@
 import random
 
+from airlake.llm import decontamination
 from airlake.llm.decontamination import drop_contaminated, edit_distance_within, find_passages
 
 
@@ -65,3 +66,36 @@ def test_odd_rows_and_other_columns_survive(spark, documents, prose):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "clean"), (5, None), (6, "too short")]
     assert find_passages(documents([]), items).count() == 0 and drop_contaminated(docs, benchmark(spark, [])).count() == 5
+
+
+def test_pairs_equal_a_search_of_all_pairs(spark, documents, prose):
+    r = random.Random(8)
+    items = [(i, prose(r.randrange(12, 50), 5000 + i)) for i in range(30)]
+    rows = [(i, " ".join([prose(40, 6000 + i), *(edited(items[n][1], r.choice((0, 0.05, 0.3)), r) for n in r.sample(range(30), 2)), prose(20, i)])) for i in range(40)]
+
+    def plain(text):
+        return " ".join(text.lower().split()).encode()
+
+    # Texts have single blanks here, so that both searches see the same bytes.
+    items, rows = ([(i, plain(t).decode()) for i, t in table] for table in (items, rows))
+    slow = {(d, i): edit_distance_within(item.encode(), text.encode()) for d, text in rows for i, item in items}
+    allowed = {pair: n for pair, n in slow.items() if n <= int(0.2 * len(items[pair[1]][1]))}
+    found = {(p.doc_id, p.item_id): p.edits for p in find_passages(documents(rows), benchmark(spark, items)).collect()}
+    assert found.items() <= allowed.items() and len(found) >= 0.98 * len(allowed)
+
+
+def test_short_items_are_found_where_their_words_stand_unchanged(spark, documents, prose):
+    items = benchmark(spark, [(1, "Who built the tower?"), (2, "who built the tower?"), (3, "the old stone bridge")])
+    docs = documents([(1, "Q: who built\nthe tower? Nobody."), (2, "who built the towers"), (3, "the old stone bridges"), (4, "The old stone bridge"),
+                      (5, "the old"), (6, " stone bridge"), (7, prose(2000, 1) + " the old stone bridge, " + prose(90_000, 2))])
+    found = {(p.doc_id, p.item_id, p.edits) for p in find_passages(docs, items).collect()}
+    assert found == {(1, 1, 0), (1, 2, 0), (4, 3, 0), (7, 3, 0)}
+    assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {2, 3, 5, 6}
+
+
+def test_blocks_of_the_benchmark_find_the_same_passages(spark, documents, prose, monkeypatch):
+    items = benchmark(spark, [(i, prose(40, 7000 + i)) for i in range(8)])
+    docs = documents([(i, prose(50, i) + " " + prose(40, 7000 + i)) for i in range(12)])
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 600)
+    assert sorted((p.doc_id, p.item_id) for p in find_passages(docs, items).collect()) == [(i, i) for i in range(8)]
+    assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {8, 9, 10, 11}
