@@ -26,15 +26,15 @@ from pyspark.sql import functions as F
 
 from airlake.llm.common import text_slices, whole_text, written
 
-STEPS = 36
-SAMPLED = 10
+STEPS = 40
+SAMPLED = 12
 TARGET_RECALL = 0.95
 MOST_WALKS = 32
 #: Edited copies that are tried for each length class.
 TRIED = 300
 #: Steps of the longer walks, and the share of their places in which a passage agrees at least.
 LONG_STEPS = 160
-AGREEMENT = 0.42
+AGREEMENT = 0.38
 #: Bytes of an item that follow the start of an indexed window at least, or half of a short item.
 LEAST_REST = 50
 #: Bytes from which on items are found in spite of edits. Shorter ones are found where all their words stand unchanged.
@@ -44,6 +44,8 @@ LEAST_SEARCHED = 16
 BLOCK_BYTES = 4 << 20
 #: Windows that are read side by side; so many fit into a core's own cache.
 WALKERS = 1 << 14
+#: Pieces of items that are compared side by side.
+PIECES = 1 << 11
 SPACE = 32
 #: ASCII letters in lower case, white space and the zero byte as blanks; other bytes as they are.
 PLAIN = bytes(SPACE if 9 <= b <= 13 or b == 0 else b for b in bytes(range(256)).lower())
@@ -72,6 +74,28 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def piece_distances(items: np.ndarray, place: np.ndarray, width: np.ndarray, text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """As ``edit_distance_within``, side by side for pieces of up to 64 bytes, each within ``length`` bytes of text."""
+    lanes, one = np.arange(len(place)) * 256, np.uint64(1)
+    places = np.zeros(len(place) * 256, dtype=np.uint64)
+    for i in range(int(width.max())):
+        here = i < width
+        places[(lanes + items.take(place + i, mode="clip"))[here]] |= one << np.uint64(i)
+    up, down = np.full(len(place), ~np.uint64(0)), np.zeros(len(place), dtype=np.uint64)
+    last, distance = (width - 1).astype(np.uint64), width.copy()
+    best = distance.copy()
+    for i in range(length):
+        same = places.take(lanes + text.take(start + i, mode="clip"))
+        vertical = same | down
+        level = (((same & up) + up) ^ up) | same
+        more, less = down | ~(level | up), up & level
+        distance += (more >> last & one).view(np.int64) - (less >> last & one).view(np.int64)
+        np.minimum(best, distance, out=best)
+        more, less = more << one, less << one
+        up, down = less | ~(vertical | more), more & vertical
+    return best
+
+
 def word_starts(text: np.ndarray) -> np.ndarray:
     filled = text != SPACE
     return np.flatnonzero(filled & np.concatenate([[True], ~filled[:-1]]))
@@ -197,17 +221,35 @@ class PassageFinder:
                 found |= {(row, n): 0 for n in which}
         return found
 
+    def _least_edits(self, text: np.ndarray, item: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Edits that turn an item into a part of a stretch of text at least: the sum of those of its pieces."""
+        size = np.diff(self.begins) - 1
+        pieces = -(-size // 64)
+        order = np.argsort((right - left), kind="stable")  # stretches of like length are read side by side
+        of = np.repeat(order, pieces[item[order]])
+        number = np.arange(len(of)) - np.repeat(np.cumsum(pieces[item[order]]) - pieces[item[order]], pieces[item[order]])
+        width = (size // pieces)[item[of]]
+        place = self.begins[item[of]] + number * width
+        edits = np.empty(len(of))
+        for begin in range(0, len(of), PIECES):
+            part = slice(begin, begin + PIECES)
+            edits[part] = piece_distances(self.text, place[part], width[part], text, left[of[part]], int((right - left)[of[part]].max()))
+        return np.bincount(of, weights=edits, minlength=len(item))
+
     def _checked(self, joined: bytes, ends: np.ndarray, hits: np.ndarray) -> dict[tuple[int, int], int]:
         """Exact edit distances of the candidates. Those that begin close together are looked at as one stretch."""
         row, item, begin = hits = hits[:, np.lexsort(hits[::-1])]
         slack = (self.max_edits * (np.diff(self.begins) - 1)).astype(int)
         new = np.ones(len(row), dtype=bool)
         new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(begin) > slack[item[1:]])
+        first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(row)) - 1
+        row, item = row[first], item[first]
+        left = np.maximum(begin[first] - slack[item], np.append(0, ends)[row])
+        right = np.minimum(begin[last] + slack[item] + np.diff(self.begins)[item] - 1, ends[row])
+        near = self._least_edits(np.frombuffer(joined, dtype=np.uint8), item, left, right) <= slack[item]
         found: dict[tuple[int, int], int] = {}
-        for first, last in zip(np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(row)) - 1):
-            r, n = int(row[first]), int(item[first])
-            passage = self.items[n][1]
-            part = joined[max(int(begin[first] - slack[n]), int(ends[r - 1]) if r else 0):min(int(begin[last] + slack[n]) + len(passage), int(ends[r]))]
+        for r, n, start, stop in zip(*(x[near].tolist() for x in (row, item, left, right))):
+            passage, part = self.items[n][1], joined[start:stop]
             distance = 0 if passage in part else edit_distance_within(passage, part)
             if distance <= slack[n]:
                 found[r, n] = min(distance, found.get((r, n), distance))

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from airlake.llm import decontamination
 from airlake.llm.decontamination import drop_contaminated, edit_distance_within, find_passages
 
@@ -32,6 +34,14 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance_within(item, text) == slow_distance(item, text)
 
 
+def test_distances_of_pieces_equal_the_full_table():
+    r = np.random.default_rng(5)
+    items, text = (r.integers(97, 100, n).astype(np.uint8) for n in (400, 900))
+    place, start, width = r.integers(0, 330, 50), r.integers(0, 700, 50), r.integers(1, 65, 50)
+    found = decontamination.piece_distances(items, place, width, text, start, 150)
+    assert found.tolist() == [slow_distance(bytes(items[p:p + w]), bytes(text[s:s + 150])) for p, s, w in zip(place, start, width)]
+
+
 def test_passages_are_found_and_clean_documents_left_alone(spark, documents, prose):
     r = random.Random(2)
     items = [(i, prose(r.randrange(20, 60), 1000 + i)) for i in range(60)]
