@@ -242,7 +242,7 @@ class PassageFinder:
         slack = (self.max_edits * (np.diff(self.begins) - 1)).astype(int)
         new = np.ones(len(row), dtype=bool)
         new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(begin) > slack[item[1:]])
-        first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(row)) - 1
+        first, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(new)])
         row, item = row[first], item[first]
         left = np.maximum(begin[first] - slack[item], np.append(0, ends)[row])
         right = np.minimum(begin[last] + slack[item] + np.diff(self.begins)[item] - 1, ends[row])
