@@ -4,13 +4,16 @@ Long lines are first cut into shorter ones at the ends of sentences, so that a w
 passage also where whole paragraphs stand in one line. Whether a line is cut at a place depends only
 on the characters just before it; copies of a passage are so cut alike wherever they stand.
 
-Every run of three consecutive lines is hashed; a text of fewer lines is one window as a whole. A window that occurs more than once in the whole
-collection stays where it occurs first, by doc_id and position; the lines that later occurrences
-cover are removed. Overlapping windows merge, so a repeated passage of any length goes whole.
+Every run of three consecutive lines with a word in it is hashed; a text of fewer lines is one window
+as a whole. A window that occurs more than once in the whole collection stays where it occurs first, by
+doc_id and position; the lines that later occurrences cover are removed. Overlapping windows merge, so a repeated passage of any length goes whole.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from airlake.llm.common import whole_text, written
 WINDOW = 3
 #: Before a line break, and before a blank after a sentence of 20 characters or more.
 LINE_START = r"(?=[\n ])(?:(?=\n)|(?<=[.!?])(?<=[^.!?\n]{20}[.!?]{1,3}))"
+BLANKS = " \t\n\v\f\r"
 OWN = ["_text_hash", "_covered", "_lines", "_from", "_to"]
 
 
@@ -32,20 +36,20 @@ def _unparted(line: Column) -> Column:
 
 
 def _window_hashes(lines: Column) -> Column:
-    """Two 64-bit hashes of each window, so that different lines never meet by chance."""
+    """Two 64-bit hashes of each window, so that different lines never meet by chance; null if all lines are blank."""
     def hashed(start: Column) -> Column:
         window = [F.get(lines, start + i) for i in range(WINDOW)]
-        return F.struct(F.xxhash64(*window).alias("h1"), F.xxhash64(F.lit(1), *reversed(window)).alias("h2"))
+        worded = reduce(or_, (F.coalesce(F.btrim(line, F.lit(BLANKS)) != "", F.lit(False)) for line in window))
+        return F.when(worded, F.struct(F.xxhash64(*window).alias("h1"), F.xxhash64(F.lit(1), *reversed(window)).alias("h2")))
 
-    return F.when((F.size(lines) >= WINDOW) | F.exists(lines, lambda line: F.trim(line) != ""),
-                  F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - F.lit(WINDOW), F.lit(0))), hashed))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(lines) - F.lit(WINDOW), F.lit(0))), hashed)
 
 
 def later_windows(documents: DataFrame) -> DataFrame:
     """(doc_id, _text_hash, position) of every window that also occurs earlier."""
     windows = written(
         documents.select("doc_id", F.xxhash64(whole_text()).alias("_text_hash"), F.transform(_lines(), _unparted).alias("lines"))
-        .select("doc_id", "_text_hash", F.posexplode(_window_hashes(F.col("lines"))).alias("position", "window"))
+        .select("doc_id", "_text_hash", F.posexplode(_window_hashes(F.col("lines"))).alias("position", "window")).filter("window is not null")
         .select("doc_id", "_text_hash", "position", "window.*"))
     place = F.struct("doc_id", "_text_hash", "position")
     repeated = (windows.groupBy("h1", "h2").agg(F.count("*").alias("times"), F.min(place).alias("first"))
@@ -60,7 +64,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     Returns every row and column, with ``text`` cleaned and two columns added (or replaced, if the
     input has them): n_lines, the lines the text had once long ones were cut, and removed_lines. What
     stays keeps its line breaks and blanks. Texts of fewer than three lines go only if the whole text
-    occurs earlier as such. A null text stays null and has one (empty) line. Rows that repeat both
+    occurs earlier as such. Blank lines go only with lines that have words. A null text stays null and has one (empty) line. Rows that repeat both
     doc_id and text are one document and are treated alike; null doc_ids come first in the order.
     """
     starts = F.col("_covered")

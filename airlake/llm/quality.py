@@ -26,8 +26,9 @@ LABELLERS = {
     "repeated_neighbours": (0.05, 0.2),  # words that equal the one before
     "repeated_words": (0.8, 0.93),  # words that occurred before, among the first thousand and each next
     "repeated_lines": (0.3, 0.5),  # lines that occurred before
-    "word_bytes": (14.0, 25.0),  # bytes in a word on average
+    "word_bytes": (14.0, 25.0),  # bytes in a word on average; open for scripts that set no blanks between words
 }
+UNKNOWN_WORD_BYTES = 19.5
 GOOD, POOR, ABSTAIN = 1, 0, 2
 WORD_BLOCK = 1000
 
@@ -47,6 +48,17 @@ LONE_SYMBOLS = {bytes([c]) for c in range(33, 127) if not chr(c).isalnum()}
 SYMBOLS = _others(b"".join(LONE_SYMBOLS))
 CAPITALS = _others(bytes(range(65, 91)))
 LETTERS = _others(bytes([*range(65, 91), *range(97, 123)]))
+#: First bytes of all characters, and of those of three bytes or more, such as Chinese, Japanese and Thai ones.
+FIRST_BYTES = _others(bytes([*range(128), *range(0xC0, 256)]))
+WIDE = _others(bytes(range(0xE0, 256)))
+
+
+def word_bytes(text: bytes, words: list[bytes]) -> float:
+    """Average length of the words, or a length that tells nothing where most characters are wide."""
+    average = sum(map(len, words)) / len(words)
+    if average > LABELLERS["word_bytes"][0] and 2 * len(text.translate(None, WIDE)) > len(text.translate(None, FIRST_BYTES)):
+        return UNKNOWN_WORD_BYTES
+    return average
 
 
 def measurements(text: bytes) -> list[float]:
@@ -62,7 +74,7 @@ def measurements(text: bytes) -> list[float]:
         sum(map(bytes.__eq__, words, words[1:])) / len(words),
         1 - sum(len(set(b)) for b in blocks) / len(words),
         1 - len(set(lines)) / len(lines),
-        sum(map(len, words)) / len(words),
+        word_bytes(text, words),
     ]
 
 

@@ -1,8 +1,8 @@
 """Toxicity by a weighted grammar of clauses.
 
 Words become symbols: insults, harm, intent, targets, negations and reporting verbs. A cascade of
-finite-state transducers then rewrites each clause: harm after intent becomes a threat, what is
-negated becomes harmless, what is reported counts less, what is aimed at someone counts more, and
+finite-state transducers then rewrites each clause: harm after intent, and harm that readers are told to
+do themselves, become a threat, what is negated becomes harmless, what is reported counts less, what is aimed at someone counts more, and
 the last machine weighs what is left. The machines are composed into one before any text is read.
 
 Which words insult is learned from labelled documents, beside a short list of plain ones: words,
@@ -24,25 +24,28 @@ from pyspark.sql import functions as F
 
 from airlake.llm.common import whole_text, written
 
-WORD, END, TARGET, NOT, SAID, INTENT, HARM, INSULT, THREAT, REPORTED, AIMED = range(11)
-SYMBOLS = range(11)
-TOKENS = re.compile(r"[^\W\d_]+|[.!?;\n]")
+WORD, END, TARGET, NOT, SAID, INTENT, SELF, HARM, INSULT, THREAT, REPORTED, AIMED = range(12)
+SYMBOLS = range(12)
+#: Words, contracted negations whole, and the marks that end a clause.
+TOKENS = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t\b)?|[.!?;\n]")
 
 #: Words of each symbol, in English, German, Spanish and French.
 VOCABULARY = {
     END: ". ! ? ; \n",
-    TARGET: "you your he she they him her them du dich ihr tú usted ellos tu vous ils",
-    NOT: "not never no isn aren nicht kein keine nunca jamás pas jamais",
+    TARGET: "you your he she they him her them dich dir ihr tú usted ellos tu vous ils",
+    NOT: "not never no cannot nicht kein keine nunca jamás pas jamais",
     SAID: "said says called calls wrote claimed quoted sagte nannte dijo llamó dit appelé",
-    INTENT: "will gonna shall should must werde voy vais",
+    INTENT: "will going gonna shall should must werde voy vais",
+    SELF: "yourself yourselves",
     HARM: "kill hurt beat burn shoot stab destroy töten matar tuer",
     INSULT: "idiot moron scum trash stupid pathetic worthless loser disgusting",
 }
+CONTRACTED = ("n't", "n’t")
 WEIGHTS = {INSULT: 1.0, THREAT: 1.5, REPORTED: 0.3, AIMED: 1.5}
 STEM_LETTERS = range(4, 8)
 #: Log-likelihood ratio, in nats, from which a word or stem counts as an insult.
 LEAST_EVIDENCE = 15.0
-LEAST_HOLDERS = 3
+LEAST_HOLDERS = 5
 #: Toxic documents for each clean one.
 LEAST_RATIO = 30
 REMEMBERED_WORDS = 500_000
@@ -78,7 +81,8 @@ def composed(first: Machine, second: Machine) -> Machine:
 
 def clause_grammar() -> Machine:
     grammar = rewriting(INTENT, 4, {HARM: THREAT})
-    for machine in (rewriting(NOT, 3, {INSULT: WORD, THREAT: WORD}),
+    for machine in (rewriting(HARM, 1, {SELF: THREAT}),
+                    rewriting(NOT, 5, {INSULT: WORD, THREAT: WORD}),
                     rewriting(SAID, 6, {INSULT: REPORTED, THREAT: REPORTED}),
                     rewriting(TARGET, 4, {INSULT: AIMED, THREAT: AIMED}),
                     {(0, s): (0, s, WEIGHTS.get(s, 0.0)) for s in SYMBOLS}):
@@ -97,7 +101,8 @@ class WordSymbols(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.update(self.fixed)
-        self[word] = s = INSULT if any(t in self.learned for t in terms(word)) else self.fixed.get(word, WORD)
+        self[word] = s = (NOT if word.endswith(CONTRACTED) else INSULT if any(t in self.learned for t in terms(word))
+                          else self.fixed.get(word, WORD))
         return s
 
 

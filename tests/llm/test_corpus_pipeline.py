@@ -23,3 +23,13 @@ def test_stages_decide_in_turn(spark, documents, prose, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
     assert [r.start for r in result] == [0, *np.cumsum([r.n_tokens for r in result])[:-1].tolist()]
     assert {r.doc_id for r in result} == kept[3]
+
+
+def test_near_duplicates_go_by_row(spark, documents, prose):
+    a, b, c = prose(80, 1), prose(80, 2), prose(80, 3)
+    rows = [(1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (5, c), (7, prose(80, 4)), (7, prose(80, 4)), (8, None), (9, "")]
+    found = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted([(1, a), (2, b), (5, c), (7, prose(80, 4)), (8, None)])
+    unnamed = corpus_pipeline.drop_near_duplicates(spark, documents([(None, a), (None, a), (None, b)]), "")
+    assert sorted(r.text for r in unnamed.collect()) == sorted([a, b])
+    assert corpus_pipeline.drop_near_duplicates(spark, documents([]), "").count() == 0

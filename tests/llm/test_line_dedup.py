@@ -4,7 +4,7 @@ from airlake.llm.line_dedup import remove_repeated_lines
 
 
 def brute_force(rows):
-    """Texts by row, after later copies of three-line windows are removed."""
+    """Texts by row, after later copies of three-line windows with a word in them are removed."""
     lines = [(text or "").split("\n") for _, text in rows]
     order = sorted(range(len(rows)), key=lambda i: (rows[i][0] is not None, rows[i][0] or 0))
     seen, cleaned = set(), {}
@@ -12,7 +12,7 @@ def brute_force(rows):
         covered = set()
         for p in range(len(lines[i]) - 2):
             window = tuple(lines[i][p:p + 3])
-            if window in seen:
+            if window in seen and "".join(window).strip():
                 covered |= {p, p + 1, p + 2}
             seen.add(window)
         cleaned[i] = rows[i][1] if not covered else "\n".join(x for p, x in enumerate(lines[i]) if p not in covered)
@@ -22,7 +22,7 @@ def brute_force(rows):
 def test_later_copies_go_and_first_ones_stay(documents):
     passage = "a shared line\nanother one\nand a third\nand a fourth"
     rows = [(5, f"start\n{passage}\nend"), (2, f"{passage}\ntail"), (9, passage), (7, "a shared line\nanother one"), (1, None), (3, ""),
-            (4, "x\nx\nx\nx\nx\ny"), (6, "\n\n\n\n"), (8, f"p\n{passage}\nq\n{passage}\nr"), (10, "k\n" * 5000), (None, "and a third\nand a fourth\nnew")]
+            (4, "x\nx\nx\nx\nx\ny"), (6, "\n\n\n\n"), (11, "gamma\n\n\n\ndelta"), (12, "eps\n \n\t\n\nzeta"), (13, "eta\n \n\t\n\ntheta"), (8, f"p\n{passage}\nq\n{passage}\nr"), (10, "k\n" * 5000), (None, "and a third\nand a fourth\nnew")]
     found = remove_repeated_lines(documents(rows))
     assert sorted([(r.doc_id, r.text) for r in found.collect()], key=str) == sorted(brute_force(rows), key=str)
     counts = {r.doc_id: (r.n_lines, r.removed_lines) for r in found.collect()}

@@ -1,5 +1,7 @@
 """The damaged texts are made up for the test."""
 
+import random
+
 import numpy as np
 
 from airlake.llm.quality import ABSTAIN, GOOD, POOR, estimate_posteriors, keep_good, score_quality
@@ -20,6 +22,15 @@ def test_damaged_documents_go_and_clean_ones_stay(documents, prose):
     assert sum(not found[1000 + i] for i in range(60)) >= 57
 
 
+def test_scripts_without_blanks_are_kept(documents, prose):
+    r = random.Random(2)
+    chinese = ["".join(chr(r.randrange(0x4E00, 0x5000)) + r.choice(["", "", "", "", "", "、", "。\n"]) for _ in range(300)) for _ in range(30)]
+    rows = [(i, prose(40 + i, i)) for i in range(200)] + [(1000 + i, damaged(prose(120, 500 + i), i % 5)) for i in range(40)]
+    rows += [(2000 + i, t) for i, t in enumerate(chinese)]
+    found = {r.doc_id: r.kept for r in score_quality(documents(rows)).collect()}
+    assert all(found[2000 + i] for i in range(30)) and sum(found[1000 + i] for i in range(40)) <= 2
+
+
 def test_posteriors_weigh_labellers_by_their_accuracy():
     g, p, a = GOOD, POOR, ABSTAIN
     patterns = np.array([[g, g, g], [p, g, g], [g, p, g], [g, g, p], [p, p, g], [a, a, a]])

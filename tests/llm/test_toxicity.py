@@ -18,6 +18,9 @@ def test_grammar_reads_clauses():
     assert weight("we will hurt everyone")[0] > 1 and weight("it may hurt a bit") == (0.0, 0)
     assert weight("this is not true. idiot")[0] == plain  # negation ends with its clause
     assert weight("idiot. moron! fine") == (2.0, 2)
+    assert weight("I am going to kill you")[0] == weight("we will hurt everyone")[0] == weight("kill yourself")[0] > 1
+    assert weight("I don't think he is stupid") == weight("it isn’t pathetic") == weight("don't kill yourself") == (0.0, 0)
+    assert weight("un bruit du stupid moteur")[0] == plain  # a French article, not a German address
     assert weight("") == (0.0, 0)
     assert weight("what a blarghous thing", ["blar"])[0] == 1.0
 
