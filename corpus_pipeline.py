@@ -22,10 +22,16 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    others = written(groups.filter("doc_id != component_id").select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates, the row with the smallest doc_id; null ids come last, and of equal ids one row stays.
+
+    Rows are told apart by a number of their own, so that texts which share a doc_id are judged each.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    stay = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(place).alias("first")).select("first._row"))
+    return numbered.join(stay, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
