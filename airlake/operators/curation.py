@@ -68,8 +68,8 @@ def curated_measurements(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the same result in plain SQL
 
-_CLEAN = "nullif(nullif(nullif(nullif(nullif(regexp_replace({x}, '^[\\s\\p{{Z}}\\x0B\\x85]+|[\\s\\p{{Z}}\\x0B\\x85]+$', '', 'g'), 'nan'), 'NaN'), 'None'), 'NULL'), '')"
-_DIGITS = "regexp_extract(" + _CLEAN.format(x="med_concentracion_estandar") + ", '^[^\\s\\p{Z}\\x0B\\x85]+')"
+CLEAN_TEXT_SQL = "nullif(nullif(nullif(nullif(nullif(regexp_replace({x}, '^[\\s\\p{{Z}}\\x0B\\x85]+|[\\s\\p{{Z}}\\x0B\\x85]+$', '', 'g'), 'nan'), 'NaN'), 'None'), 'NULL'), '')"
+_DIGITS = "regexp_extract(" + CLEAN_TEXT_SQL.format(x="med_concentracion_estandar") + ", '^[^\\s\\p{Z}\\x0B\\x85]+')"
 _TIME = """date_trunc('second', try_strptime(
       regexp_replace(regexp_replace(regexp_replace(regexp_replace({x}, ' ene ', ' Jan ', 'i'), ' abr ', ' Apr ', 'i'), ' ago ', ' Aug ', 'i'), ' dic ', ' Dec ', 'i'),
       ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M', '%Y-%m-%d', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M',
@@ -77,8 +77,8 @@ _TIME = """date_trunc('second', try_strptime(
 
 CURATED_MEASUREMENTS_SQL = f"""
 WITH texts AS (
-  SELECT {_CLEAN.format(x='estacion_id')} AS station, upper({_CLEAN.format(x='msfl_code')}) AS msfl_code, {_DIGITS} AS digits,
-         {_CLEAN.format(x='med_fecha_inicio')} AS inicio, {_CLEAN.format(x='med_fecha_final')} AS final
+  SELECT {CLEAN_TEXT_SQL.format(x='estacion_id')} AS station, upper({CLEAN_TEXT_SQL.format(x='msfl_code')}) AS msfl_code, {_DIGITS} AS digits,
+         {CLEAN_TEXT_SQL.format(x='med_fecha_inicio')} AS inicio, {CLEAN_TEXT_SQL.format(x='med_fecha_final')} AS final
   FROM medicion_raw),
 numbers AS (
   SELECT *, CASE WHEN contains(digits, '.') OR digits LIKE '%,%,%' THEN replace(digits, ',', '') ELSE replace(digits, ',', '.') END AS number FROM texts),

@@ -75,6 +75,12 @@ def over_limit(limits: dict[str, float]) -> Column:
     return F.coalesce(*[F.when(F.col("msfl_code") == code, F.col("concentracion") > limit) for code, limit in limits.items()])
 
 
+def daily_pollution(curated: DataFrame) -> DataFrame:
+    """Number, mean and maximum of each station's measurements of each pollutant, by the date they start on."""
+    return curated.groupBy("estacion_id", "msfl_code", F.to_date("med_fecha_inicio").alias("date")).agg(
+        F.count("*").alias("n_values"), F.avg("concentracion").alias("avg_concentracion"), F.max("concentracion").alias("max_concentracion"))
+
+
 def pollution_episodes(curated: DataFrame, limits: dict[str, float] = DAILY_LIMITS) -> DataFrame:
     """Runs of consecutive days over the limit, per station and pollutant.
 
@@ -112,7 +118,7 @@ SELECT estacion_id, msfl_code, hour_ts, coalesce(x, y) AS concentracion, CASE WH
 FROM measured FULL JOIN modelled USING (estacion_id, msfl_code, hour_ts)
 """
 
-_DAILY_SQL = f"""
+DAILY_MEANS_SQL = f"""
 curated AS ({CURATED_MEASUREMENTS_SQL}),
 daily AS (
   SELECT estacion_id, msfl_code, med_fecha_inicio::DATE AS date, round(avg(concentracion), 6) AS concentracion
@@ -120,7 +126,7 @@ daily AS (
 """
 
 POLLUTION_EPISODES_SQL = f"""
-WITH {_DAILY_SQL},
+WITH {DAILY_MEANS_SQL},
 starts AS (
   SELECT *, date - 1 IS DISTINCT FROM lag(date) OVER (PARTITION BY estacion_id, msfl_code ORDER BY date) AS new
   FROM daily WHERE concentracion > CASE msfl_code WHEN 'PM2.5' THEN 15 ELSE 45 END),
@@ -128,3 +134,9 @@ runs AS (SELECT *, sum(new::INT) OVER (PARTITION BY estacion_id, msfl_code ORDER
 SELECT estacion_id, msfl_code, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days, max(concentracion) AS peak
 FROM runs GROUP BY estacion_id, msfl_code, run
 """
+
+DAILY_POLLUTION_SQL = f"""
+SELECT estacion_id, msfl_code, med_fecha_inicio::DATE AS date, count(*) AS n_values, avg(concentracion) AS avg_concentracion,
+       max(concentracion) AS max_concentracion
+FROM ({CURATED_MEASUREMENTS_SQL}) GROUP BY ALL
+"""

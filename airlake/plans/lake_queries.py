@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import temporal
-from airlake.operators import (curation, filters, measurements, meteo_tables, ordering, payloads, pollution,
+from airlake.operators import (air_reports, curation, filters, measurements, meteo_tables, ordering, payloads, pollution,
                                stations, weather)
 from airlake.plans import curation as rebuilding
 from airlake.sources import weather_api
@@ -315,3 +315,15 @@ def modelled_vs_measured(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def pollution_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
     return pollution.pollution_episodes(_curated(spark, lake_dir))
+
+
+def municipality_air_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return air_reports.municipality_air_report(_curated(spark, lake_dir), _raw(spark, lake_dir))
+
+
+def pollution_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return air_reports.pollution_trend(_curated(spark, lake_dir))
+
+
+def pollution_weather_link(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return air_reports.pollution_weather_link(_curated(spark, lake_dir), station_hour_dedup(spark, lake_dir))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from airlake.operators import air_reports as R
 from airlake.operators import curation as C
 from airlake.operators import measurements as M
 from airlake.operators import meteo_tables as T
@@ -57,6 +58,9 @@ CASES = {
     "modelled_vs_measured": (lq.modelled_vs_measured, A.MODELLED_VS_MEASURED_SQL, (), False),
     "complete_hourly_pollution": (lq.complete_hourly_pollution, A.COMPLETE_HOURLY_POLLUTION_SQL, (), False),
     "pollution_episodes": (lq.pollution_episodes, A.POLLUTION_EPISODES_SQL, (), False),
+    "municipality_air_report": (lq.municipality_air_report, R.MUNICIPALITY_AIR_REPORT_SQL, (), False),
+    "pollution_trend": (lq.pollution_trend, R.POLLUTION_TREND_SQL, (), False),
+    "pollution_weather_link": (lq.pollution_weather_link, R.POLLUTION_WEATHER_LINK_SQL, (), False),
     "rebuild_hourly_table": (lq.rebuild_hourly_table, T.REBUILT_HOURS_SQL, (), False),
 }
 
