@@ -29,9 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, lake_dir: str) ->
     numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = simhash.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    stay = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(F.min(place).alias("first")).select("first._row"))
-    return numbered.join(stay, "_row", "left_semi").select(docs.columns)
+    members = written(groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row"))
+    first = members.groupBy("component_id").agg(F.min(place).alias("first"), F.count("*").alias("size")).filter("size > 1")
+    others = written(members.join(first, "component_id").filter("_row != first._row").select("_row"))
+    return numbered.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
