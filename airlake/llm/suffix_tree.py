@@ -1,34 +1,38 @@
 """Scoring text with probabilistic suffix trees over words and characters.
 
-A word is read after the word before it, wherever that context predicts what follows better than
-plain counts do; such contexts are kept whatever share of the text they make up. They and their
-followers are tables that grow with the collection. Plain word counts are the shortest suffix, and a
-tree over characters spells the words that they don't know.
+A word is read after the words before it. A context of one or more words is kept where it predicts what
+follows better than its own last words do, whatever share of the text it makes up. Contexts and their
+followers are counted in tables that grow with the collection. Plain word counts are the shortest
+suffix, and a tree over characters spells the words that they don't know.
 
 The tree over characters holds every context of up to ``DEPTH`` bytes that makes up at least ``LEAST_SHARE`` of the
-training text, which bounds its size whatever the input. A context whose next-byte distribution
+training words, which bounds its size whatever the input. A context whose next-byte distribution
 diverges from that of its longest shorter suffix keeps a smoothed distribution of its own; the
 others use their suffix's. Contexts of that kind form an automaton: reading a byte leads from the
-longest known suffix of the text so far to the next one.
+longest known suffix of the word so far to the next one.
 
-A text is read as its lower-case words, each followed by a blank, and an end mark. The tree so gives
-every word a probability in its place, known or not. As in Witten-Bell smoothing, a word's
-probability without a context is (count + distinct * tree) / (tokens + distinct). After a context
-that is kept, it is (pairs - DISCOUNT) / occurrences of the context, for pairs seen twice or more,
-and what remains of the context's occurrences is shared out by the probability without it.
+A text is read as its lower-case words and an end. As in Witten-Bell smoothing, a word's probability
+without a context is (count + distinct * spelling) / (tokens + distinct). After a context that is kept,
+it is (count after the context - DISCOUNT) / occurrences of the context, for followers seen twice or
+more, and what remains of the context's occurrences is shared out by the probability after the
+context without its first word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.common import shard_count, text_slices, whole_text, written
+from airlake.llm.phrases import packed, unpacked
 
 DEPTH = 5
 LEAST_SHARE = 5e-5
@@ -36,8 +40,19 @@ LEAST_SHARE = 5e-5
 LEAST_DIVERGENCE = 0.01
 #: Weight of the suffix's distribution, in occurrences of the context.
 SMOOTHING = 4.0
-#: Fewer occurrences of a word after another are left to the shorter suffix, and so is this part of the others.
-LEAST_PAIRS, DISCOUNT = 2, 0.5
+#: Words and runs of words that are seen less often are left to the shorter suffix, and so is this part of the others.
+LEAST_COUNT, DISCOUNT = 2, 0.5
+#: Chances and gains travel as integers, in these parts of a bit and of a nat.
+BIT_PARTS, GAIN_PARTS = 8, 64
+SHARD_BYTES = 8 << 20
+PART_STEP = 0x2545F4914F6CDD1D >> 8
+#: Kinds of blocks beside the counts of runs of words, which are named by their length.
+TEXTS, WORDS = -1, 0
+#: The end of a text counts as a word without letters.
+TEXT_END = ""
+BLOCK = pa.schema([("shard", pa.int64()), ("kind", pa.int32()), ("bucket", pa.int64()), ("numbers", pa.binary()), ("others", pa.binary())])
+SCORES = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                    ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 END = 10
 LANE = 512
 
@@ -50,18 +65,19 @@ def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(marks + marks.join(plain) + marks, dtype=np.uint8), ends
 
 
-def _counted_grams(texts: Iterator[pa.Array]) -> pa.RecordBatch:
-    """Occurrences of each run of ``DEPTH`` + 1 bytes, packed into an integer."""
+def _counted_grams(texts: Iterator[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
+    """Occurrences of each run of ``DEPTH`` + 1 bytes, packed into an integer. Each text comes with its own count."""
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for part in texts:
+    for part, times in texts:
         text, ends = plain_bytes(part)
-        packed = np.zeros(len(text) - DEPTH, dtype=np.int64)
+        runs = np.zeros(len(text) - DEPTH, dtype=np.int64)
         for i in range(DEPTH + 1):
-            packed = packed << 8 | text[i:len(text) - DEPTH + i]
-        counted = np.ones(len(packed), dtype=bool)  # of the marks after a text only the first is part of it
+            runs = runs << 8 | text[i:len(text) - DEPTH + i]
+        counted = np.ones(len(runs), dtype=bool)  # of the marks after a text only the first is part of it
         for i in range(1, DEPTH):
             counted[ends - DEPTH + i] = False
-        new, n = np.unique(packed[counted], return_counts=True)
+        new, same = np.unique(runs[counted], return_inverse=True)
+        n = np.bincount(same, weights=np.repeat(times, np.diff(ends, prepend=0))[counted])
         both, where = np.unique(np.concatenate([grams, new]), return_inverse=True)
         counts = np.bincount(where, weights=np.concatenate([counts, n]), minlength=len(both)).astype(np.int64)
         grams = both
@@ -124,19 +140,33 @@ class SuffixTree:
                 logs[i - DEPTH] = log
         return np.concatenate([np.zeros(DEPTH + 1), np.cumsum(logs.T.ravel(), dtype=np.float64)])
 
-    def token_chances(self, texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each word, and of the end of each text, after what comes before it."""
-        text, ends = plain_bytes(texts)
-        reached, blanks = self.reached(text), np.flatnonzero(text == 32)
-        return 10 ** (reached[blanks + 1] - reached[blanks - word_bytes]), 10 ** (reached[ends + 1] - reached[ends])
+    def spelled(self, words: pa.Array) -> np.ndarray:
+        """Probability of each word by its letters and the blank after it, and of the end of a text."""
+        chances = []
+        for part in text_slices(words):
+            text, ends = plain_bytes(part)
+            reached, size = self.reached(text), pc.binary_length(part).to_numpy()
+            chances.append(reached[ends + (size == 0)] - reached[ends - size - (size > 0)])
+        return 10 ** np.concatenate(chances)
 
 
 def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
-    """Count all of a ``text`` column on the executors and build the tree from the frequent contexts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _counted_grams(part for batch in batches for part in text_slices(batch["text"]))
+    """Count all of a ``text`` column on the executors and build the tree from the frequent contexts.
 
-    grams = written(texts.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
+    A column ``n``, if there is one, says how many times each text counts.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> Iterator[tuple[pa.Array, np.ndarray]]:
+            for batch in batches:
+                first = 0
+                for part in text_slices(batch["text"]):
+                    yield part, batch["n"].to_numpy()[first:first + len(part)]
+                    first += len(part)
+        yield _counted_grams(counted())
+
+    times = F.col("n") if "n" in texts.columns else F.lit(1)
+    counted = texts.select("text", times.cast("bigint").alias("n")).mapInArrow(count, "gram bigint, n bigint")
+    grams = written(counted.groupBy("gram").agg(F.sum("n").alias("n")))
     total = grams.agg(F.sum("n")).first()[0] or 0
     levels = []
     for depth in range(DEPTH + 1):
@@ -157,149 +187,263 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), row[filled.to_numpy(zero_copy_only=False)]
 
 
-def _pairs(row: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word, a hash of it and the word before it, and for every last word, of its text's end after it.
-
-    ``at`` are places in ``hashes``, -1 for unknown words. Returns the hashes and the places of both
-    words; -1 stands for no context and for the end. The ends come after the words.
-    """
-    follows = np.append(False, row[1:] == row[:-1])[:len(row)]
-    before = np.where(follows, np.append(-1, at)[:len(row)], -1)
-    last = at[np.append(~follows[1:], True)[:len(row)]]
-    before, after = np.concatenate([before, last]), np.concatenate([at, np.full(len(last), -1)])
-    known = np.append(hashes, 1).astype(np.int64).view(np.uint64)
-    return (known[before] * np.uint64(0x9E3779B97F4A7C15) + known[after]).view(np.int64), before, after
-
-
-def _kept_contexts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``counts`` with the share that each word, as a context, leaves to the shorter suffix; null if it isn't kept.
-
-    A context is kept if its followers, each predicted from the others, are likelier by
-    ``LEAST_DIVERGENCE`` nats on average than without it.
-    """
-    followers = pairs.filter("first").groupBy(F.col("context").alias("hash")).agg(
-        F.sum("total").alias("again"), F.count("*").alias("kinds"),
-        F.sum(F.col("total") * F.log((F.col("total") - 1 - DISCOUNT) / F.col("chance"))).alias("gain"))
-    left = (F.col("total") - F.col("again") + DISCOUNT * F.col("kinds")) / F.col("total")
-    gain = F.col("gain") - F.col("again") * F.log(F.col("total") - 1) + (F.col("total") - F.col("again")) * F.log(left)
-    return counts.join(followers, "hash", "left").select(
-        "chunk", "word", "hash", "total", F.when(gain >= LEAST_DIVERGENCE * F.col("total"), left).alias("rest"))
-
-
-def score_documents(documents: DataFrame, training: Column) -> DataFrame:
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compress columns of 64-bit integers."""
+    halves = np.array(columns, dtype="<i8").view("<i4").reshape(len(columns), -1, 2)
+    return packed(halves.transpose(0, 2, 1).reshape(2 * len(columns), -1))
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    halves = unpacked(data)
+    return np.ascontiguousarray(halves.reshape(len(halves) // 2, 2, -1).transpose(0, 2, 1)).view("<i8")[:, :, 0]
+
+
+def _pack_words(words: pa.Array) -> bytes:
+    plain = " ".join(words.to_pylist()).encode()
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd").compress(plain, asbytes=True)
+
+
+def _unpack_words(data: bytes) -> pa.Array:
+    plain = pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    return pc.split_pattern(pa.array([plain.decode()], pa.large_string()), " ").flatten().cast(pa.string())
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ mixed >> np.uint64(31)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _runs(buckets: np.ndarray) -> list[tuple[int, slice]]:
+    """The buckets of a sorted array, and where each one stands."""
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return [(int(buckets[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(buckets)])]
+
+
+def _blocks(rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array(column, field.type) for column, field in zip(zip(*rows), BLOCK)] if rows
+                    else [pa.array([], field.type) for field in BLOCK], schema=BLOCK)
+
+
+def _store(buckets: int):
+    """Cut a task's documents into shards: their texts as word numbers, and their words by bucket."""
+    def stored(shard: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.combine_chunks()
+        texts, learned = rows["text"].combine_chunks(), rows["training"].to_numpy()
+        words, row = _words(texts)
+        coded = pa.concat_arrays([words, pa.array([TEXT_END])]).dictionary_encode()
+        numbers, lengths = coded.indices.to_numpy(), np.bincount(row, minlength=len(texts))
+        numbers = np.insert(numbers[:-1], np.cumsum(lengths), numbers[-1])
+        counts = np.bincount(numbers, weights=np.repeat(learned, lengths + 1), minlength=len(coded.dictionary)).astype(np.int64)
+        bucket = _bucket(pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False), buckets)
+        order = pc.sort_indices(pa.table([bucket, coded.dictionary], ["bucket", "word"]),
+                                sort_keys=[("bucket", "ascending"), ("word", "ascending")]).to_numpy()
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        ids = rows["doc_id"]
+        found = [(shard, TEXTS, 0, _pack(place[numbers]), _pack(
+            lengths + 1, learned, ids.is_valid().to_numpy(), ids.fill_null(0).to_numpy()))]
+        vocabulary, counts = coded.dictionary.take(pa.array(order)), counts[order]
+        found += [(shard, WORDS, b, _pack(counts[at]), _pack_words(vocabulary[at])) for b, at in _runs(bucket[order])]
+        yield from _blocks(found).to_batches()
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, shard = [], 0, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                held.append(batch.slice(start, 1000))
+                size += held[-1]["text"].nbytes
+                if size >= SHARD_BYTES:
+                    yield from stored(shard, pa.Table.from_batches(held))
+                    held, size, shard = [], 0, shard + 1
+        if held:
+            yield from stored(shard, pa.Table.from_batches(held))
+    return store
+
+
+def _count_words(buckets: int):
+    """Add up the shards' counts of a bucket's words. Each shard gets the totals and numbers of its own."""
+    def count(rows: pa.Table) -> pa.Table:
+        bucket, shards = rows["bucket"][0].as_py(), rows["shard"].to_pylist()
+        counts = [_unpack(data)[0] for data in rows["numbers"].to_pylist()]
+        coded = pa.concat_arrays([_unpack_words(data) for data in rows["others"].to_pylist()]).dictionary_encode()
+        place = coded.indices.to_numpy()
+        totals = np.bincount(place, weights=np.concatenate(counts), minlength=len(coded.dictionary)).astype(np.int64)
+        numbers = np.where(totals >= LEAST_COUNT, np.arange(len(totals)) * buckets + bucket + 1, 0)
+        found = [(shard, 1, bucket, _pack(totals[own], numbers[own]), None)
+                 for shard, own in zip(shards, np.split(place, np.cumsum([len(c) for c in counts])[:-1]))]
+        learned = totals > 0
+        if learned.any():
+            found.append((None, WORDS, bucket, _pack(totals[learned]), _pack_words(coded.dictionary.filter(pa.array(learned)))))
+        return _blocks(found)
+    return count
+
+
+def _count_runs(length: int, buckets: int):
+    """Add up the shards' counts of a bucket's runs of words, and what they say about their contexts."""
+    def count(rows: pa.Table) -> pa.Table:
+        bucket, shards = rows["bucket"][0].as_py(), rows["shard"].to_pylist()
+        runs = [_unpack(data) if data else np.empty((4, 0), np.int64) for data in rows["numbers"].to_pylist()]
+        asked = [_unpack(data)[0] if data else np.empty(0, np.int64) for data in rows["others"].to_pylist()]
+        context, word, counts, bits = np.concatenate(runs, axis=1)
+        contexts, context = np.unique(np.concatenate([context, *asked]), return_inverse=True)
+        context, places = context[:len(word)], np.split(context[len(word):], np.cumsum([len(a) for a in asked])[:-1])
+        words, word = np.unique(word, return_inverse=True)
+        _, first, same = np.unique(context * max(len(words), 1) + word, return_index=True, return_inverse=True)
+        totals = np.bincount(same, weights=counts, minlength=len(first)).astype(np.int64)
+        often = totals >= LEAST_COUNT
+        numbers = np.where(often, np.arange(len(totals)) * buckets + bucket + 1, 0)
+        totals = np.where(often, totals, 0)
+        of, n = context[first[often]], totals[often]
+        gain = n * (np.log(n - 1 - DISCOUNT) + bits[first[often]] * np.log(2) / BIT_PARTS)
+        again, kinds, gain = (np.bincount(of, weights=w, minlength=len(contexts)) for w in (n, np.ones(len(n)), gain * GAIN_PARTS))
+        said = np.rint([again, kinds, gain]).astype(np.int64)
+        found = []
+        for shard, own, place in zip(shards, np.split(same, np.cumsum([r.shape[1] for r in runs])[:-1]), places):
+            found.append((shard, length, bucket, _pack(totals[own], numbers[own]) if len(own) else None,
+                          _pack(*said[:, place]) if len(place) else None))
+        return _blocks(found)
+    return count
+
+
+class _Shard:
+    """The texts of a shard as word numbers, with the chance of every word as far as the counts are known."""
+
+    def __init__(self, rows: pa.Table, model: Model):
+        rows = rows.sort_by([("kind", "ascending"), ("bucket", "ascending")])
+        self.model, blocks = model, {}
+        for kind, numbers, others in zip(*[rows[name].to_pylist() for name in ("kind", "numbers", "others")]):
+            blocks.setdefault(kind, []).append((numbers, others))
+        (texts, documents), = blocks[TEXTS]
+        self.word, (self.lengths, self.learned, self.named, self.doc_id) = _unpack(texts)[0], _unpack(documents)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        totals, numbers = np.concatenate([_unpack(n) for n, _ in blocks[1]], axis=1)
+        self.total, self.number = totals[self.word], numbers[self.word]
+        vocabulary = pa.concat_arrays([_unpack_words(words) for _, words in blocks[WORDS]])
+        chance = (totals + max(model.distinct, 1) * model.tree.value.spelled(vocabulary)) / max(model.tokens + model.distinct, 1)
+        self.chance = chance[self.word]
+        # Of the run of words that ends at each place: its number in the collection (0: rare), and its count.
+        self.known, self.seen = self.number, self.total
+        for length in range(2, model.longest + 1):
+            self.ask(length)
+            if length not in blocks:
+                break
+            self.hear(blocks[length])
+
+    def ask(self, length: int) -> None:
+        """Find the runs of ``length`` words to count and their contexts, by bucket."""
+        follows = np.ones(len(self.word), dtype=bool)
+        follows[self.starts] = False
+        self.places = np.flatnonzero(follows & (np.roll(self.known, 1) > 0))  # with a context that is seen again
+        before = self.places - 1
+        _, first, self.context = np.unique(self.known[before], return_index=True, return_inverse=True)
+        self.contexts, self.occurrences = self.known[before][first], self.seen[before][first]
+        # Followers of a context with very many are dealt out to parts, each of which knows its own.
+        parts = self.occurrences // self.model.together + 1
+        self.part_of = np.repeat(np.arange(len(parts)), parts)
+        part = np.arange(len(self.part_of)) - np.repeat(np.cumsum(parts) - parts, parts)
+        keys = self.contexts[self.part_of] + part * PART_STEP
+        bucket = _bucket(keys, self.model.buckets)
+        order = np.argsort(bucket, kind="stable")
+        self.part_of, self.part_key, self.part_bucket = self.part_of[order], keys[order], bucket[order]
+        # A run isn't seen again unless its last words are.
+        self.asked = np.flatnonzero(self.known[self.places] > 0)
+        at, context = self.places[self.asked], self.context[self.asked]
+        _, first, same = np.unique(context * (self.word.max(initial=0) + 1) + self.word[at], return_index=True, return_inverse=True)
+        part = _bucket(self.number[at[first]] + PART_STEP, 1 << 30) % parts[context[first]]
+        keys = self.contexts[context[first]] + part * PART_STEP
+        bucket = _bucket(keys, self.model.buckets)
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        self.same, self.first, self.run_key, self.run_bucket = place[same], first[order], keys[order], bucket[order]
+
+    def questions(self, shard: int, length: int) -> pa.Table:
+        at = self.places[self.asked]
+        counts = np.bincount(self.same, weights=np.repeat(self.learned, self.lengths)[at], minlength=len(self.first)).astype(np.int64)
+        bits = np.rint(-np.log2(self.chance[at[self.first]]) * BIT_PARTS).astype(np.int64)
+        runs = np.array([self.run_key, self.number[at[self.first]], counts, bits])
+        by_bucket = {b: [None, _pack(self.part_key[own])] for b, own in _runs(self.part_bucket)}
+        for b, own in _runs(self.run_bucket):
+            by_bucket[b][0] = _pack(*runs[:, own])
+        return _blocks([(shard, length, b, *found) for b, found in by_bucket.items()])
+
+    def hear(self, answers: list[tuple[bytes, bytes]]) -> None:
+        """Let the contexts that are kept change the chances of the words after them."""
+        totals, numbers = np.concatenate([np.empty((2, 0), np.int64), *[_unpack(n) for n, _ in answers if n]], axis=1)
+        said = np.concatenate([_unpack(others) for _, others in answers if others], axis=1)
+        again, kinds, gain = (np.bincount(self.part_of, weights=s, minlength=len(self.contexts)) for s in said)
+        n = self.occurrences
+        rest = (n - again + DISCOUNT * kinds) / n
+        gain = gain / GAIN_PARTS - again * np.log(n - 1) + (n - again) * np.log(rest)
+        kept = (again > 0) & (gain >= LEAST_DIVERGENCE * n)
+        self.known, self.seen = np.zeros_like(self.known), np.zeros_like(self.seen)
+        at = self.places[self.asked]
+        self.known[at], self.seen[at] = numbers[self.same], totals[self.same]
+        chosen = kept[self.context]
+        at, context = self.places[chosen], self.context[chosen]
+        self.chance[at] = np.maximum(self.seen[at] - DISCOUNT, 0) / n[context] + rest[context] * self.chance[at]
+
+    def scores(self) -> pa.Table:
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, self.starts)
+
+        tokens, distinct = self.model.tokens, self.model.distinct
+        return pa.table([
+            pa.array(self.doc_id, mask=self.named == 0), self.learned > 0, self.lengths, summed((self.total > 0).astype(np.int64)),
+            np.full(len(self.lengths), tokens), summed(np.log10(self.total + 1)) - self.lengths * np.log10(tokens + distinct + 1),
+            summed(np.log10(self.chance))], schema=SCORES)
+
+
+@dataclass(frozen=True)
+class Model:
+    """What every task knows of the collection: its size and the spelling of words."""
+
+    tokens: int
+    distinct: int
+    tree: Broadcast
+    longest: int
+    buckets: int
+    together: int
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for numbers, words in zip(batch["numbers"].to_pylist(), batch["others"].to_pylist()):
+            yield pa.RecordBatch.from_arrays([_unpack_words(words), pa.array(_unpack(numbers)[0])], ["text", "n"])
+
+
+def score_documents(documents: DataFrame, training: Column, longest: int = 3, together: int = 1 << 20) -> DataFrame:
     """Score every text with models of the words and of the characters in the training texts.
 
-    ``training`` is a condition that chooses the rows to learn from (null: don't). Returns doc_id,
-    training, n_tokens (words and one end), n_known (those seen in training), train_tokens,
-    base_score (the words' log10 probability by add-one smoothed counts) and score (the text's log10
-    probability by the suffix trees). Null texts are empty ones. Rows that repeat a doc_id are
-    scored each. Without training rows all words are unknown and all bytes equally likely.
+    ``training`` is a condition that chooses the rows to learn from (null: don't). Contexts have up to
+    ``longest`` - 1 words. Returns doc_id, training, n_tokens (words and one end), n_known (those seen in
+    training), train_tokens, base_score (the words' log10 probability by add-one smoothed counts) and
+    score (the text's log10 probability by the suffix trees). Null texts are empty ones. Rows that repeat
+    a doc_id are scored each. Without training rows all words are unknown and all bytes equally likely.
 
-    The counts of words and of pairs of words grow with the collection, so they are not sent to every
-    task. The documents are dealt into chunks, and each chunk gets the counts of its own words and pairs.
+    The counts of words and of runs of words grow with the collection, so they are not sent to every
+    task. Each shard of documents asks the buckets that count them about its own, one length after the
+    other. A context with more than ``together`` occurrences is spread over several buckets.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"),
-                            F.coalesce(training, F.lit(False)).alias("training"))
-    size, ends = docs.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
-    chunks = shard_count(spark, size or 0, 12 << 20, 1)
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
-
-    def count_words(chunk: pa.Table) -> pa.Table:
-        rows = chunk.combine_chunks().to_batches()[0]
-        totals = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        learned = rows["training"].to_numpy(zero_copy_only=False)
-        first = 0
-        for texts in text_slices(rows["text"]):
-            words, row = _words(texts)
-            part = pa.table({"word": words, "n": learned[first + row].astype(np.int64)}).group_by("word").aggregate([("n", "sum")])
-            totals = pa.concat_tables([totals, part.rename_columns({"n_sum": "n"}).select(["word", "n"])])
-            first += len(texts)
-        totals = totals.group_by("word").aggregate([("n", "sum")])
-        return pa.table({"chunk": pa.repeat(rows["chunk"][0], len(totals)), "word": totals["word"], "n": totals["n_sum"]})
-
-    # A word has at most one row for each chunk.
-    counts = written(docs.groupBy("chunk").applyInArrow(count_words, "chunk int, word string, n bigint")
-                     .selectExpr("chunk", "word", "xxhash64(word) as hash", "n", "sum(n) over (partition by word) as total",
-                                 "row_number() over (partition by word order by chunk) = 1 as first").filter("total > 0"))
-    words, distinct = counts.agg(F.sum("n"), F.count_if("first")).first()
-    tokens = (words or 0) + ends
-    distinct += bool(ends)
-
-    def count_pairs(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        if not chunk.num_rows or not known.num_rows:
-            return PAIRS.empty_table()
-        rows, vocabulary = chunk.combine_chunks().to_batches()[0], known["word"].combine_chunks()
-        learned, found, first = rows["training"].to_numpy(zero_copy_only=False), [], 0
-        for texts in text_slices(rows["text"]):
-            words, row = _words(texts)
-            at = pc.fill_null(pc.index_in(words, vocabulary), -1).to_numpy()
-            pair, before, after = _pairs(row, at, known["hash"].to_numpy())
-            both = (before >= 0) & ((after >= 0) | (np.arange(len(pair)) >= len(row)))
-            rows_of = first + np.concatenate([row, np.unique(row)])
-            found.append([x[both] for x in (pair, before, after, learned[rows_of])])
-            first += len(texts)
-        pair, before, after, n = map(np.concatenate, zip(*found))
-        pair, place, same = np.unique(pair, return_index=True, return_inverse=True)
-        chances = np.append(known["total"].to_numpy(), ends) / (tokens + distinct)
-        return pa.table([pa.repeat(rows["chunk"][0], len(pair)), pair, known["hash"].to_numpy()[before[place]],
-                         chances[after[place]], np.bincount(same, weights=n, minlength=len(pair)).astype(np.int64)], schema=PAIRS)
-
-    pairs = written(docs.groupBy("chunk").cogroup(counts.select("chunk", "word", "hash", "total").groupBy("chunk"))
-                    .applyInArrow(count_pairs, "chunk int, pair bigint, context bigint, chance double, n bigint")
-                    .selectExpr("chunk", "pair", "context", "chance", "sum(n) over (partition by pair) as total",
-                                "row_number() over (partition by pair order by chunk) = 1 as first")
-                    .filter(F.col("total") >= LEAST_PAIRS))
-    known_runs = _kept_contexts(pairs, counts).unionByName(
-        pairs.select("chunk", F.col("pair").alias("hash"), "total"), allowMissingColumns=True)
-    tree = spark.sparkContext.broadcast(fit_suffix_tree(docs.filter("training")))
-
-    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        parts = []
-        single = pc.is_valid(known["word"])
-        pairs, known = known.filter(pc.invert(single)).sort_by("hash"), known.filter(single)
-        pair_hashes, pair_totals = np.append(pairs["hash"].to_numpy(), 0), np.append(pairs["total"].to_numpy(), 0)
-        rest = np.append(known["rest"].to_numpy(), np.nan)  # not a number where the context isn't kept
-        hashes = known["hash"].to_numpy()
-        totals = np.append(known["total"].to_numpy() if known.num_rows else [], 0.0)  # the last for unknown words
-        vocabulary = known["word"].combine_chunks() if known.num_rows else pa.array([], pa.string())
-        rows = chunk.combine_chunks().to_batches()
-        first = 0
-        for texts in text_slices(rows[0]["text"]) if rows else []:
-            words, row = _words(texts)
-            at = pc.fill_null(pc.index_in(words, vocabulary), -1).to_numpy()
-            count, n = totals[at], np.bincount(row, minlength=len(texts)) + 1
-            word, end = tree.value.token_chances(texts, pc.binary_length(words).to_numpy())
-
-            def summed(of_words: np.ndarray, of_ends: np.ndarray | float) -> np.ndarray:
-                return np.bincount(row, weights=of_words, minlength=len(texts)) + of_ends
-
-            # Without training rows the tree stands alone.
-            weight, all_weight = max(distinct, 1), max(tokens + distinct, 1)
-            filled = np.unique(row)
-            chance = np.concatenate([count + weight * word, ends + weight * end[filled]]) / all_weight
-            pair, before, after = _pairs(row, at, hashes)
-            place = np.searchsorted(pair_hashes[:-1], pair)
-            met = (pair_hashes[place] == pair) & ((after >= 0) | (np.arange(len(pair)) >= len(row)))
-            seen = np.where(met, pair_totals[place] - DISCOUNT, 0)
-            kept = ~np.isnan(rest[before])
-            chance[kept] = seen[kept] / totals[before[kept]] + rest[before[kept]] * chance[kept]
-            end_chance = (ends + weight * end) / all_weight
-            end_chance[filled] = chance[len(row):]
-            ids = rows[0].slice(first, len(texts))
-            parts.append(pa.table({
-                "doc_id": ids["doc_id"], "training": ids["training"], "n_tokens": n,
-                "n_known": summed(count > 0, bool(ends)).astype(np.int64), "train_tokens": np.full(len(texts), tokens),
-                "base_score": summed(np.log10(count + 1), np.log10(ends + 1)) - n * np.log10(tokens + distinct + 1),
-                "score": summed(np.log10(chance[:len(row)]), np.log10(end_chance))}))
-            first += len(texts)
-        pa.default_memory_pool().release_unused()
-        return pa.concat_tables(parts) if parts else SCORES.empty_table()
-
-    return docs.groupBy("chunk").cogroup(known_runs.groupBy("chunk")).applyInArrow(
-        score, "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
-
-
-PAIRS = pa.schema([("chunk", pa.int32()), ("pair", pa.int64()), ("context", pa.int64()), ("chance", pa.float64()), ("n", pa.int64())])
-SCORES = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                    ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+                            F.coalesce(training, F.lit(False)).cast("int").alias("training"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    buckets = shard_count(spark, size or 0, SHARD_BYTES, 1)
+    schema = "shard bigint, kind int, bucket bigint, numbers binary, others binary"
+    shards = written(docs.mapInArrow(_store(buckets), schema))
+    answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema))
+    vocabulary = written(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint"))
+    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = Model(tokens, distinct, spark.sparkContext.broadcast(fit_suffix_tree(vocabulary)), longest, buckets, together)
+    known = shards.unionByName(answers.filter("shard is not null"))
+
+    def asking(length: int):
+        return lambda rows: _Shard(rows, model).questions(rows["shard"][0].as_py(), length)
+
+    for length in range(2, longest + 1):
+        questions = known.groupBy("shard").applyInArrow(asking(length), schema)
+        known = known.unionByName(written(questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets), schema)))
+    return known.groupBy("shard").applyInArrow(
+        lambda rows: _Shard(rows, model).scores(),
+        "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
