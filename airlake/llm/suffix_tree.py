@@ -141,13 +141,13 @@ class SuffixTree:
         return np.concatenate([np.zeros(DEPTH + 1), np.cumsum(logs.T.ravel(), dtype=np.float64)])
 
     def spelled(self, words: pa.Array) -> np.ndarray:
-        """Probability of each word by its letters and the blank after it, and of the end of a text."""
+        """log10 probability of each word by its letters and the blank after it, and of the end of a text."""
         chances = []
         for part in text_slices(words):
             text, ends = plain_bytes(part)
             reached, size = self.reached(text), pc.binary_length(part).to_numpy()
             chances.append(reached[ends + (size == 0)] - reached[ends - size - (size > 0)])
-        return 10 ** np.concatenate(chances)
+        return np.concatenate(chances)
 
 
 def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
@@ -268,7 +268,9 @@ def _count_words(buckets: int):
         coded = pa.concat_arrays([_unpack_words(data) for data in rows["others"].to_pylist()]).dictionary_encode()
         place = coded.indices.to_numpy()
         totals = np.bincount(place, weights=np.concatenate(counts), minlength=len(coded.dictionary)).astype(np.int64)
-        numbers = np.where(totals >= LEAST_COUNT, np.arange(len(totals)) * buckets + bucket + 1, 0)
+        rank = np.empty(len(totals), dtype=np.int64)  # numbers in the order of words compress well
+        rank[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(totals))
+        numbers = np.where(totals >= LEAST_COUNT, rank * buckets + bucket + 1, 0)
         found = [(shard, 1, bucket, _pack(totals[own], numbers[own]), None)
                  for shard, own in zip(shards, np.split(place, np.cumsum([len(c) for c in counts])[:-1]))]
         learned = totals > 0
@@ -316,13 +318,12 @@ class _Shard:
         (texts, documents), = blocks[TEXTS]
         self.word, (self.lengths, self.learned, self.named, self.doc_id) = _unpack(texts)[0], _unpack(documents)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        totals, numbers = np.concatenate([_unpack(n) for n, _ in blocks[1]], axis=1)
-        self.total, self.number = totals[self.word], numbers[self.word]
-        vocabulary = pa.concat_arrays([_unpack_words(words) for _, words in blocks[WORDS]])
-        chance = (totals + max(model.distinct, 1) * model.tree.value.spelled(vocabulary)) / max(model.tokens + model.distinct, 1)
+        self.totals, self.numbers = np.concatenate([_unpack(n) for n, _ in blocks[1]], axis=1)
+        self.total, self.number = self.totals[self.word], self.numbers[self.word]
+        spelled = 10.0 ** np.concatenate([unpacked(logs)[0].view(np.float32) for logs, _ in blocks[WORDS]])
+        chance = (self.totals + max(model.distinct, 1) * spelled) / max(model.tokens + model.distinct, 1)
         self.chance = chance[self.word]
-        # Of the run of words that ends at each place: its number in the collection (0: rare), and its count.
-        self.known, self.seen = self.number, self.total
+        self.run = self.word  # the run of words that ends at each place, as its place in totals and numbers
         for length in range(2, model.longest + 1):
             self.ask(length)
             if length not in blocks:
@@ -331,12 +332,13 @@ class _Shard:
 
     def ask(self, length: int) -> None:
         """Find the runs of ``length`` words to count and their contexts, by bucket."""
-        follows = np.ones(len(self.word), dtype=bool)
+        again = self.numbers > 0
+        self.contexts, self.occurrences = self.numbers[again], self.totals[again]
+        known = again[self.run]
+        follows = np.roll(known, 1)
         follows[self.starts] = False
-        self.places = np.flatnonzero(follows & (np.roll(self.known, 1) > 0))  # with a context that is seen again
-        before = self.places - 1
-        _, first, self.context = np.unique(self.known[before], return_index=True, return_inverse=True)
-        self.contexts, self.occurrences = self.known[before][first], self.seen[before][first]
+        self.places = np.flatnonzero(follows)  # with a context that is seen again
+        self.context = (np.cumsum(again) - 1)[self.run[self.places - 1]]
         # Followers of a context with very many are dealt out to parts, each of which knows its own.
         parts = self.occurrences // self.model.together + 1
         self.part_of = np.repeat(np.arange(len(parts)), parts)
@@ -346,7 +348,7 @@ class _Shard:
         order = np.argsort(bucket, kind="stable")
         self.part_of, self.part_key, self.part_bucket = self.part_of[order], keys[order], bucket[order]
         # A run isn't seen again unless its last words are.
-        self.asked = np.flatnonzero(self.known[self.places] > 0)
+        self.asked = np.flatnonzero(known[self.places])
         at, context = self.places[self.asked], self.context[self.asked]
         _, first, same = np.unique(context * (self.word.max(initial=0) + 1) + self.word[at], return_index=True, return_inverse=True)
         part = _bucket(self.number[at[first]] + PART_STEP, 1 << 30) % parts[context[first]]
@@ -376,12 +378,12 @@ class _Shard:
         rest = (n - again + DISCOUNT * kinds) / n
         gain = gain / GAIN_PARTS - again * np.log(n - 1) + (n - again) * np.log(rest)
         kept = (again > 0) & (gain >= LEAST_DIVERGENCE * n)
-        self.known, self.seen = np.zeros_like(self.known), np.zeros_like(self.seen)
-        at = self.places[self.asked]
-        self.known[at], self.seen[at] = numbers[self.same], totals[self.same]
+        self.run = np.full(len(self.word), len(totals))
+        self.run[self.places[self.asked]] = self.same
+        self.totals, self.numbers = np.append(totals, 0), np.append(numbers, 0)
         chosen = kept[self.context]
         at, context = self.places[chosen], self.context[chosen]
-        self.chance[at] = np.maximum(self.seen[at] - DISCOUNT, 0) / n[context] + rest[context] * self.chance[at]
+        self.chance[at] = np.maximum(self.totals[self.run[at]] - DISCOUNT, 0) / n[context] + rest[context] * self.chance[at]
 
     def scores(self) -> pa.Table:
         def summed(values: np.ndarray) -> np.ndarray:
@@ -396,16 +398,25 @@ class _Shard:
 
 @dataclass(frozen=True)
 class Model:
-    """What every task knows of the collection: its size and the spelling of words."""
+    """What every task knows of the collection."""
 
     tokens: int
     distinct: int
-    tree: Broadcast
     longest: int
     buckets: int
     together: int
 
 
+def _spell(tree: Broadcast):
+    """The shards' words as the log10 probability of their letters."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                logs = tree.value.spelled(_unpack_words(row["others"])).astype(np.float32)
+                yield from _blocks([(row["shard"], WORDS, row["bucket"], packed(logs.view(np.int32)[None, :]), None)]).to_batches()
+    return spell
+
+
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for numbers, words in zip(batch["numbers"].to_pylist(), batch["others"].to_pylist()):
@@ -435,8 +446,10 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
     answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema))
     vocabulary = written(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint"))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(tokens, distinct, spark.sparkContext.broadcast(fit_suffix_tree(vocabulary)), longest, buckets, together)
-    known = shards.unionByName(answers.filter("shard is not null"))
+    tree = spark.sparkContext.broadcast(fit_suffix_tree(vocabulary))
+    spelled = written(shards.filter(F.col("kind") == WORDS).mapInArrow(_spell(tree), schema))
+    known = shards.filter(F.col("kind") == TEXTS).unionByName(spelled).unionByName(answers.filter("shard is not null"))
+    model = Model(tokens, distinct, longest, buckets, together)
 
     def asking(length: int):
         return lambda rows: _Shard(rows, model).questions(rows["shard"][0].as_py(), length)

@@ -1,3 +1,4 @@
+import functools
 import math
 import random
 import re
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airlake.llm.suffix_tree import DEPTH, fit_suffix_tree, plain_bytes, score_documents
+from airlake.llm.suffix_tree import DEPTH, LEAST_DIVERGENCE, fit_suffix_tree, plain_bytes, score_documents
 
 
 def tokens(text):
@@ -52,6 +53,46 @@ def test_tree_reads_the_longest_known_suffix_and_its_chances_sum_to_one(document
     assert np.allclose(tree.reached(text)[1:len(text) + 1], np.cumsum(slow), atol=1e-2)
 
 
+@pytest.mark.parametrize("together", [1 << 20, 7])  # with 7, most contexts are spread over several buckets
+def test_scores_equal_those_of_a_plain_model(documents, prose, together):
+    texts = {i: prose(150, i) + " the cat sat on the mat" for i in range(30)} | {30: "", 31: "the", 32: "the cat sat on a mat"}
+    runs = Counter()
+    for i, text in texts.items():
+        words = tokens(text) if i % 5 else []
+        runs.update(tuple(words[at:at + n]) for n in (1, 2, 3) for at in range(len(words) - n + 1))
+    plain = {run[0] or "": n for run, n in runs.items() if len(run) == 1}
+    total, distinct = sum(plain.values()), len(plain)
+    every = sorted({w or "" for text in texts.values() for w in tokens(text)})
+    tree = fit_suffix_tree(documents([(0, "")]).sparkSession.createDataFrame(list(plain.items()), "text string, n bigint"))
+    spelled = dict(zip(every, 10 ** tree.spelled(pa.array(every))))
+    followers = {}
+    for run, n in runs.items():
+        if len(run) > 1 and n > 1:
+            followers.setdefault(run[:-1], {})[run[-1]] = n
+
+    @functools.cache
+    def rest(context):
+        n, seen = runs[context], followers.get(context, {})
+        left = (n - sum(seen.values()) + 0.5 * len(seen)) / n
+        gain = sum(k * math.log((k - 1.5) / (n - 1) / 2 ** (round(8 * math.log2(chance(context[1:], w))) / 8)) for w, k in seen.items())
+        return left if seen and gain + (n - sum(seen.values())) * math.log(left) >= LEAST_DIVERGENCE * n else None
+
+    @functools.cache
+    def chance(context, word):
+        if not context:
+            return (plain.get(word or "", 0) + distinct * spelled[word or ""]) / (total + distinct)
+        shorter = chance(context[1:], word)
+        if runs[context] < 2 or rest(context) is None:
+            return shorter
+        return max(followers[context].get(word, 0) - 0.5, 0) / runs[context] + rest(context) * shorter
+
+    assert any(len(c) == 2 and rest(c) for c in followers)
+    for r in score_documents(documents(list(texts.items())), F.col("doc_id") % 5 != 0, together=together).collect():
+        words = tokens(texts[r.doc_id])
+        expected = sum(math.log10(chance(tuple(words[max(at - 2, 0):at]), w)) for at, w in enumerate(words))
+        assert math.isclose(r.score, expected, rel_tol=1e-4)
+
+
 def test_the_word_before_carries_the_score(documents):
     r = random.Random(4)
     follower = {f"first{i}": f"second{(i * 7) % 40}" for i in range(40)}
