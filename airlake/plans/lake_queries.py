@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import temporal
-from airlake.operators import (air_reports, curation, filters, measurements, meteo_tables, ordering, payloads, pollution,
-                               stations, weather)
+from airlake.operators import (air_reports, curation, filters, forecasts, measurements, meteo_tables, ordering, payloads,
+                               pollution, stations, weather)
 from airlake.plans import curation as rebuilding
 from airlake.sources import weather_api
 from airlake.sources.lake import (API_PAYLOADS, METEO_HOURLY, METEO_LEGACY, RAW_MEASUREMENTS,
@@ -327,3 +327,7 @@ def pollution_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def pollution_weather_link(spark: SparkSession, lake_dir: str) -> DataFrame:
     return air_reports.pollution_weather_link(_curated(spark, lake_dir), station_hour_dedup(spark, lake_dir))
+
+
+def pollution_forecast(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return forecasts.pollution_forecast(_curated(spark, lake_dir), station_hour_dedup(spark, lake_dir))
