@@ -307,6 +307,11 @@ def _count_runs(length: int, buckets: int):
     return count
 
 
+def _log_of_sum(value: np.ndarray, log: np.ndarray) -> np.ndarray:
+    """log10 of ``value`` + 10 ** ``log``, also where the power is too small for a number, as for very long words."""
+    return np.where(value > 0, np.log10(np.where(value > 0, value, 1) + 10 ** log), log)
+
+
 class _Shard:
     """The texts of a shard as word numbers, with the chance of every word as far as the counts are known."""
 
@@ -320,9 +325,9 @@ class _Shard:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.totals, self.numbers = np.concatenate([_unpack(n) for n, _ in blocks[1]], axis=1)
         self.total, self.number = self.totals[self.word], self.numbers[self.word]
-        spelled = 10.0 ** np.concatenate([unpacked(logs)[0].view(np.float32) for logs, _ in blocks[WORDS]])
-        chance = (self.totals + max(model.distinct, 1) * spelled) / max(model.tokens + model.distinct, 1)
-        self.chance = chance[self.word]
+        spelled = np.concatenate([unpacked(logs)[0].view(np.float32) for logs, _ in blocks[WORDS]]).astype(np.float64)
+        log = _log_of_sum(self.totals, np.log10(max(model.distinct, 1)) + spelled) - np.log10(max(model.tokens + model.distinct, 1))
+        self.log = log[self.word]  # log10 of each word's chance
         self.run = self.word  # the run of words that ends at each place, as its place in totals and numbers
         for length in range(2, model.longest + 1):
             self.ask(length)
@@ -362,7 +367,7 @@ class _Shard:
     def questions(self, shard: int, length: int) -> pa.Table:
         at = self.places[self.asked]
         counts = np.bincount(self.same, weights=np.repeat(self.learned, self.lengths)[at], minlength=len(self.first)).astype(np.int64)
-        bits = np.rint(-np.log2(self.chance[at[self.first]]) * BIT_PARTS).astype(np.int64)
+        bits = np.rint(-self.log[at[self.first]] / np.log10(2) * BIT_PARTS).astype(np.int64)
         runs = np.array([self.run_key, self.number[at[self.first]], counts, bits])
         by_bucket = {b: [None, _pack(self.part_key[own])] for b, own in _runs(self.part_bucket)}
         for b, own in _runs(self.run_bucket):
@@ -383,7 +388,7 @@ class _Shard:
         self.totals, self.numbers = np.append(totals, 0), np.append(numbers, 0)
         chosen = kept[self.context]
         at, context = self.places[chosen], self.context[chosen]
-        self.chance[at] = np.maximum(self.totals[self.run[at]] - DISCOUNT, 0) / n[context] + rest[context] * self.chance[at]
+        self.log[at] = _log_of_sum(np.maximum(self.totals[self.run[at]] - DISCOUNT, 0) / n[context], np.log10(rest[context]) + self.log[at])
 
     def scores(self) -> pa.Table:
         def summed(values: np.ndarray) -> np.ndarray:
@@ -393,7 +398,7 @@ class _Shard:
         return pa.table([
             pa.array(self.doc_id, mask=self.named == 0), self.learned > 0, self.lengths, summed((self.total > 0).astype(np.int64)),
             np.full(len(self.lengths), tokens), summed(np.log10(self.total + 1)) - self.lengths * np.log10(tokens + distinct + 1),
-            summed(np.log10(self.chance))], schema=SCORES)
+            summed(self.log)], schema=SCORES)
 
 
 @dataclass(frozen=True)

@@ -120,3 +120,8 @@ def test_odd_tables(documents):
     assert score_documents(documents([]), F.lit(True)).count() == 0
     untrained = score_documents(documents([(None, "a b"), (None, "a b"), (2, "")]), F.lit(None).cast("boolean")).collect()
     assert [(r.n_known, r.train_tokens, r.training) for r in untrained] == [(0, 0, False)] * 3 and all(r.score < 0 for r in untrained)
+
+
+def test_very_long_unknown_words_have_a_chance(documents):
+    found = score_documents(documents([(1, "a b"), (2, "a b"), (3, "xy" * 5000)]), F.col("doc_id") < 3).collect()
+    assert all(math.isfinite(r.score) for r in found) and min(r.score for r in found) < -5000
