@@ -280,29 +280,34 @@ def _count_words(buckets: int):
     return count
 
 
-def _count_runs(length: int, buckets: int):
-    """Add up the shards' counts of a bucket's runs of words, and what they say about their contexts."""
+def _count_runs(length: int, buckets: int, last: bool):
+    """Add up the shards' counts of a bucket's runs of words, and what they say about their contexts.
+
+    Only longer runs ask for the numbers of these, so the ``last`` length goes without.
+    """
     def count(rows: pa.Table) -> pa.Table:
         bucket, shards = rows["bucket"][0].as_py(), rows["shard"].to_pylist()
-        runs = [_unpack(data) if data else np.empty((4, 0), np.int64) for data in rows["numbers"].to_pylist()]
-        asked = [_unpack(data)[0] if data else np.empty(0, np.int64) for data in rows["others"].to_pylist()]
-        context, word, counts, bits = np.concatenate(runs, axis=1)
-        contexts, context = np.unique(np.concatenate([context, *asked]), return_inverse=True)
-        context, places = context[:len(word)], np.split(context[len(word):], np.cumsum([len(a) for a in asked])[:-1])
+        runs = [_unpack(data) for data in rows["numbers"].to_pylist()]
+        asked = [_unpack(data) for data in rows["others"].to_pylist()]
+        word, counts, bits = np.concatenate(runs, axis=1)
+        keys, followers = np.concatenate(asked, axis=1)
+        contexts, context = np.unique(keys, return_inverse=True)
+        places = np.split(context, np.cumsum([a.shape[1] for a in asked])[:-1])
+        context = np.repeat(context, followers)
         words, word = np.unique(word, return_inverse=True)
         _, first, same = np.unique(context * max(len(words), 1) + word, return_index=True, return_inverse=True)
         totals = np.bincount(same, weights=counts, minlength=len(first)).astype(np.int64)
         often = totals >= LEAST_COUNT
-        numbers = np.where(often, np.arange(len(totals)) * buckets + bucket + 1, 0)
+        numbers = np.where(often, np.cumsum(often) * buckets + bucket, 0)
         totals = np.where(often, totals, 0)
+        counted = np.array([totals] if last else [totals, numbers])
         of, n = context[first[often]], totals[often]
         gain = n * (np.log(n - 1 - DISCOUNT) + bits[first[often]] * np.log(2) / BIT_PARTS)
         again, kinds, gain = (np.bincount(of, weights=w, minlength=len(contexts)) for w in (n, np.ones(len(n)), gain * GAIN_PARTS))
         said = np.rint([again, kinds, gain]).astype(np.int64)
         found = []
         for shard, own, place in zip(shards, np.split(same, np.cumsum([r.shape[1] for r in runs])[:-1]), places):
-            found.append((shard, length, bucket, _pack(totals[own], numbers[own]) if len(own) else None,
-                          _pack(*said[:, place]) if len(place) else None))
+            found.append((shard, length, bucket, _pack(*counted[:, own]), _pack(*said[:, place])))
         return _blocks(found)
     return count
 
@@ -333,7 +338,7 @@ class _Shard:
             self.ask(length)
             if length not in blocks:
                 break
-            self.hear(blocks[length])
+            self.hear(blocks[length], length == model.longest)
 
     def ask(self, length: int) -> None:
         """Find the runs of ``length`` words to count and their contexts, by bucket."""
@@ -346,38 +351,40 @@ class _Shard:
         self.context = (np.cumsum(again) - 1)[self.run[self.places - 1]]
         # Followers of a context with very many are dealt out to parts, each of which knows its own.
         parts = self.occurrences // self.model.together + 1
+        start = np.cumsum(parts) - parts
         self.part_of = np.repeat(np.arange(len(parts)), parts)
-        part = np.arange(len(self.part_of)) - np.repeat(np.cumsum(parts) - parts, parts)
-        keys = self.contexts[self.part_of] + part * PART_STEP
+        keys = self.contexts[self.part_of] + (np.arange(len(self.part_of)) - start[self.part_of]) * PART_STEP
         bucket = _bucket(keys, self.model.buckets)
         order = np.argsort(bucket, kind="stable")
         self.part_of, self.part_key, self.part_bucket = self.part_of[order], keys[order], bucket[order]
+        place_of_part = np.empty(len(order), dtype=np.int64)
+        place_of_part[order] = np.arange(len(order))
         # A run isn't seen again unless its last words are.
         self.asked = np.flatnonzero(known[self.places])
         at, context = self.places[self.asked], self.context[self.asked]
         _, first, same = np.unique(context * (self.word.max(initial=0) + 1) + self.word[at], return_index=True, return_inverse=True)
         part = _bucket(self.number[at[first]] + PART_STEP, 1 << 30) % parts[context[first]]
-        keys = self.contexts[context[first]] + part * PART_STEP
-        bucket = _bucket(keys, self.model.buckets)
-        order = np.argsort(bucket, kind="stable")
+        part = place_of_part[start[context[first]] + part]
+        order = np.argsort(part, kind="stable")
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
-        self.same, self.first, self.run_key, self.run_bucket = place[same], first[order], keys[order], bucket[order]
+        self.same, self.first, self.run_part = place[same], first[order], part[order]
 
     def questions(self, shard: int, length: int) -> pa.Table:
         at = self.places[self.asked]
         counts = np.bincount(self.same, weights=np.repeat(self.learned, self.lengths)[at], minlength=len(self.first)).astype(np.int64)
         bits = np.rint(-self.log[at[self.first]] / np.log10(2) * BIT_PARTS).astype(np.int64)
-        runs = np.array([self.run_key, self.number[at[self.first]], counts, bits])
-        by_bucket = {b: [None, _pack(self.part_key[own])] for b, own in _runs(self.part_bucket)}
-        for b, own in _runs(self.run_bucket):
-            by_bucket[b][0] = _pack(*runs[:, own])
-        return _blocks([(shard, length, b, *found) for b, found in by_bucket.items()])
-
-    def hear(self, answers: list[tuple[bytes, bytes]]) -> None:
+        runs = np.array([self.number[at[self.first]], counts, bits])
+        # Runs stand in the order of their contexts, so the number of runs after each context tells whose they are.
+        followers = np.bincount(self.run_part, minlength=len(self.part_key))
+        ends = np.concatenate([[0], np.cumsum(followers)])
+        return _blocks([(shard, length, b, _pack(*runs[:, ends[own.start]:ends[own.stop]]), _pack(self.part_key[own], followers[own]))
+                        for b, own in _runs(self.part_bucket)])
+
+    def hear(self, answers: list[tuple[bytes, bytes]], last: bool) -> None:
         """Let the contexts that are kept change the chances of the words after them."""
-        totals, numbers = np.concatenate([np.empty((2, 0), np.int64), *[_unpack(n) for n, _ in answers if n]], axis=1)
-        said = np.concatenate([_unpack(others) for _, others in answers if others], axis=1)
+        totals, *numbers = np.concatenate([_unpack(counted) for counted, _ in answers], axis=1)
+        said = np.concatenate([_unpack(others) for _, others in answers], axis=1)
         again, kinds, gain = (np.bincount(self.part_of, weights=s, minlength=len(self.contexts)) for s in said)
         n = self.occurrences
         rest = (n - again + DISCOUNT * kinds) / n
@@ -385,7 +392,9 @@ class _Shard:
         kept = (again > 0) & (gain >= LEAST_DIVERGENCE * n)
         self.run = np.full(len(self.word), len(totals))
         self.run[self.places[self.asked]] = self.same
-        self.totals, self.numbers = np.append(totals, 0), np.append(numbers, 0)
+        self.totals = np.append(totals, 0)
+        if not last:
+            self.numbers = np.append(numbers[0], 0)
         chosen = kept[self.context]
         at, context = self.places[chosen], self.context[chosen]
         self.log[at] = _log_of_sum(np.maximum(self.totals[self.run[at]] - DISCOUNT, 0) / n[context], np.log10(rest[context]) + self.log[at])
@@ -461,7 +470,7 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
 
     for length in range(2, longest + 1):
         questions = known.groupBy("shard").applyInArrow(asking(length), schema)
-        known = known.unionByName(written(questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets), schema)))
+        known = known.unionByName(written(questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets, length == longest), schema)))
     return known.groupBy("shard").applyInArrow(
         lambda rows: _Shard(rows, model).scores(),
         "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
