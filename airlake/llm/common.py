@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 #: A run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -43,14 +44,20 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     """Write a table to shared storage and read it back.
 
-    Later steps then neither compute it again nor depend on the executors that computed it.
+    Later steps then neither compute it again nor depend on the executors that computed it. With ``drop_shuffles``
+    the shuffle files behind it go once it is written; otherwise Spark keeps them until it next collects garbage.
     """
-    path = shared_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, shared_folder(df.sparkSession)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, str(drop_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shard_count(spark: SparkSession, size: int, shard_size: int, per_partition: int = 4) -> int:

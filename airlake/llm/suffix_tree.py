@@ -166,7 +166,7 @@ def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
 
     times = F.col("n") if "n" in texts.columns else F.lit(1)
     counted = texts.select("text", times.cast("bigint").alias("n")).mapInArrow(count, "gram bigint, n bigint")
-    grams = written(counted.groupBy("gram").agg(F.sum("n").alias("n")))
+    grams = written(counted.groupBy("gram").agg(F.sum("n").alias("n")), drop_shuffles=True)
     total = grams.agg(F.sum("n")).first()[0] or 0
     levels = []
     for depth in range(DEPTH + 1):
@@ -457,7 +457,7 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
     buckets = shard_count(spark, size or 0, SHARD_BYTES, 1)
     schema = "shard bigint, kind int, bucket bigint, numbers binary, others binary"
     shards = written(docs.mapInArrow(_store(buckets), schema))
-    answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema))
+    answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema), drop_shuffles=True)
     vocabulary = written(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint"))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = spark.sparkContext.broadcast(fit_suffix_tree(vocabulary))
@@ -470,7 +470,8 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
 
     for length in range(2, longest + 1):
         questions = known.groupBy("shard").applyInArrow(asking(length), schema)
-        known = known.unionByName(written(questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets, length == longest), schema)))
+        answers = questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets, length == longest), schema)
+        known = known.unionByName(written(answers, drop_shuffles=True))
     return known.groupBy("shard").applyInArrow(
         lambda rows: _Shard(rows, model).scores(),
         "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
