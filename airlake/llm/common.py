@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +45,35 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+def _write(df: DataFrame, path: str, drop_shuffles: bool) -> DataFrame:
+    spark = df.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, str(drop_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     """Write a table to shared storage and read it back.
 
     Later steps then neither compute it again nor depend on the executors that computed it. With ``drop_shuffles``
     the shuffle files behind it go once it is written; otherwise Spark keeps them until it next collects garbage.
     """
+    return _write(df, shared_folder(df.sparkSession), drop_shuffles)
+
+
+@contextmanager
+def written_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``written``, for a table that nothing reads after the ``with`` block: its files go at the end of it."""
     spark, path = df.sparkSession, shared_folder(df.sparkSession)
-    before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, str(drop_shuffles or before == "true").lower())
     try:
-        df.write.parquet(path)
+        yield _write(df, path, drop_shuffles=True)
     finally:
-        spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def shard_count(spark: SparkSession, size: int, shard_size: int, per_partition: int = 4) -> int:

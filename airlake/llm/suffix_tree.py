@@ -31,7 +31,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.common import shard_count, text_slices, whole_text, written
+from airlake.llm.common import shard_count, text_slices, whole_text, written, written_meanwhile
 from airlake.llm.phrases import packed, unpacked
 
 DEPTH = 5
@@ -166,16 +166,16 @@ def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
 
     times = F.col("n") if "n" in texts.columns else F.lit(1)
     counted = texts.select("text", times.cast("bigint").alias("n")).mapInArrow(count, "gram bigint, n bigint")
-    grams = written(counted.groupBy("gram").agg(F.sum("n").alias("n")), drop_shuffles=True)
-    total = grams.agg(F.sum("n")).first()[0] or 0
     levels = []
-    for depth in range(DEPTH + 1):
-        run = F.col("gram").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        counted = grams.groupBy(run.alias("run")).agg(F.sum("n").alias("n"))
-        frequent = counted.selectExpr("run", "n", "sum(n) over (partition by shiftright(run, 8)) as seen").filter(
-            F.col("seen") >= LEAST_SHARE * total)  # at most 1 / LEAST_SHARE contexts
-        table = frequent.select("run", "n").orderBy("run").toArrow()
-        levels.append((table["run"].to_numpy(), table["n"].to_numpy()))
+    with written_meanwhile(counted.groupBy("gram").agg(F.sum("n").alias("n"))) as grams:
+        total = grams.agg(F.sum("n")).first()[0] or 0
+        for depth in range(DEPTH + 1):
+            run = F.col("gram").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+            counted = grams.groupBy(run.alias("run")).agg(F.sum("n").alias("n"))
+            frequent = counted.selectExpr("run", "n", "sum(n) over (partition by shiftright(run, 8)) as seen").filter(
+                F.col("seen") >= LEAST_SHARE * total)  # at most 1 / LEAST_SHARE contexts
+            table = frequent.select("run", "n").orderBy("run").toArrow()
+            levels.append((table["run"].to_numpy(), table["n"].to_numpy()))
     return SuffixTree(levels)
 
 
@@ -458,9 +458,9 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
     schema = "shard bigint, kind int, bucket bigint, numbers binary, others binary"
     shards = written(docs.mapInArrow(_store(buckets), schema))
     answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema), drop_shuffles=True)
-    vocabulary = written(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint"))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = spark.sparkContext.broadcast(fit_suffix_tree(vocabulary))
+    with written_meanwhile(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint")) as vocabulary:
+        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        tree = spark.sparkContext.broadcast(fit_suffix_tree(vocabulary))
     spelled = written(shards.filter(F.col("kind") == WORDS).mapInArrow(_spell(tree), schema))
     known = shards.filter(F.col("kind") == TEXTS).unionByName(spelled).unionByName(answers.filter("shard is not null"))
     model = Model(tokens, distinct, longest, buckets, together)
@@ -469,9 +469,9 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
         return lambda rows: _Shard(rows, model).questions(rows["shard"][0].as_py(), length)
 
     for length in range(2, longest + 1):
-        questions = known.groupBy("shard").applyInArrow(asking(length), schema)
-        answers = questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets, length == longest), schema)
-        known = known.unionByName(written(answers, drop_shuffles=True))
+        with written_meanwhile(known.groupBy("shard").applyInArrow(asking(length), schema)) as questions:
+            answers = questions.groupBy("bucket").applyInArrow(_count_runs(length, buckets, length == longest), schema)
+            known = known.unionByName(written(answers, drop_shuffles=True))
     return known.groupBy("shard").applyInArrow(
         lambda rows: _Shard(rows, model).scores(),
         "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
