@@ -79,9 +79,9 @@ def parse_timestamp_any(c: Column | str, formats: list[str] | None = None) -> Co
         shape = _FORMAT_SHAPES.get(f)
         tries.append(_wall_micros(text, f) if shape is None else
                      F.when(text.rlike(shape), _wall_micros(text, f)))
-    micros = F.coalesce(*tries)
-    whole = micros - F.pmod(micros, F.lit(1_000_000))
-    return micros_to_ntz(whole)
+    # Each use of a Column repeats its whole expression, so the parse is used once.
+    seconds = F.unix_seconds(F.timestamp_micros(F.coalesce(*tries)))
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
 
 
 def truncate_to_hour(c: Column | str) -> Column:

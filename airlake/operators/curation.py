@@ -32,13 +32,17 @@ def read_number(c: Column | str) -> Column:
     return F.when(plain.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"), plain.try_cast("double"))
 
 
-def read_time(c: Column | str) -> Column:
-    """A time in any form of the export, with English or Spanish months; NULL for other text."""
-    text = clean_string(c)
-    english = text
+def english_months(text: Column | str) -> Column:
+    """The text of a time with the export's Spanish month names in English."""
+    text = english = F.col(text) if isinstance(text, str) else text
     for spanish, month in SPANISH_MONTHS.items():
         english = F.regexp_replace(english, rf"(?i) {spanish} ", f" {month} ")
-    return parse_timestamp_any(F.when(text.rlike(_SPANISH_MONTH), english).otherwise(text))
+    return F.when(text.rlike(_SPANISH_MONTH), english).otherwise(text)
+
+
+def read_time(c: Column | str) -> Column:
+    """A time in any form of the export, with English or Spanish months; NULL for other text."""
+    return parse_timestamp_any(english_months(clean_string(c)))
 
 
 def checked_lines(raw: DataFrame) -> DataFrame:
@@ -47,9 +51,13 @@ def checked_lines(raw: DataFrame) -> DataFrame:
     The columns of ``MEASUREMENT``, then reason: the first that holds of no_station, no_pollutant, no_start,
     no_concentration and negative_concentration. ``line`` holds the texts of unusable lines.
     """
-    read = raw.select(strict_integer(clean_string("estacion_id")).alias("estacion_id"), F.upper(clean_string("msfl_code")).alias("msfl_code"),
-                      read_time("med_fecha_inicio").alias("med_fecha_inicio"), read_time("med_fecha_final").alias("med_fecha_final"),
-                      read_number("med_concentracion_estandar").alias("concentracion"), F.struct(*MEASUREMENT_COLUMNS).alias("line"))
+    # Each step uses the columns of the one before more than once, so Spark keeps them apart and reads each text once.
+    times = ["med_fecha_inicio", "med_fecha_final"]
+    line = F.struct(*MEASUREMENT_COLUMNS).alias("line")
+    texts = raw.select(*[clean_string(c).alias(c) for c in ["estacion_id", "msfl_code", "med_concentracion_estandar", *times]], line)
+    texts = texts.withColumns({c: english_months(c) for c in times})
+    read = texts.select(strict_integer("estacion_id").alias("estacion_id"), F.upper("msfl_code").alias("msfl_code"),
+                        *[parse_timestamp_any(c).alias(c) for c in times], read_number("med_concentracion_estandar").alias("concentracion"), "line")
     reason = (F.when(F.col("estacion_id").isNull(), "no_station").when(F.col("msfl_code").isNull(), "no_pollutant")
               .when(F.col("med_fecha_inicio").isNull(), "no_start").when(F.col("concentracion").isNull(), "no_concentration")
               .when(F.col("concentracion") < 0, "negative_concentration"))
@@ -57,8 +65,11 @@ def checked_lines(raw: DataFrame) -> DataFrame:
 
 
 def distinct_measurements(checked: DataFrame) -> DataFrame:
-    """The usable lines, each distinct measurement once, with ``n_lines``, the lines it stands for."""
-    return checked.filter(F.col("reason").isNull()).groupBy(*MEASUREMENT).agg(F.count("*").alias("n_lines"))
+    """The usable lines, each distinct measurement once, with ``n_lines``, the lines it stands for.
+
+    Lines are filtered by their count: a filter on the reason would move below the reading of texts and repeat it.
+    """
+    return checked.groupBy(*MEASUREMENT).agg(F.count_if(F.col("reason").isNull()).alias("n_lines")).filter("n_lines > 0")
 
 
 def curated_measurements(raw: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from airlake.schemas import RAW_MEASUREMENTS
 from airlake.sinks.measurements import STORED, month_of
 from airlake.sources.lake import checkpointed, path_exists
 
+MEASUREMENT_TEXTS = ["estacion_id", "msfl_code", "med_fecha_inicio", "med_fecha_final", "med_concentracion_estandar"]
 DAILY = "estacion_id int, msfl_code string, date date, n_values bigint, avg_concentracion double, max_concentracion double"
 
 
@@ -28,7 +29,8 @@ def _replace_folders(rows: DataFrame, path: str, *by: str) -> None:
 def merge_lines(lines: DataFrame, batch: int, measurements_path: str, daily_path: str) -> None:
     """Store one batch's measurements and bring the daily table up to date."""
     spark = lines.sparkSession
-    new = checkpointed(curated_measurements(lines).select(*MEASUREMENT, month_of().alias("month"), F.lit(batch).alias("batch")))
+    # One task may read a whole file, so its lines are dealt out before their texts are read.
+    new = checkpointed(curated_measurements(lines.repartition(*MEASUREMENT_TEXTS)).select(*MEASUREMENT, month_of().alias("month"), F.lit(batch).alias("batch")))
     months = [r.month for r in new.select("month").distinct().collect()]  # calendar months, so their number is bounded
     if not months:
         return

@@ -6,6 +6,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from airlake.functions.temporal import TIMESTAMP_FORMATS
 from airlake.operators import curation, pollution
 from airlake.operators.meteo_tables import station_hour_dedup
 from airlake.plans import curation as jobs
@@ -129,3 +130,9 @@ def test_rebuilt_hourly_table_has_few_files_and_rebuilds_to_itself(spark, odd):
     folders = glob.glob(paths[0].removeprefix("file:") + "/year=*/month=*")
     assert len(folders) == len(months) > 12
     assert all(len(glob.glob(f + "/*.parquet")) == 1 for f in folders)
+
+
+def test_each_time_is_read_once_in_each_form(spark):
+    raw = spark.createDataFrame([], RAW_MEASUREMENTS)
+    plan = curation.curated_measurements(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("gettimestamp(") <= 2 * len(TIMESTAMP_FORMATS)
