@@ -37,12 +37,13 @@ def modelled_values(hours: DataFrame) -> DataFrame:
 def hourly_pollution(curated: DataFrame, hours: DataFrame) -> DataFrame:
     """Measured mean and modelled value for every station, pollutant and hour that has either.
 
-    Both kinds of rows go through one aggregate, so each is shuffled once and summed before that.
+    Both kinds of rows go through one aggregate. Hardly any share a key, so they are shuffled before it: a task then
+    holds the keys of one shuffle partition, not those of a whole file split.
     """
     missing = F.lit(None).cast("double")
     measured = hourly_measurements(curated).withColumnRenamed("concentracion", "measured").withColumn("modelled", missing)
     modelled = modelled_values(hours).select(*SERIES_HOUR, missing.alias("measured"), F.col("value").alias("modelled"))
-    return measured.unionByName(modelled).groupBy(*SERIES_HOUR).agg(F.avg("measured").alias("measured"), F.max("modelled").alias("modelled"))
+    return measured.unionByName(modelled).repartition(*SERIES_HOUR).groupBy(*SERIES_HOUR).agg(F.avg("measured").alias("measured"), F.max("modelled").alias("modelled"))
 
 
 def complete_hourly_pollution(curated: DataFrame, hours: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Physical plans: scans read only the needed columns, filters reach the scan, top-k stays top-k."""
 
+from airlake.operators import pollution
 from airlake.plans import lake_queries as lq
 
 
@@ -24,3 +25,8 @@ def test_particulate_filter_reaches_the_scan(spark, sf001):
 def test_fetch_report_never_reads_response_bodies(spark, sf001):
     plan = _plan(lq.fetch_outcome_report(spark, sf001))
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_hourly_pollution_is_shuffled_before_tasks_gather_its_keys(spark, sf001):
+    plan = _plan(pollution.complete_hourly_pollution(lq._curated(spark, sf001), lq.station_hour_dedup(spark, sf001)))
+    assert "partial_avg(measured" in plan.split("Exchange hashpartitioning(estacion_id")[0]
