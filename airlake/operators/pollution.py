@@ -54,10 +54,13 @@ def complete_hourly_pollution(curated: DataFrame, hours: DataFrame) -> DataFrame
 
 
 def modelled_vs_measured(curated: DataFrame, hours: DataFrame) -> DataFrame:
-    """Per station and pollutant, how far modelled values are from measured ones in the hours that have both."""
+    """Per station and pollutant, how far modelled values are from measured ones in the hours that have both.
+
+    Means are rounded to 10 decimals, so that the order of summation doesn't show.
+    """
     measured, modelled = F.col("measured"), F.col("modelled")
     return (hourly_pollution(curated, hours).filter(measured.isNotNull() & modelled.isNotNull()).groupBy("estacion_id", "msfl_code")
-            .agg(F.count("*").alias("n_hours"), F.avg(measured).alias("avg_measured"), F.avg(modelled).alias("avg_modelled"),
+            .agg(F.count("*").alias("n_hours"), F.round(F.avg(measured), 10).alias("avg_measured"), F.round(F.avg(modelled), 10).alias("avg_modelled"),
                  F.sqrt(F.avg((modelled - measured) * (modelled - measured))).alias("rmse"), correlation(measured, modelled).alias("correlation")))
 
 

@@ -1,5 +1,9 @@
 """Physical plans: scans read only the needed columns, filters reach the scan, top-k stays top-k."""
 
+import re
+
+import pytest
+
 from airlake.operators import pollution
 from airlake.plans import lake_queries as lq
 
@@ -27,6 +31,7 @@ def test_fetch_report_never_reads_response_bodies(spark, sf001):
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_hourly_pollution_is_shuffled_before_tasks_gather_its_keys(spark, sf001):
-    plan = _plan(pollution.complete_hourly_pollution(lq._curated(spark, sf001), lq.station_hour_dedup(spark, sf001)))
-    assert "partial_avg(measured" in plan.split("Exchange hashpartitioning(estacion_id")[0]
+@pytest.mark.parametrize("result", [pollution.complete_hourly_pollution, pollution.modelled_vs_measured])
+def test_hourly_pollution_is_shuffled_before_tasks_gather_its_keys(spark, sf001, result):
+    plan = _plan(result(lq._curated(spark, sf001), lq.station_hour_dedup(spark, sf001)))
+    assert "partial_avg(measured" in re.split(r"Exchange hashpartitioning\([^)]*hour_ts", plan)[0]
