@@ -44,8 +44,12 @@ def strip_ws(c: Column | str) -> Column:
 
 def clean_string(c: Column | str) -> Column:
     """Trim; turn ``nan``, ``NaN``, ``None``, ``NULL`` and empty text into NULL."""
-    s = strip_ws(c)
-    return F.when(~s.isin(*NULL_MARKERS), s)
+    return without_markers(strip_ws(c))
+
+
+def without_markers(trimmed: Column | str) -> Column:
+    """Trimmed text, with textual null markers as NULL."""
+    return F.when(~_c(trimmed).isin(*NULL_MARKERS), _c(trimmed))
 
 
 def strict_decimal(c: Column | str) -> Column:

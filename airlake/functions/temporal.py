@@ -73,7 +73,12 @@ def parse_timestamp_any(c: Column | str, formats: list[str] | None = None) -> Co
     The order is fixed, so the value of a cell never depends on its neighbours or on how the
     table is partitioned. Impossible dates ('31/02/2021') and blanks give NULL.
     """
-    text = strip_ws(c)
+    return parse_trimmed_timestamp(strip_ws(c), formats)
+
+
+def parse_trimmed_timestamp(c: Column | str, formats: list[str] | None = None) -> Column:
+    """``parse_timestamp_any`` of text without white space around it."""
+    text = _c(c)
     tries = []
     for f in formats or TIMESTAMP_FORMATS:
         shape = _FORMAT_SHAPES.get(f)

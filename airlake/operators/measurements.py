@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlake.functions.cleaning import (clean_decimal, clean_integer, clean_string,
-                                        parse_grouped_number, strict_decimal, strict_integer)
+from airlake.functions.cleaning import (clean_decimal, clean_integer, clean_string, parse_grouped_number,
+                                        strict_decimal, strict_integer, strip_ws, without_markers)
 from airlake.functions.temporal import (HALF_MONTH_ES, half_month_label, parse_export_timestamp,
-                                        parse_timestamp_any, truncate_to_hour)
+                                        parse_timestamp_any, parse_trimmed_timestamp, truncate_to_hour)
 from airlake.schemas import LOADER_KINDS, MEASUREMENT_COLUMNS
 from airlake.operators.filters import PARTICULATE_CODES, filter_pollutants
 from airlake.operators.ordering import top_k
@@ -92,14 +92,15 @@ def header_mapping(df: DataFrame) -> list[tuple[int, str, str | None]]:
 
 
 def _clean(kind: str, name: str):
+    """The cleaned column; texts and timestamps come trimmed."""
     if kind == "text":
-        return clean_string(name)
+        return without_markers(name)
     if kind == "decimal":
         # Never NaN: only digits, '.' and '-' survive and the text must be a plain number.
         return clean_decimal(name)
     if kind == "integer":
         return clean_integer(name)
-    return parse_timestamp_any(name)
+    return parse_trimmed_timestamp(name)
 
 
 _KIND_TYPES = {"text": "string", "decimal": "double", "integer": "bigint", "timestamp": "timestamp_ntz"}
@@ -113,6 +114,8 @@ def conform_schema(raw: DataFrame, kinds: dict[str, str] = LOADER_KINDS) -> Data
     """
     df = normalize_headers(raw)
     present = set(df.columns)
+    # Trimming is a step of its own: the rules use a text several times, and would trim it each time.
+    df = df.withColumns({c: strip_ws(c) for c, kind in kinds.items() if c in present and kind in ("text", "timestamp")})
     out = []
     for name, kind in kinds.items():
         if name in present:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from airlake.operators import pollution
+from airlake.operators import measurements, pollution
 from airlake.plans import lake_queries as lq
 
 
@@ -35,3 +35,9 @@ def test_fetch_report_never_reads_response_bodies(spark, sf001):
 def test_hourly_pollution_is_shuffled_before_tasks_gather_its_keys(spark, sf001, result):
     plan = _plan(result(lq._curated(spark, sf001), lq.station_hour_dedup(spark, sf001)))
     assert "partial_avg(measured" in re.split(r"Exchange hashpartitioning\([^)]*hour_ts", plan)[0]
+
+
+@pytest.mark.parametrize("read", [measurements.conform_schema])
+def test_each_text_is_trimmed_once(spark, sf001, read):
+    plan = read(lq._raw(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(msfl_code") == plan.count("trim(med_fecha_inicio") == 1
