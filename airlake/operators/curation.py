@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.functions.cleaning import clean_string, strict_integer
-from airlake.functions.temporal import parse_timestamp_any
+from airlake.functions.cleaning import clean_string, strict_integer, strip_ws, without_markers
+from airlake.functions.temporal import parse_timestamp_any, parse_trimmed_timestamp
 from airlake.schemas import MEASUREMENT_COLUMNS
 
 MEASUREMENT = ["estacion_id", "msfl_code", "med_fecha_inicio", "med_fecha_final", "concentracion"]
@@ -54,10 +54,11 @@ def checked_lines(raw: DataFrame) -> DataFrame:
     # Each step uses the columns of the one before more than once, so Spark keeps them apart and reads each text once.
     times = ["med_fecha_inicio", "med_fecha_final"]
     line = F.struct(*MEASUREMENT_COLUMNS).alias("line")
-    texts = raw.select(*[clean_string(c).alias(c) for c in ["estacion_id", "msfl_code", "med_concentracion_estandar", *times]], line)
+    read_texts = ["estacion_id", "msfl_code", "med_concentracion_estandar", *times]
+    texts = raw.select(*[strip_ws(c).alias(c) for c in read_texts], line).withColumns({c: without_markers(c) for c in read_texts})
     texts = texts.withColumns({c: english_months(c) for c in times})
     read = texts.select(strict_integer("estacion_id").alias("estacion_id"), F.upper("msfl_code").alias("msfl_code"),
-                        *[parse_timestamp_any(c).alias(c) for c in times], read_number("med_concentracion_estandar").alias("concentracion"), "line")
+                        *[parse_trimmed_timestamp(c).alias(c) for c in times], read_number("med_concentracion_estandar").alias("concentracion"), "line")
     reason = (F.when(F.col("estacion_id").isNull(), "no_station").when(F.col("msfl_code").isNull(), "no_pollutant")
               .when(F.col("med_fecha_inicio").isNull(), "no_start").when(F.col("concentracion").isNull(), "no_concentration")
               .when(F.col("concentracion") < 0, "negative_concentration"))

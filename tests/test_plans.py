@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from airlake.operators import measurements, pollution
+from airlake.operators import curation, measurements, pollution
 from airlake.plans import lake_queries as lq
 
 
@@ -37,7 +37,7 @@ def test_hourly_pollution_is_shuffled_before_tasks_gather_its_keys(spark, sf001,
     assert "partial_avg(measured" in re.split(r"Exchange hashpartitioning\([^)]*hour_ts", plan)[0]
 
 
-@pytest.mark.parametrize("read", [measurements.conform_schema])
+@pytest.mark.parametrize("read", [measurements.conform_schema, curation.checked_lines])
 def test_each_text_is_trimmed_once(spark, sf001, read):
     plan = read(lq._raw(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("trim(msfl_code") == plan.count("trim(med_fecha_inicio") == 1
