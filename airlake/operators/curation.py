@@ -8,16 +8,21 @@ the reason. Lines exported more than once are stored once, with their number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.cleaning import clean_string, strict_integer, strip_ws, without_markers
-from airlake.functions.temporal import parse_timestamp_any, parse_trimmed_timestamp
+from airlake.functions.temporal import parse_timestamp_any
 from airlake.schemas import MEASUREMENT_COLUMNS
 
 MEASUREMENT = ["estacion_id", "msfl_code", "med_fecha_inicio", "med_fecha_final", "concentracion"]
 # Spanish month names of the export that differ from the English ones.
 SPANISH_MONTHS = {"Ene": "Jan", "Abr": "Apr", "Ago": "Aug", "Dic": "Dec"}
+# How nearly all times of the export are written.
+_MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_USUAL_TIME = rf"^[0-9]{{4}} ({'|'.join(_MONTHS)}) [0-9]{{2}} (0[1-9]|1[0-2]):[0-9]{{2}}:[0-9]{{2}} [AP]M\z"
 _SPANISH_MONTH = rf"(?i)^[0-9]+ ({'|'.join(SPANISH_MONTHS)}) "
 
 
@@ -45,20 +50,38 @@ def read_time(c: Column | str) -> Column:
     return parse_timestamp_any(english_months(clean_string(c)))
 
 
+def _read_usual_time(text: Column) -> Column:
+    """A time that looks like ``_USUAL_TIME``, put in ISO form and cast: '2021 Mar 05 01:00:00 PM' -> 2021-03-05 13:00:00."""
+    month = F.floor(F.instr(F.lit("".join(_MONTHS)), text.substr(6, 3)) / 3) + 1
+    hour = text.substr(13, 2).cast("int") % 12 + F.when(text.substr(22, 1) == "P", 12).otherwise(0)
+    return F.concat(text.substr(1, 4), F.lit("-"), month.cast("string"), F.lit("-"), text.substr(10, 2), F.lit(" "), hour.cast("string"),
+                    text.substr(15, 6)).try_cast("timestamp_ntz")
+
+
+def _usual_or_any(text: str, usual: str, read_usual: Callable[[Column], Column], read_any: Callable[[Column], Column]) -> Column:
+    """``read_any`` of a trimmed text, or ``read_usual``, which gives the same and costs less, where the text looks like ``usual``.
+
+    Spark evaluates a lambda apart from the code that it generates for a stage. Without the seldom forms that code
+    stays short; the JVM never compiles methods above a certain size.
+    """
+    c = F.col(text)
+    return F.coalesce(F.when(c.rlike(usual), read_usual(c)), F.get(F.transform(F.array(strip_ws(c)), read_any), F.lit(0)))
+
+
 def checked_lines(raw: DataFrame) -> DataFrame:
     """Every line of the export as a measurement, with the reason why it is unusable, or NULL.
 
     The columns of ``MEASUREMENT``, then reason: the first that holds of no_station, no_pollutant, no_start,
     no_concentration and negative_concentration. ``line`` holds the texts of unusable lines.
     """
-    # Each step uses the columns of the one before more than once, so Spark keeps them apart and reads each text once.
-    times = ["med_fecha_inicio", "med_fecha_final"]
-    line = F.struct(*MEASUREMENT_COLUMNS).alias("line")
-    read_texts = ["estacion_id", "msfl_code", "med_concentracion_estandar", *times]
-    texts = raw.select(*[strip_ws(c).alias(c) for c in read_texts], line).withColumns({c: without_markers(c) for c in read_texts})
-    texts = texts.withColumns({c: english_months(c) for c in times})
-    read = texts.select(strict_integer("estacion_id").alias("estacion_id"), F.upper("msfl_code").alias("msfl_code"),
-                        *[parse_trimmed_timestamp(c).alias(c) for c in times], read_number("med_concentracion_estandar").alias("concentracion"), "line")
+    read_texts = ["estacion_id", "med_concentracion_estandar", "med_fecha_inicio", "med_fecha_final"]
+    station = _usual_or_any("estacion_id", r"^[0-9]{1,9}\z", lambda c: c.try_cast("int"), strict_integer)
+    number = _usual_or_any("med_concentracion_estandar", r"^[0-9]+(\.[0-9]+)?\z", lambda c: c.try_cast("double"), read_number)
+    times = [_usual_or_any(c, _USUAL_TIME, _read_usual_time, read_time).alias(c) for c in ("med_fecha_inicio", "med_fecha_final")]
+    # The code is trimmed in a step of its own, since the next one uses it twice.
+    code = F.when(F.col("msfl_code").rlike(r"^[!-~]+\z"), F.col("msfl_code")).otherwise(strip_ws("msfl_code"))
+    trimmed = raw.select(*read_texts, code.alias("code"), F.struct(*MEASUREMENT_COLUMNS).alias("line"))
+    read = trimmed.select(station.alias("estacion_id"), F.upper(without_markers("code")).alias("msfl_code"), *times, number.alias("concentracion"), "line")
     reason = (F.when(F.col("estacion_id").isNull(), "no_station").when(F.col("msfl_code").isNull(), "no_pollutant")
               .when(F.col("med_fecha_inicio").isNull(), "no_start").when(F.col("concentracion").isNull(), "no_concentration")
               .when(F.col("concentracion") < 0, "negative_concentration"))

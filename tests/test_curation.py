@@ -136,3 +136,12 @@ def test_each_time_is_read_once_in_each_form(spark):
     raw = spark.createDataFrame([], RAW_MEASUREMENTS)
     plan = curation.curated_measurements(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("gettimestamp(") <= 2 * len(TIMESTAMP_FORMATS)
+
+
+@pytest.mark.parametrize("text", ["2021 Mar 05 12:00:00 AM", "2021 Dec 31 12:59:59 PM", "2021 Jan 01 01:00:00 AM", "2021 Feb 30 01:00:00 AM", "2021 Mar 05 13:00:00 PM",
+                                  "2021 Mar 05 01:60:00 AM", " 2021 Mar 05 01:00:00 PM\n", "2021 mar 05 01:00:00 pm", "0000 Mar 05 01:00:00 AM", "2021 Abr 05 01:00:00 PM"])
+def test_usual_and_seldom_times_of_a_line_are_read_alike(spark, text):
+    raw = lines(spark, ("7", "PM10", "12.5", text, text))
+    expected = raw.select(curation.read_time("med_fecha_inicio").cast("string")).first()[0]
+    read = curation.checked_lines(raw).select(F.col("med_fecha_inicio").cast("string"), F.col("med_fecha_final").cast("string"))
+    assert tuple(read.first()) == (expected, expected)
