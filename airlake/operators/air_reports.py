@@ -20,11 +20,25 @@ MUNICIPALITY_CODE_LENGTH = 5
 
 
 def most_frequent(rows: DataFrame, by: str, value: str) -> DataFrame:
-    """For each ``by``, the value found on most rows, and of equally frequent ones the first; NULLs don't count."""
-    counted = rows.filter(F.col(by).isNotNull() & F.col(value).isNotNull()).groupBy(by, value).agg((-F.count("*")).alias("fewer"))
+    """For each ``by``, the value that most lines have (``n_lines`` of each row), and of equally frequent ones the first; NULLs don't count."""
+    lines = F.when(F.col(by).isNotNull() & F.col(value).isNotNull(), F.col("n_lines"))
+    counted = rows.groupBy(by, value).agg((-F.sum(lines)).alias("fewer")).filter("fewer IS NOT NULL")
     return counted.groupBy(by).agg(F.min(F.struct("fewer", value)).alias("first")).select(by, f"first.{value}")
 
 
+def municipality_spellings(raw: DataFrame) -> DataFrame:
+    """Stations with the municipality codes and names that their export lines give, and the number of lines of each spelling."""
+    def of_spelling(c: Column) -> Column:
+        """A value that depends on the count, too, since filters on it would otherwise move below the count and read every line."""
+        return F.when(F.col("n_lines") > 0, c)
+
+    code = clean_string("codigo_municipio")
+    code = F.when(F.length(code) < MUNICIPALITY_CODE_LENGTH, F.lpad(code, MUNICIPALITY_CODE_LENGTH, "0")).otherwise(code)
+    return raw.groupBy("estacion_id", "codigo_municipio", "municipio").agg(F.count("*").alias("n_lines")).select(
+        of_spelling(strict_integer(clean_string("estacion_id"))).alias("estacion_id"), of_spelling(code).alias("codigo_municipio"),
+        of_spelling(clean_string("municipio")).alias("municipio"), "n_lines")
+
+
 def municipality_air_report(curated: DataFrame, raw: DataFrame, limits: dict[str, float] = DAILY_LIMITS) -> DataFrame:
     """Per municipality, year and particulate: its mean, days measured and days over the limit.
 
@@ -32,10 +46,7 @@ def municipality_air_report(curated: DataFrame, raw: DataFrame, limits: dict[str
     municipality's value on a day is the mean of its stations' daily means, so stations count alike however
     often they measure.
     """
-    code = clean_string("codigo_municipio")
-    code = F.when(F.length(code) < MUNICIPALITY_CODE_LENGTH, F.lpad(code, MUNICIPALITY_CODE_LENGTH, "0")).otherwise(code)
-    lines = raw.select(strict_integer(clean_string("estacion_id")).alias("estacion_id"), code.alias("codigo_municipio"),
-                       clean_string("municipio").alias("municipio"))
+    lines = municipality_spellings(raw)
     stations, names = most_frequent(lines, "estacion_id", "codigo_municipio"), most_frequent(lines, "codigo_municipio", "municipio")
     daily = daily_means(curated, limits).drop("over").join(stations, "estacion_id").withColumn("year", F.year("date"))
     group = ["codigo_municipio", "year", "msfl_code"]

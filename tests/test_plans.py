@@ -49,3 +49,8 @@ def test_the_jvm_compiles_the_reading_of_measurements(spark, sf001):
     code = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "codegen")
     sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", code)
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_municipality_texts_are_counted_before_they_are_cleaned(spark, sf001):
+    cleaning = [node for node in re.split(r"[+:]- ", _plan(lq.municipality_air_report(spark, sf001))) if "trim(codigo_municipio" in node]
+    assert cleaning and all("n_lines" in node for node in cleaning)
