@@ -72,9 +72,12 @@ def learned_weights(known: DataFrame) -> DataFrame:
 
     Tasks only add up products, as decimals, so that the order of rows never shows. A few dozen sums per month are left.
     """
-    products = F.flatten(F.transform(F.array(*FEATURES, "deviation"), lambda a: F.transform(
-        F.array(*FEATURES), lambda b: (a * b).cast("decimal(28,10)"))))
-    sums = known.filter("measured IS NOT NULL").select("month", F.posexplode(products).alias("place", "product")).groupBy("month", "place").agg(F.sum("product").alias("total"))
+    columns = [*FEATURES, "deviation"]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in FEATURES[:i + 1]]
+    sums = known.filter("measured IS NOT NULL").groupBy("month").agg(*[F.sum((F.col(a) * F.col(b)).cast("decimal(28,10)")).alias(f"{a} {b}") for a, b in pairs])
+    # Both orders of two features have the same products.
+    every_pair = [F.col(f"{a} {b}" if (a, b) in pairs else f"{b} {a}") for a in columns for b in FEATURES]
+    sums = sums.select("month", F.posexplode(F.array(*every_pair)).alias("place", "total"))
     # A month without measurements, as the last one can be, still needs weights.
     every = known.select("month").distinct().select("month", F.explode(F.sequence(F.lit(0), F.lit((len(FEATURES) + 1) * len(FEATURES) - 1))).alias("place"))
     earlier = Window.partitionBy("place").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)

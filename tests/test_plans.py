@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from airlake.operators import curation, measurements, pollution
+from airlake.operators import curation, forecasts, measurements, pollution
 from airlake.plans import lake_queries as lq
 
 
@@ -54,3 +54,9 @@ def test_the_jvm_compiles_the_reading_of_measurements(spark, sf001):
 def test_municipality_texts_are_counted_before_they_are_cleaned(spark, sf001):
     cleaning = [node for node in re.split(r"[+:]- ", _plan(lq.municipality_air_report(spark, sf001))) if "trim(codigo_municipio" in node]
     assert cleaning and all("n_lines" in node for node in cleaning)
+
+
+def test_forecast_weights_add_up_products_without_a_row_for_each(spark):
+    known = spark.createDataFrame([], "month date, measured double, deviation double, " + ", ".join(f"{f} double" for f in forecasts.FEATURES))
+    known = known.union(known.sparkSession.range(3).selectExpr("date'2024-01-01'", *["double(id)"] * (2 + len(forecasts.FEATURES))))
+    assert "Generate" not in _plan(forecasts.learned_weights(known)).split("partial_sum(")[-1]
