@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.common import shard_count, text_slices, whole_text, written, written_meanwhile
-from airlake.llm.phrases import packed, unpacked
+from airlake.llm.phrases import packed, sorted_places, unpacked
 
 DEPTH = 5
 LEAST_SHARE = 5e-5
@@ -55,6 +55,11 @@ SCORES = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 END = 10
 LANE = 512
+#: So many words of a shard, the most frequent ones, have small numbers in its stored texts.
+FREQUENT = 1024
+SPELLED_BYTES, SPELLED_BLOCKS = 1 << 20, 64
+#: Chances are worked out for so many places of a shard at once.
+STRETCH = 1 << 16
 
 
 def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +70,21 @@ def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(marks + marks.join(plain) + marks, dtype=np.uint8), ends
 
 
+def _joined(words: pa.Array, between: str) -> bytes:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), between)[0].as_buffer().to_pybytes()
+
+
+def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``plain_bytes``, for texts that are one lower-case word each, or empty."""
+    letters, size = np.frombuffer(_joined(words, ""), dtype=np.uint8), pc.binary_length(words).to_numpy()
+    filled = size > 0
+    ends = np.cumsum(size + filled + DEPTH)
+    text = np.full(ends[-1] + DEPTH, END, dtype=np.uint8)
+    text[np.arange(len(letters)) + np.repeat(ends - filled - np.cumsum(size), size)] = letters
+    text[(ends - 1)[filled]] = ord(" ")
+    return text, ends
+
+
 def _counted_grams(texts: Iterator[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
     """Occurrences of each run of ``DEPTH`` + 1 bytes, packed into an integer. Each text comes with its own count."""
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -143,8 +163,8 @@ class SuffixTree:
     def spelled(self, words: pa.Array) -> np.ndarray:
         """log10 probability of each word by its letters and the blank after it, and of the end of a text."""
         chances = []
-        for part in text_slices(words):
-            text, ends = plain_bytes(part)
+        for part in text_slices(words, SPELLED_BYTES):
+            text, ends = word_bytes(part)
             reached, size = self.reached(text), pc.binary_length(part).to_numpy()
             chances.append(reached[ends + (size == 0)] - reached[ends - size - (size > 0)])
         return np.concatenate(chances)
@@ -180,11 +200,12 @@ def fit_suffix_tree(texts: DataFrame) -> SuffixTree:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, and the row of each."""
+    """All words, and the number of each text's."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words, row = split.flatten(), np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    words, ends = split.flatten(), np.cumsum(pc.list_value_length(split).to_numpy())
     filled = pc.not_equal(words, "")
-    return words.filter(filled), row[filled.to_numpy(zero_copy_only=False)]
+    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False), dtype=np.int32)])
+    return words.filter(filled), np.diff(before[ends], prepend=0)
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -198,8 +219,23 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(halves.reshape(len(halves) // 2, 2, -1).transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
+def _pack_text(word: np.ndarray) -> bytes:
+    """Compress texts given as word numbers: the most frequent ones, then the texts with those numbered first."""
+    counts = np.bincount(word)
+    often = np.argsort(-counts, kind="stable")[:FREQUENT]
+    code = np.arange(len(often), len(often) + len(counts), dtype=np.int32)
+    code[often] = np.arange(len(often))
+    return packed(np.concatenate([often, code[word]])[None, :])
+
+
+def _unpack_text(data: bytes, words: int) -> np.ndarray:
+    """The texts as word numbers, of which there are ``words``."""
+    code, often = unpacked(data)[0], min(words, FREQUENT)
+    return np.concatenate([code[:often], np.arange(words, dtype=np.int32)])[code[often:]]
+
+
 def _pack_words(words: pa.Array) -> bytes:
-    plain = " ".join(words.to_pylist()).encode()
+    plain = _joined(words, " ")
     return len(plain).to_bytes(8, "little") + pa.Codec("zstd").compress(plain, asbytes=True)
 
 
@@ -213,6 +249,19 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed ^ mixed >> np.uint64(31)) % np.uint64(buckets)).astype(np.int64)
 
 
+def _numbered(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct combination of keys stands first, in their order, and the number of each in that order."""
+    order = sorted_places(*keys).astype(np.int32)
+    new = np.zeros(len(order), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        key = key[order]
+        new[1:] |= key[1:] != key[:-1]
+    same = np.empty(len(order), dtype=np.int32)
+    same[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], same
+
+
 def _runs(buckets: np.ndarray) -> list[tuple[int, slice]]:
     """The buckets of a sorted array, and where each one stands."""
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -229,18 +278,19 @@ def _store(buckets: int):
     def stored(shard: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         rows = rows.combine_chunks()
         texts, learned = rows["text"].combine_chunks(), rows["training"].to_numpy()
-        words, row = _words(texts)
-        coded = pa.concat_arrays([words, pa.array([TEXT_END])]).dictionary_encode()
-        numbers, lengths = coded.indices.to_numpy(), np.bincount(row, minlength=len(texts))
+        words, lengths = zip(*map(_words, text_slices(texts)))
+        coded, lengths = pa.chunked_array([*words, pa.array([TEXT_END])]).dictionary_encode().combine_chunks(), np.concatenate(lengths)
+        del words
+        numbers = coded.indices.to_numpy()
         numbers = np.insert(numbers[:-1], np.cumsum(lengths), numbers[-1])
-        counts = np.bincount(numbers, weights=np.repeat(learned, lengths + 1), minlength=len(coded.dictionary)).astype(np.int64)
+        counts = np.bincount(numbers[np.repeat(learned > 0, lengths + 1)], minlength=len(coded.dictionary))
         bucket = _bucket(pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False), buckets)
         order = pc.sort_indices(pa.table([bucket, coded.dictionary], ["bucket", "word"]),
                                 sort_keys=[("bucket", "ascending"), ("word", "ascending")]).to_numpy()
-        place = np.empty(len(order), dtype=np.int64)
+        place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
         ids = rows["doc_id"]
-        found = [(shard, TEXTS, 0, _pack(place[numbers]), _pack(
+        found = [(shard, TEXTS, 0, _pack_text(place[numbers]), _pack(
             lengths + 1, learned, ids.is_valid().to_numpy(), ids.fill_null(0).to_numpy()))]
         vocabulary, counts = coded.dictionary.take(pa.array(order)), counts[order]
         found += [(shard, WORDS, b, _pack(counts[at]), _pack_words(vocabulary[at])) for b, at in _runs(bucket[order])]
@@ -318,19 +368,24 @@ def _log_of_sum(value: np.ndarray, log: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    """The texts of a shard as word numbers, with the chance of every word as far as the counts are known."""
+    """The texts of a shard as word numbers, with the chance of every word as far as the counts are known.
+
+    Arrays with an entry for each word of the texts take most of a task's memory. So there are few of them, of 32 bits
+    where that is enough, and what the counts say of a word is looked up only where it is needed.
+    """
 
     def __init__(self, rows: pa.Table, model: Model):
         rows = rows.sort_by([("kind", "ascending"), ("bucket", "ascending")])
         self.model, blocks = model, {}
         for kind, numbers, others in zip(*[rows[name].to_pylist() for name in ("kind", "numbers", "others")]):
             blocks.setdefault(kind, []).append((numbers, others))
-        (texts, documents), = blocks[TEXTS]
-        self.word, (self.lengths, self.learned, self.named, self.doc_id) = _unpack(texts)[0], _unpack(documents)
+        del rows
+        (texts, documents), = blocks.pop(TEXTS)
+        self.lengths, self.learned, self.named, self.doc_id = _unpack(documents)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.totals, self.numbers = np.concatenate([_unpack(n) for n, _ in blocks[1]], axis=1)
-        self.total, self.number = self.totals[self.word], self.numbers[self.word]
-        spelled = np.concatenate([unpacked(logs)[0].view(np.float32) for logs, _ in blocks[WORDS]]).astype(np.float64)
+        self.word_totals, self.word_numbers = self.totals, self.numbers = np.concatenate([_unpack(n) for n, _ in blocks.pop(1)], axis=1)
+        self.word = _unpack_text(texts, len(self.totals))
+        spelled = np.concatenate([unpacked(logs)[0].view(np.float32) for logs, _ in blocks.pop(WORDS)]).astype(np.float64)
         log = _log_of_sum(self.totals, np.log10(max(model.distinct, 1)) + spelled) - np.log10(max(model.tokens + model.distinct, 1))
         self.log = log[self.word]  # log10 of each word's chance
         self.run = self.word  # the run of words that ends at each place, as its place in totals and numbers
@@ -338,7 +393,7 @@ class _Shard:
             self.ask(length)
             if length not in blocks:
                 break
-            self.hear(blocks[length], length == model.longest)
+            self.hear(blocks.pop(length), length == model.longest)
 
     def ask(self, length: int) -> None:
         """Find the runs of ``length`` words to count and their contexts, by bucket."""
@@ -347,34 +402,35 @@ class _Shard:
         known = again[self.run]
         follows = np.roll(known, 1)
         follows[self.starts] = False
-        self.places = np.flatnonzero(follows)  # with a context that is seen again
-        self.context = (np.cumsum(again) - 1)[self.run[self.places - 1]]
+        self.places = np.flatnonzero(follows).astype(np.int32)  # with a context that is seen again
+        self.context = (np.cumsum(again, dtype=np.int32) - 1)[self.run[self.places - 1]]
         # Followers of a context with very many are dealt out to parts, each of which knows its own.
         parts = self.occurrences // self.model.together + 1
         start = np.cumsum(parts) - parts
         self.part_of = np.repeat(np.arange(len(parts)), parts)
         keys = self.contexts[self.part_of] + (np.arange(len(self.part_of)) - start[self.part_of]) * PART_STEP
         bucket = _bucket(keys, self.model.buckets)
-        order = np.argsort(bucket, kind="stable")
+        order = sorted_places(bucket)
         self.part_of, self.part_key, self.part_bucket = self.part_of[order], keys[order], bucket[order]
         place_of_part = np.empty(len(order), dtype=np.int64)
         place_of_part[order] = np.arange(len(order))
         # A run isn't seen again unless its last words are.
-        self.asked = np.flatnonzero(known[self.places])
-        at, context = self.places[self.asked], self.context[self.asked]
-        _, first, same = np.unique(context * (self.word.max(initial=0) + 1) + self.word[at], return_index=True, return_inverse=True)
-        part = _bucket(self.number[at[first]] + PART_STEP, 1 << 30) % parts[context[first]]
-        part = place_of_part[start[context[first]] + part]
-        order = np.argsort(part, kind="stable")
-        place = np.empty(len(order), dtype=np.int64)
+        asked = known[self.places]
+        self.asked, context = self.places[asked], self.context[asked]
+        first, same = _numbered(context, self.word[self.asked])
+        context = context[first]
+        part = _bucket(self.word_numbers[self.word[self.asked[first]]] + PART_STEP, 1 << 30) % parts[context]
+        part = place_of_part[start[context] + part]
+        order = sorted_places(part)
+        place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
-        self.same, self.first, self.run_part = place[same], first[order], part[order]
+        self.same, self.first, self.run_part = place[same], self.asked[first[order]], part[order]
 
     def questions(self, shard: int, length: int) -> pa.Table:
-        at = self.places[self.asked]
-        counts = np.bincount(self.same, weights=np.repeat(self.learned, self.lengths)[at], minlength=len(self.first)).astype(np.int64)
-        bits = np.rint(-self.log[at[self.first]] / np.log10(2) * BIT_PARTS).astype(np.int64)
-        runs = np.array([self.number[at[self.first]], counts, bits])
+        learned = np.repeat(self.learned > 0, self.lengths)[self.asked]
+        counts = np.bincount(self.same[learned], minlength=len(self.first))
+        bits = np.rint(-self.log[self.first] / np.log10(2) * BIT_PARTS).astype(np.int64)
+        runs = np.array([self.word_numbers[self.word[self.first]], counts, bits])
         # Runs stand in the order of their contexts, so the number of runs after each context tells whose they are.
         followers = np.bincount(self.run_part, minlength=len(self.part_key))
         ends = np.concatenate([[0], np.cumsum(followers)])
@@ -390,14 +446,17 @@ class _Shard:
         rest = (n - again + DISCOUNT * kinds) / n
         gain = gain / GAIN_PARTS - again * np.log(n - 1) + (n - again) * np.log(rest)
         kept = (again > 0) & (gain >= LEAST_DIVERGENCE * n)
-        self.run = np.full(len(self.word), len(totals))
-        self.run[self.places[self.asked]] = self.same
+        self.run = np.full(len(self.word), len(totals), dtype=np.int32)
+        self.run[self.asked] = self.same
         self.totals = np.append(totals, 0)
         if not last:
             self.numbers = np.append(numbers[0], 0)
-        chosen = kept[self.context]
-        at, context = self.places[chosen], self.context[chosen]
-        self.log[at] = _log_of_sum(np.maximum(self.totals[self.run[at]] - DISCOUNT, 0) / n[context], np.log10(rest[context]) + self.log[at])
+        for start in range(0, len(self.places), STRETCH):
+            at, context = self.places[start:start + STRETCH], self.context[start:start + STRETCH]
+            chosen = kept[context]
+            at, context = at[chosen], context[chosen]
+            self.log[at] = _log_of_sum(np.maximum(self.totals[self.run[at]] - DISCOUNT, 0) / n[context], np.log10(rest[context]) + self.log[at])
+        del self.places, self.context, self.asked, self.same, self.first, self.part_of, self.run_part  # they take much memory
 
     def scores(self) -> pa.Table:
         def summed(values: np.ndarray) -> np.ndarray:
@@ -405,8 +464,8 @@ class _Shard:
 
         tokens, distinct = self.model.tokens, self.model.distinct
         return pa.table([
-            pa.array(self.doc_id, mask=self.named == 0), self.learned > 0, self.lengths, summed((self.total > 0).astype(np.int64)),
-            np.full(len(self.lengths), tokens), summed(np.log10(self.total + 1)) - self.lengths * np.log10(tokens + distinct + 1),
+            pa.array(self.doc_id, mask=self.named == 0), self.learned > 0, self.lengths, summed((self.word_totals > 0).astype(np.int64)[self.word]),
+            np.full(len(self.lengths), tokens), summed(np.log10(self.word_totals + 1)[self.word]) - self.lengths * np.log10(tokens + distinct + 1),
             summed(self.log)], schema=SCORES)
 
 
@@ -422,12 +481,18 @@ class Model:
 
 
 def _spell(tree: Broadcast):
-    """The shards' words as the log10 probability of their letters."""
+    """The shards' words as the log10 probability of their letters, and their texts as they are."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                logs = tree.value.spelled(_unpack_words(row["others"])).astype(np.float32)
-                yield from _blocks([(row["shard"], WORDS, row["bucket"], packed(logs.view(np.int32)[None, :]), None)]).to_batches()
+            is_text = pc.equal(batch["kind"], TEXTS)
+            yield batch.filter(is_text)
+            batch = batch.filter(pc.invert(is_text))
+            for start in range(0, batch.num_rows, SPELLED_BLOCKS):  # many words are read side by side
+                rows = batch.slice(start, SPELLED_BLOCKS).to_pylist()
+                words = [_unpack_words(row["others"]) for row in rows]
+                logs = tree.value.spelled(pa.concat_arrays(words)).astype(np.float32).view(np.int32)
+                each = np.split(logs, np.cumsum([len(w) for w in words])[:-1])
+                yield from _blocks([(row["shard"], WORDS, row["bucket"], packed(own[None, :]), None) for row, own in zip(rows, each)]).to_batches()
     return spell
 
 
@@ -456,13 +521,13 @@ def score_documents(documents: DataFrame, training: Column, longest: int = 3, to
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = shard_count(spark, size or 0, SHARD_BYTES, 1)
     schema = "shard bigint, kind int, bucket bigint, numbers binary, others binary"
-    shards = written(docs.mapInArrow(_store(buckets), schema))
-    answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema), drop_shuffles=True)
-    with written_meanwhile(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint")) as vocabulary:
-        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        tree = spark.sparkContext.broadcast(fit_suffix_tree(vocabulary))
-    spelled = written(shards.filter(F.col("kind") == WORDS).mapInArrow(_spell(tree), schema))
-    known = shards.filter(F.col("kind") == TEXTS).unionByName(spelled).unionByName(answers.filter("shard is not null"))
+    with written_meanwhile(docs.mapInArrow(_store(buckets), schema)) as shards:
+        answers = written(shards.filter(F.col("kind") == WORDS).groupBy("bucket").applyInArrow(_count_words(buckets), schema), drop_shuffles=True)
+        with written_meanwhile(answers.filter("shard is null").mapInArrow(_vocabulary, "text string, n bigint")) as vocabulary:
+            tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+            tree = spark.sparkContext.broadcast(fit_suffix_tree(vocabulary))
+        spelled = written(shards.mapInArrow(_spell(tree), schema))  # from here on nothing needs the words themselves
+    known = spelled.unionByName(answers.filter("shard is not null"))
     model = Model(tokens, distinct, longest, buckets, together)
 
     def asking(length: int):

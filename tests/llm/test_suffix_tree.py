@@ -2,13 +2,16 @@ import functools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from airlake.llm import suffix_tree
 from airlake.llm.suffix_tree import DEPTH, LEAST_DIVERGENCE, fit_suffix_tree, plain_bytes, score_documents
 
 
@@ -125,3 +128,25 @@ def test_odd_tables(documents):
 def test_very_long_unknown_words_have_a_chance(documents):
     found = score_documents(documents([(1, "a b"), (2, "a b"), (3, "xy" * 5000)]), F.col("doc_id") < 3).collect()
     assert all(math.isfinite(r.score) for r in found) and min(r.score for r in found) < -5000
+
+
+def test_scoring_takes_little_memory_for_each_word(monkeypatch, spark):
+    monkeypatch.setattr(suffix_tree, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    r = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in r.zipf(1.3, 1000) % 50_000) for _ in range(500)]
+    rows = pa.record_batch([pa.array(range(500)), pa.array(texts), pa.array(np.ones(500, np.int32))], ["doc_id", "text", "training"])
+    shard = pa.Table.from_batches(suffix_tree._store(1)([rows]))
+    words = shard.filter(pa.compute.equal(shard["kind"], suffix_tree.WORDS))
+    tree = fit_suffix_tree(spark.createDataFrame([(t,) for t in texts[:5]], "text string"))
+    spelled = pa.Table.from_batches(suffix_tree._spell(SimpleNamespace(value=tree))(words.to_batches()))
+    counted = suffix_tree._count_words(1)(words)
+    known = pa.concat_tables([shard.filter(pa.compute.equal(shard["kind"], suffix_tree.TEXTS)), spelled,
+                              counted.filter(pa.compute.is_valid(counted["shard"]))])
+    model = suffix_tree.Model(500_500, 50_000, 3, 1, 1 << 20)
+    answers = suffix_tree._count_runs(2, 1, False)(suffix_tree._Shard(known, model).questions(0, 2))
+    known = pa.concat_tables([known, answers])
+    tracemalloc.start()
+    suffix_tree._Shard(known, model).questions(0, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 500_500  # bytes, for texts of 500,500 words and ends
