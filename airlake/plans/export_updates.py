@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.operators.curation import MEASUREMENT
@@ -31,12 +31,17 @@ class ExportUpdate:
 def export_changes(earlier: DataFrame, newer: DataFrame) -> DataFrame:
     """Measurements whose concentrations differ between two exports, with ``change``: added, removed or revised.
 
-    Each concentration is marked with the exports that have it, so both sides meet in one aggregate and NULL end
-    times are equal. Repeated rows don't matter.
+    Each concentration is marked with the exports that have it, then each measurement by the marks of its concentrations.
+    Both steps share one shuffle and one sort. NULL end times are equal, and repeated rows don't matter.
     """
     sides = earlier.select(*MEASUREMENT, F.lit(EARLIER).alias("side")).unionByName(newer.select(*MEASUREMENT, F.lit(NEWER).alias("side")))
-    values = sides.groupBy(*MEASUREMENT).agg(F.bit_or("side").alias("sides"))
-    found = values.groupBy(*IDENTITY).agg(F.bit_or("sides").alias("sides"), F.min("sides").alias("least")).filter(F.col("least") < EARLIER + NEWER)
+    # The start time comes first, since it tells most rows apart and so makes sorting cheap.
+    measured = Window.partitionBy("med_fecha_inicio", *[c for c in IDENTITY if c != "med_fecha_inicio"]).orderBy("concentracion")
+    same_value = measured.rangeBetween(Window.currentRow, Window.currentRow)
+    all_values = measured.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = sides.select(*IDENTITY, "concentracion", F.bit_or("side").over(same_value).alias("sides"))
+    found = values.select(*IDENTITY, F.bit_or("sides").over(all_values).alias("sides"), F.min("sides").over(all_values).alias("least"),
+                          F.row_number().over(measured).alias("nth")).filter((F.col("nth") == 1) & (F.col("least") < EARLIER + NEWER))
     return found.select(*IDENTITY, F.when(F.col("sides") == NEWER, "added").when(F.col("sides") == EARLIER, "removed").otherwise("revised").alias("change"))
 
 

@@ -28,6 +28,22 @@ def test_changes_and_their_reverse(spark):
     assert export_changes(newer, newer).isEmpty()
 
 
+def test_missing_values_and_zeros_are_compared_as_equal(spark):
+    rows = [(None, "PM10", MARCH, None, None), (1, None, MARCH, None, 0.0), (1, "PM10", None, APRIL, float("nan")), (1, "PM10", None, APRIL, None)]
+    earlier = spark.createDataFrame([*rows, rows[0]], COLUMNS)
+    same = spark.createDataFrame([rows[0], (1, None, MARCH, None, -0.0), *rows[2:], rows[3]], COLUMNS)
+    assert export_changes(earlier, same).isEmpty() and export_changes(earlier.limit(0), same.limit(0)).isEmpty()
+    newer = spark.createDataFrame([(None, "PM10", MARCH, None, 1.0), *rows[1:3]], COLUMNS)
+    found = [(r.estacion_id, r.msfl_code, r.med_fecha_inicio, r.change) for r in export_changes(earlier, newer).collect()]
+    assert sorted(found, key=str) == [(1, "PM10", None, "revised"), (None, "PM10", MARCH, "revised")]
+    assert {r.change for r in export_changes(earlier, newer.limit(0)).collect()} == {"removed"}
+
+
+def test_exports_are_compared_in_one_shuffle(spark):
+    found = export_changes(export(spark, (MARCH, None, 1)), export(spark, (MARCH, None, 2)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_only_changed_months_are_written_again(spark):
     def files():
         return {f: os.stat(f).st_mtime_ns for f in glob.glob(path.removeprefix("file:") + "/month=*/*.parquet")}
