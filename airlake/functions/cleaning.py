resumable_load: find the digits of each number once

Symptom: resumable_load took 4458 JVM CPU seconds a GB on 3.0 million export lines, most of them for cleaning texts.
Evidence: Each number's digits were found twice, once to check them and once to read them. With that, Spark's generated method for a line had 11279 bytes; the JVM doesn't compile methods of 8000 bytes or more. Each line was already read only once.
Fix: conform_schema finds the digits in the step that trims texts, and reads them in the next one. The method has 6960 bytes now.
Effect: at 1 GB of input CPU 2358 -> 2054 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 9.22 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16700 -> 9997 s, shuffle 27.55 -> 27.54 GB, spill 50.28 -> 49.72 GB, read 55.69 -> 55.68 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3150 -> 1409 s, shuffle 4.48 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 9.21 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -72,17 +72,23 @@ def parse_grouped_number(c: Column | str) -> Column:
     return strict_decimal(F.replace(_c(c), F.lit(","), F.lit("")))
 
 
-def clean_decimal(c: Column | str) -> Column:
+def number_digits(c: Column | str) -> Column:
+    """The digits, points and minus signs of a text, with commas as points."""
+    return F.regexp_replace(F.translate(_c(c), ",", "."), r"[^0-9.\-]", "")
+
+
+def clean_decimal(c: Column | str, digits_only: bool = False) -> Column:
     """Lenient decimal: comma becomes a point, every character but digits, '.' and '-' is deleted.
 
     What is left must be an optional leading '-' and digits with at most one point.
     '3,14' -> 3.14, '-7.5 ppb' -> -7.5, '1e3' -> 13.0, '24.17 µg/m3' -> 24.173 (digits of the
     unit are kept), '1,234.5' -> NULL (two points), 'ND' -> NULL.
+    ``digits_only`` is for text that already went through ``number_digits``.
     """
-    s = F.regexp_replace(F.translate(_c(c), ",", "."), r"[^0-9.\-]", "")
+    s = _c(c) if digits_only else number_digits(c)
     return F.when(s.rlike(_LENIENT_RE), s.try_cast("double"))
 
 
-def clean_integer(c: Column | str) -> Column:
+def clean_integer(c: Column | str, digits_only: bool = False) -> Column:
     """Lenient integer: ``clean_decimal`` then round half to even into a 64-bit integer."""
-    return F.bround(clean_decimal(c), 0).try_cast("long")
+    return F.bround(clean_decimal(c, digits_only), 0).try_cast("long")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlake.functions.cleaning import (clean_decimal, clean_integer, clean_string, parse_grouped_number,
-                                        strict_decimal, strict_integer, strip_ws, without_markers)
+from airlake.functions.cleaning import (clean_decimal, clean_integer, clean_string, number_digits,
+                                        parse_grouped_number, strict_decimal, strict_integer, strip_ws, without_markers)
 from airlake.functions.temporal import (HALF_MONTH_ES, half_month_label, parse_export_timestamp,
                                         parse_timestamp_any, parse_trimmed_timestamp, truncate_to_hour)
 from airlake.schemas import LOADER_KINDS, MEASUREMENT_COLUMNS
@@ -92,17 +92,18 @@ def header_mapping(df: DataFrame) -> list[tuple[int, str, str | None]]:
 
 
 def _clean(kind: str, name: str):
-    """The cleaned column; texts and timestamps come trimmed."""
+    """The cleaned column; texts and timestamps come trimmed, numbers as their digits."""
     if kind == "text":
         return without_markers(name)
     if kind == "decimal":
         # Never NaN: only digits, '.' and '-' survive and the text must be a plain number.
-        return clean_decimal(name)
+        return clean_decimal(name, digits_only=True)
     if kind == "integer":
-        return clean_integer(name)
+        return clean_integer(name, digits_only=True)
     return parse_trimmed_timestamp(name)
 
 
+_PREPARED = {"text": strip_ws, "timestamp": strip_ws, "decimal": number_digits, "integer": number_digits}
 _KIND_TYPES = {"text": "string", "decimal": "double", "integer": "bigint", "timestamp": "timestamp_ntz"}
 
 
@@ -114,8 +115,9 @@ def conform_schema(raw: DataFrame, kinds: dict[str, str] = LOADER_KINDS) -> Data
     """
     df = normalize_headers(raw)
     present = set(df.columns)
-    # Trimming is a step of its own: the rules use a text several times, and would trim it each time.
-    df = df.withColumns({c: strip_ws(c) for c, kind in kinds.items() if c in present and kind in ("text", "timestamp")})
+    # Trimming texts and finding the digits of numbers is a step of its own: the rules use a text several times, and would
+    # do it each time. That also makes the generated methods too long for the JVM to compile.
+    df = df.withColumns({c: _PREPARED[kind](c) for c, kind in kinds.items() if c in present})
     out = []
     for name, kind in kinds.items():
         if name in present:

@@ -43,9 +43,15 @@ def test_each_text_is_trimmed_once(spark, sf001, read):
     assert plan.count("trim(msfl_code") == plan.count("trim(med_fecha_inicio") == 1
 
 
-def test_the_jvm_compiles_the_reading_of_measurements(spark, sf001):
+def test_the_digits_of_each_number_are_found_once(spark, sf001):
+    plan = measurements.conform_schema(lq._raw(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(latitud") == plan.count("translate(duracion") == 1
+
+
+@pytest.mark.parametrize("read", [measurements.conform_schema, curation.checked_lines])
+def test_the_jvm_compiles_the_reading_of_measurements(spark, sf001, read):
     """It leaves methods of 8000 bytes or more uncompiled, which run many times slower."""
-    lines = curation.checked_lines(lq._raw(spark, sf001))
+    lines = read(lq._raw(spark, sf001))
     code = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "codegen")
     sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", code)
     assert sizes and max(map(int, sizes)) < 8000
